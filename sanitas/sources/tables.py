@@ -80,3 +80,12 @@ def current(spark: SparkSession, name: str, root: str | None = None) -> DataFram
     if not row:
         return None
     return spark.read.format(row[0]["format"]).load(row[0]["path"])
+
+
+def dataset_root(spark: SparkSession, data_root: str) -> str:
+    """Work folder for the tables derived from one landed data root, so that
+    derived tables of different datasets never mix."""
+    import hashlib
+
+    tag = hashlib.sha1(data_root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/{tag}"
