@@ -13,9 +13,17 @@ WS_CLASS = (
 )
 
 
+# The same characters listed one by one, for trimming without a regex.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing white space (not only spaces, unlike trim)."""
-    return F.regexp_replace(col, rf"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    """Remove leading and trailing white space (not only spaces, unlike trim).
+    A character-set trim: linear, no regular expression."""
+    return F.btrim(col, F.lit(WS_CHARS))
 
 
 def normalize_text(col: Column) -> Column:

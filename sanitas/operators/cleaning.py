@@ -102,8 +102,12 @@ def fix_city(df: DataFrame, style: str = "service") -> DataFrame:
     plus the known alias 'chicagochicago'."""
     city = F.col("city")
     if style == "service":
-        fixed = snap_to_options(city, rules.CITY_OPTIONS, rules.CITY_CUTOFF)
-        return df.withColumn("city", F.when((city.isNull()) | (city == ""), city).otherwise(fixed))
+        # Score each distinct spelling once and join the fixes back; the
+        # spelling table is small, so adaptive execution broadcasts it.
+        spellings = df.select("city").filter(city.isNotNull() & (city != "")).distinct()
+        fixes = spellings.select("city", snap_to_options(city, rules.CITY_OPTIONS, rules.CITY_CUTOFF).alias("_fixed"))
+        return df.join(fixes, "city", "left").withColumn("city", F.coalesce(F.col("_fixed"), city)) \
+            .select(*df.columns)
     target = rules.STRICT_CITY_TARGET
     alias = map_exact(city, rules.STRICT_CITY_ALIASES)
     fixed = (

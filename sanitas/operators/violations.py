@@ -24,8 +24,10 @@ def _sheet(sheet: DataFrame) -> DataFrame:
 
 
 def explode_codes(insp: DataFrame, *cols: str) -> DataFrame:
-    """One row per citation: ``cols`` plus ``code``."""
-    return insp.select(*cols, F.explode("violation_codes").alias("code"))
+    """One row per citation: ``cols`` plus ``code``.  ``explode_outer`` plus a
+    NULL filter keeps the optimizer from re-evaluating the code expression in
+    an inferred size filter before the generator."""
+    return insp.select(*cols, F.explode_outer("violation_codes").alias("code")).filter(F.col("code").isNotNull())
 
 
 def violation_code_count(insp: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from .. import rules
 from ..operators import cleaning, features as T, history as W
 from .inspections import cleaned, raw
+from .memo import memo
 from .linking import training, with_linked
 from .sqlparts import with_cleaned
 
 
 def history_features(spark: SparkSession, root: str) -> DataFrame:
-    return W.history_features(training(spark, root))
+    return memo("history", spark, root, lambda: W.history_features(training(spark, root)))
 
 
 _HISTORY = """
@@ -58,7 +59,7 @@ HISTORY_FEATURES_SQL = with_linked(f", {_HISTORY.strip()}\nSELECT * FROM hist")
 
 
 def next_outcome_labels(spark: SparkSession, root: str) -> DataFrame:
-    return W.next_outcome_labels(training(spark, root))
+    return memo("next_outcome", spark, root, lambda: W.next_outcome_labels(training(spark, root)))
 
 
 NEXT_OUTCOME_LABELS_SQL = with_linked(f""", {_HISTORY.strip()}
@@ -81,7 +82,7 @@ SELECT inspection_id, place_id, coalesce(gap, (SELECT median(gap) FROM gaps)) AS
 
 
 def full_cleaned(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.clean_inspections(raw(spark, root))
+    return memo("full_cleaned", spark, root, lambda: cleaning.clean_inspections(raw(spark, root)))
 
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:

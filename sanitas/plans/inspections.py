@@ -8,23 +8,24 @@ from pyspark.sql import functions as F
 
 from ..operators import cleaning, quality, violations as V
 from ..sources.tables import read_table
+from .memo import memo
 from .sqlparts import with_cleaned
 
 
 def raw(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "raw_inspections")
+    return memo("raw", spark, root, lambda: read_table(spark, root, "raw_inspections"))
 
 
 def code_sheet(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "code_sheet")
+    return memo("code_sheet", spark, root, lambda: read_table(spark, root, "code_sheet"))
 
 
 def cleaned(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.cleaned_core(raw(spark, root))
+    return memo("cleaned", spark, root, lambda: cleaning.cleaned_core(raw(spark, root)))
 
 
 def cleaned_with_categories(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.categorize_facility(cleaned(spark, root))
+    return memo("cleaned_cat", spark, root, lambda: cleaning.categorize_facility(cleaned(spark, root)))
 
 
 # --- the cleaner ---------------------------------------------------------------

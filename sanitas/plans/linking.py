@@ -8,23 +8,26 @@ from pyspark.sql import functions as F
 from ..operators import linking as L, quality
 from ..sources.tables import current, dataset_root, publish, read_table
 from .inspections import cleaned
+from .memo import memo
 from .sqlparts import CLEANED_CTE, with_cleaned
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
-    return L.build_events(cleaned(spark, root))
+    return memo("events", spark, root, lambda: L.build_events(cleaned(spark, root)))
 
 
 def profiles(spark: SparkSession, root: str) -> DataFrame:
-    return L.build_place_profiles(read_table(spark, root, "place_responses"))
+    return memo("profiles", spark, root,
+                lambda: L.build_place_profiles(read_table(spark, root, "place_responses")))
 
 
 def linked_events(spark: SparkSession, root: str) -> DataFrame:
-    return L.backfill_place_ids(events(spark, root), cleaned(spark, root), profiles(spark, root))
+    return memo("linked", spark, root, lambda: L.backfill_place_ids(
+        events(spark, root), cleaned(spark, root), profiles(spark, root)))
 
 
 def training(spark: SparkSession, root: str) -> DataFrame:
-    return L.training_data(linked_events(spark, root), profiles(spark, root))
+    return memo("training", spark, root, lambda: L.training_data(linked_events(spark, root), profiles(spark, root)))
 
 
 def build_events(spark: SparkSession, root: str) -> DataFrame:

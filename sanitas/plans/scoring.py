@@ -11,11 +11,12 @@ from ..operators import evaluation as X, history as W, quality, reports as R, sc
 from .history import history_features, next_outcome_labels
 from .inspections import cleaned
 from .linking import profiles, training
+from .memo import memo
 from .sqlparts import with_cleaned
 
 
 def stand_in_scores(spark: SparkSession, root: str) -> DataFrame:
-    return M.stand_in_scores(cleaned(spark, root))
+    return memo("stand_in", spark, root, lambda: M.stand_in_scores(cleaned(spark, root)))
 
 
 _SCORES = """
@@ -45,7 +46,7 @@ STAND_IN_SCORES_SQL = with_cleaned(_SCORES + "SELECT * FROM scores")
 
 
 def tiers(spark: SparkSession, root: str) -> DataFrame:
-    return M.decision_tiers(stand_in_scores(spark, root))
+    return memo("tiers", spark, root, lambda: M.decision_tiers(stand_in_scores(spark, root)))
 
 
 def decision_tiers(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +59,7 @@ FROM tiers""")
 
 
 def routed(spark: SparkSession, root: str) -> DataFrame:
-    return M.route_by_median(stand_in_scores(spark, root))
+    return memo("routed", spark, root, lambda: M.route_by_median(stand_in_scores(spark, root)))
 
 
 def route_risk_zones(spark: SparkSession, root: str) -> DataFrame:
