@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import rules
 from ..functions.numeric import safe_div
+from .ordering import running_within, shifted
 
 
 def visit_window(entity: str) -> Window:
@@ -23,20 +24,33 @@ def fail_flag(result: Column) -> Column:
     return F.when(result == "fail", 1).otherwise(0).cast("bigint")
 
 
+def visit_positions(df: DataFrame, entity: str, sums: list[str] = ()) -> DataFrame:
+    """``_pos``: 0-based position of each visit within its entity by
+    (inspection_date, inspection_id), plus prior sums of ``sums``.  Buckets are
+    visit days, so even an entity holding a large share of all visits is
+    ranked in many small pieces (see ``ordering.running_within``)."""
+    day = F.coalesce(F.datediff(F.col("inspection_date"), F.lit("1970-01-01").cast("date")), F.lit(-10 ** 6))
+    order = [F.col("inspection_date").asc(), F.col("inspection_id").asc()]
+    return running_within(df, [entity], day, order, list(sums), "_pos")
+
+
 def history_features(events: DataFrame, entity: str = "place_id", drop_first: bool = True) -> DataFrame:
     """Prior-visit counts, sums and rates per visit; each entity's first visit
     is dropped (its ratios would divide by zero)."""
-    w = visit_window(entity)
-    prior = w.rowsBetween(Window.unboundedPreceding, -1)
-    df = events.withColumn("fail", fail_flag(F.col("result")))
+    df = events.select(
+        "inspection_id", entity, "inspection_date",
+        fail_flag(F.col("result")).alias("fail"),
+        F.coalesce(F.col("has_critical_violation").cast("bigint"), F.lit(0)).alias("_crit"),
+        F.coalesce(F.col("num_violations"), F.lit(0)).cast("bigint").alias("_viol"),
+    )
+    df = visit_positions(df, entity, ["_crit", "_viol", "fail"])
     df = df.select(
         "inspection_id", entity, "inspection_date", "fail",
-        F.row_number().over(w).cast("bigint").alias("inspection_number"),
-        F.coalesce(F.count(F.lit(1)).over(prior), F.lit(0)).cast("bigint").alias("total_prior_inspections"),
-        F.coalesce(F.sum(F.col("has_critical_violation").cast("bigint")).over(prior), F.lit(0)).cast("bigint")
-        .alias("prior_critical_violations"),
-        F.coalesce(F.sum("num_violations").over(prior), F.lit(0)).cast("bigint").alias("prior_total_violations"),
-        F.coalesce(F.sum("fail").over(prior), F.lit(0)).cast("bigint").alias("prior_failures"),
+        (F.col("_pos") + 1).alias("inspection_number"),
+        F.col("_pos").alias("total_prior_inspections"),
+        F.col("_crit_before").cast("bigint").alias("prior_critical_violations"),
+        F.col("_viol_before").cast("bigint").alias("prior_total_violations"),
+        F.col("fail_before").cast("bigint").alias("prior_failures"),
     )
     df = df.withColumns({
         "avg_prior_violations_per_inspection": safe_div(F.col("prior_total_violations"), F.col("total_prior_inspections")),
@@ -53,26 +67,23 @@ def history_features(events: DataFrame, entity: str = "place_id", drop_first: bo
 
 def next_outcome_labels(events: DataFrame, entity: str = "place_id") -> DataFrame:
     """Whether the next visit fails / has a critical violation; last visits drop."""
-    w = visit_window(entity)
-    nxt_result = F.lead("result").over(w)
-    nxt_crit = F.lead("has_critical_violation").over(w)
-    has_next = F.lead(F.lit(1)).over(w).isNotNull()
-    df = events.select(
-        "inspection_id", entity, has_next.alias("_has_next"),
-        fail_flag(nxt_result).alias("future_fail"),
-        F.when(nxt_crit, 1).otherwise(0).cast("bigint").alias("future_has_critical_violation"),
+    pos = visit_positions(events.select("inspection_id", entity, "inspection_date", "result",
+                                        "has_critical_violation"), entity)
+    nxt = shifted(pos, [entity], "_pos", ["inspection_id", "result", "has_critical_violation"], 1, "_next")
+    return nxt.filter(F.col("inspection_id_next").isNotNull()).select(
+        "inspection_id", entity,
+        fail_flag(F.col("result_next")).alias("future_fail"),
+        F.when(F.col("has_critical_violation_next"), 1).otherwise(0).cast("bigint").alias("future_has_critical_violation"),
     )
-    return df.filter("_has_next").drop("_has_next")
 
 
 def days_since_last(events: DataFrame, entity: str = "place_id") -> DataFrame:
     """Days since the previous visit; first visits get the median gap of the
     whole table (an exact, partially aggregated percentile over integer gaps)."""
-    w = visit_window(entity)
-    gaps = events.select(
-        "inspection_id", entity,
-        F.datediff(F.col("inspection_date"), F.lag("inspection_date").over(w)).cast("double").alias("gap"),
-    )
+    pos = visit_positions(events.select("inspection_id", entity, "inspection_date"), entity)
+    prev = shifted(pos, [entity], "_pos", ["inspection_date"], -1, "_prev")
+    gaps = prev.select("inspection_id", entity,
+                       F.datediff("inspection_date", "inspection_date_prev").cast("double").alias("gap"))
     med = gaps.agg(F.median("gap").alias("_median"))
     out = gaps.withColumn("_k", F.lit(1)).join(F.broadcast(med.withColumn("_k", F.lit(1))), "_k")
     return out.select("inspection_id", entity, F.coalesce("gap", "_median").alias("days_since_last"))
@@ -82,26 +93,29 @@ def lag_features(df: DataFrame, cols=None, lags=(1, 2), entity: str = "dba_name"
     """Lags of the sequence columns, days since each lagged visit and the
     change in violation count; rows lacking any lag are dropped."""
     cols = rules.SEQUENCE_COLUMNS if cols is None else cols
-    w = visit_window(entity)
-    sel = [F.col(c) for c in ["inspection_id", entity, "inspection_date", *cols]]
+    base = visit_positions(df.select("inspection_id", entity, "inspection_date", *[c for c in cols if c != entity]), entity)
+    out = base
     for n in lags:
-        sel += [F.lag(c, n).over(w).alias(f"{c}_lag{n}") for c in cols]
-        sel.append(F.datediff(F.col("inspection_date"), F.lag("inspection_date", n).over(w)).alias(f"days_since_lag{n}"))
-    out = df.select(*sel)
+        out = shifted(out, [entity], "_pos", [*cols, "inspection_date"], -n, f"_lag{n}")
+        out = out.withColumn(f"days_since_lag{n}", F.datediff("inspection_date", f"inspection_date_lag{n}"))
     out = out.withColumn("violation_count_diff", F.col("violation_count") - F.col("violation_count_lag1"))
     lag_cols = [f"{c}_lag{n}" for n in lags for c in cols] + [f"days_since_lag{n}" for n in lags]
-    return out.dropna(subset=lag_cols)
+    keep = ["inspection_id", entity, "inspection_date", *[c for c in cols if c != entity]]
+    for n in lags:
+        keep += [f"{c}_lag{n}" for c in cols] + [f"days_since_lag{n}"]
+    return out.dropna(subset=lag_cols).select(*keep, "violation_count_diff")
 
 
 def _next_codes_label(df: DataFrame, codes, name: str, entity: str, drop_last: bool) -> DataFrame:
-    base = df.filter(F.col("violation_codes").isNotNull())
-    w = visit_window(entity)
-    nxt = F.lead("violation_codes").over(w)
+    base = df.filter(F.col("violation_codes").isNotNull()).select("inspection_id", entity, "inspection_date",
+                                                                   "violation_codes")
+    pos = visit_positions(base, entity)
+    nxt = shifted(pos, [entity], "_pos", ["violation_codes"], 1, "_next")
     arr = F.array(*[F.lit(c).cast("bigint") for c in codes])
-    out = base.select(
+    out = nxt.select(
         "inspection_id", entity,
-        F.coalesce(F.arrays_overlap(nxt, arr), F.lit(False)).cast("bigint").alias(name),
-        nxt.isNotNull().alias("_has_next"),
+        F.coalesce(F.arrays_overlap(F.col("violation_codes_next"), arr), F.lit(False)).cast("bigint").alias(name),
+        F.col("violation_codes_next").isNotNull().alias("_has_next"),
     )
     if drop_last:
         out = out.filter("_has_next")

@@ -54,6 +54,51 @@ def ranked_within(
         .drop("_bucket", "_off")
 
 
+def running_within(
+    df: DataFrame,
+    group_cols: list[str],
+    bucket: Column,
+    order: list[Column],
+    sums: list[str] = (),
+    rank_col: str = "_pos",
+    broadcast_offsets: bool = False,
+) -> DataFrame:
+    """0-based rank within ``group_cols`` under ``order`` plus, for each
+    column of ``sums``, its sum over the strictly earlier rows
+    (``<col>_before``).
+
+    A window partitioned by the group alone would put a hot group (a chain
+    holding a large share of all rows) into one task.  Here each group is cut
+    into buckets that sort like ``order`` (e.g. the visit date); only the
+    bucket totals are accumulated per group (a group has at most one row per
+    bucket), and the row-level windows run per (group, bucket)."""
+    sums = list(sums)
+    b = df.withColumn("_bucket", bucket)
+    tot = b.groupBy(*group_cols, "_bucket").agg(
+        F.count(F.lit(1)).alias("_bn"), *[F.sum(c).alias(f"_bs_{c}") for c in sums])
+    wg = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offs = tot.select(*group_cols, "_bucket", F.coalesce(F.sum("_bn").over(wg), F.lit(0)).alias("_off"),
+                      *[F.coalesce(F.sum(f"_bs_{c}").over(wg), F.lit(0)).alias(f"_off_{c}") for c in sums])
+    if broadcast_offsets:
+        offs = F.broadcast(offs)
+    j = b.join(offs, [*group_cols, "_bucket"], "inner")
+    wl = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
+    prior = wl.rowsBetween(Window.unboundedPreceding, -1)
+    out = j.withColumn(rank_col, (F.col("_off") + F.row_number().over(wl) - 1).cast("bigint"))
+    for c in sums:
+        out = out.withColumn(f"{c}_before", F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(prior), F.lit(0)))
+    return out.drop("_bucket", "_off", *[f"_off_{c}" for c in sums])
+
+
+def shifted(df: DataFrame, keys: list[str], pos: str, cols: list[str], by: int, suffix: str) -> DataFrame:
+    """Attach ``cols`` of the row ``by`` positions later (negative: earlier)
+    in the same group, as ``<col><suffix>`` (NULL when there is none).  An
+    equi-join on (group, position): keys are unique per row, so no group,
+    however large, lands in a single task."""
+    other = df.select(*keys, (F.col(pos) - F.lit(by)).alias(pos), *[F.col(c).alias(f"{c}{suffix}") for c in cols])
+    return df.join(other, [*keys, pos], "left")
+
+
 def global_row_number(df: DataFrame, bucket: Column, order: list[Column], col: str = "position") -> DataFrame:
     """1-based position of every row in ``order`` (``bucket`` coarsens it)."""
     out = ranked_within(df.withColumn("_g", F.lit(0)), ["_g"], bucket, order, "_r")
