@@ -61,14 +61,17 @@ SELECT * FROM events""")
 
 
 def build_place_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Profiles from the landed place responses, appended to the profile
-    table without repeating a place id; returns the table's new version."""
+    """Profiles from the landed place responses.  Places the profile table
+    does not hold yet are appended to it as a new version (earlier
+    corrections of known places stay); the job returns the profiles built
+    from the responses."""
     new = profiles(spark, root)
     base = dataset_root(spark, root)
     existing = current(spark, "place_profiles", base)
-    if existing is not None:
-        new = existing.unionByName(new.join(existing.select("place_id"), "place_id", "left_anti"))
-    return publish(new, "place_profiles", base)
+    table = new if existing is None else existing.unionByName(
+        new.join(existing.select("place_id"), "place_id", "left_anti"))
+    publish(table, "place_profiles", base)
+    return new
 
 
 _PROFILES = r"""
