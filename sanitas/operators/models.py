@@ -152,7 +152,7 @@ def cross_validate(df: DataFrame, features: list[str], label: str, fold_col: str
 
 
 def grid_search_boosted(train: DataFrame, features: list[str], label: str, trees=(100, 200), depths=(4, 6, 8),
-                        rates=(0.01, 0.05, 0.1), folds: int = 3, seed: int = 42, parallelism: int = 4):
+                        rates=(0.01, 0.05, 0.1), folds: int = 3, seed: int = 42, parallelism: int = 8):
     """Three-fold grid search of boosted trees by positive-class F1; the
     best setting is refitted on all rows."""
     gbt = boosted(label, None, seed=seed)

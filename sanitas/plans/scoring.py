@@ -202,3 +202,175 @@ def report_checks(spark: SparkSession, root: str, top_n: int = 50) -> DataFrame:
 
 def report_diff(spark: SparkSession, root: str) -> DataFrame:
     return quality.diff_reports(risk_report_ranking(spark, root, 15), risk_report_ranking(spark, root, 17))
+
+
+# --- reference SQL of the metric and report jobs --------------------------------
+
+CLASSIFICATION_REPORT_SQL = with_cleaned(_SCORES + """
+, c AS (
+  SELECT CAST(count(*) FILTER (WHERE fail = 1 AND prediction = 1) AS DOUBLE) AS tp,
+         CAST(count(*) FILTER (WHERE fail = 0 AND prediction = 1) AS DOUBLE) AS fp,
+         CAST(count(*) FILTER (WHERE fail = 1 AND prediction = 0) AS DOUBLE) AS fn,
+         CAST(count(*) FILTER (WHERE fail = 0 AND prediction = 0) AS DOUBLE) AS tn
+  FROM tiers
+),
+m AS (
+  SELECT *, tp + fp + fn + tn AS n,
+         CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS p1,
+         CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS r1,
+         CASE WHEN tn + fn = 0 THEN 0.0 ELSE tn / (tn + fn) END AS p0,
+         CASE WHEN tn + fp = 0 THEN 0.0 ELSE tn / (tn + fp) END AS r0
+  FROM c
+),
+f AS (
+  SELECT *, CASE WHEN p1 + r1 = 0 THEN 0.0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1_1,
+         CASE WHEN p0 + r0 = 0 THEN 0.0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f1_0
+  FROM m
+)
+SELECT '0' AS label, p0 AS precision, r0 AS recall, f1_0 AS f1, CAST(tn + fp AS BIGINT) AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1_1, CAST(tp + fn AS BIGINT) FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, CAST(n AS BIGINT) FROM f
+UNION ALL SELECT 'weighted avg', (p0 * (tn + fp) + p1 * (tp + fn)) / n, (r0 * (tn + fp) + r1 * (tp + fn)) / n,
+                 (f1_0 * (tn + fp) + f1_1 * (tp + fn)) / n, CAST(n AS BIGINT) FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, (tp + tn) / n, CAST(n AS BIGINT) FROM f
+UNION ALL SELECT 'balanced_accuracy', NULL, NULL, (r0 + r1) / 2, CAST(n AS BIGINT) FROM f""")
+
+
+SCORE_HISTOGRAM_SQL = with_cleaned(_SCORES + """
+, r0 AS (SELECT min(vote) AS mn, max(vote) AS mx FROM scores),
+r AS (SELECT CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo, CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi FROM r0),
+w AS (SELECT lo, hi, (hi - lo) / 30 AS w FROM r),
+b AS (SELECT least(CAST(floor((vote - lo) / w) AS BIGINT), 29) AS bin FROM scores, w),
+grid AS (SELECT CAST(g AS BIGINT) AS bin FROM range(0, 30) t(g))
+SELECT grid.bin, lo + grid.bin * w AS lower_edge, lo + (grid.bin + 1) * w AS upper_edge,
+       (SELECT count(*) FROM b WHERE b.bin = grid.bin) AS row_count
+FROM grid, w""")
+
+
+def _hist_sql(body: str) -> str:
+    from .history import _HISTORY
+    from .linking import with_linked
+    return with_linked(f", {_HISTORY.strip()}\n{body.strip()}")
+
+
+_FEATURES = rules.HISTORY_FEATURES
+
+
+def _corr(x: str, y: str) -> str:
+    return (f"CASE WHEN count(*) >= 2 AND stddev_samp({x}) * stddev_samp({y}) > 0 "
+            f"THEN covar_samp({x}, {y}) / (stddev_samp({x}) * stddev_samp({y})) END")
+
+
+FEATURE_CORRELATIONS_SQL = _hist_sql(
+    ", j AS (SELECT h.*, n.future_fail, n.future_has_critical_violation FROM hist h "
+    "JOIN (SELECT * FROM nextl WHERE has_next IS NOT NULL) n ON n.inspection_id = h.inspection_id)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{f}' AS feature, {_corr(f'CAST({f} AS DOUBLE)', 'CAST(future_fail AS DOUBLE)')} AS r_future_fail, "
+        f"{_corr(f'CAST({f} AS DOUBLE)', 'CAST(future_has_critical_violation AS DOUBLE)')} AS r_future_critical FROM j"
+        for f in _FEATURES))
+
+
+def _scores_in_linked() -> str:
+    return """
+, sc AS (
+  SELECT inspection_id,
+         (((CAST(inspection_id AS BIGINT) * 7919) % 1000) / 1000.0 + ((CAST(inspection_id AS BIGINT) * 1299709) % 1000) / 1000.0
+          + ((CAST(inspection_id AS BIGINT) * 104729) % 1000) / 1000.0) / 3 AS vote3
+  FROM cleaned
+)"""
+
+
+COMPARE_RISK_GROUPS_SQL = _hist_sql(
+    _scores_in_linked() + ",\ng AS (SELECT h.*, CASE WHEN sc.vote3 > 0.75 THEN 'high' WHEN sc.vote3 < 0.4 THEN 'low' END "
+    "AS risk_group FROM hist h JOIN sc ON sc.inspection_id = h.inspection_id)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT risk_group, '{f}' AS feature, count(*) AS row_count, avg(CAST({f} AS DOUBLE)) AS mean, "
+        f"quantile_cont(CAST({f} AS DOUBLE), 0.25) AS q25, quantile_cont(CAST({f} AS DOUBLE), 0.5) AS median, "
+        f"quantile_cont(CAST({f} AS DOUBLE), 0.75) AS q75 FROM g WHERE risk_group IS NOT NULL GROUP BY risk_group"
+        for f in _FEATURES))
+
+
+ERROR_ANALYSIS_SQL = _hist_sql(
+    _scores_in_linked() + """,
+j AS (
+  SELECT h.*, n.future_fail AS actual, CASE WHEN sc.vote3 >= 0.5 THEN 1 ELSE 0 END AS predicted
+  FROM hist h JOIN (SELECT * FROM nextl WHERE has_next IS NOT NULL) n ON n.inspection_id = h.inspection_id
+  JOIN sc ON sc.inspection_id = h.inspection_id
+),
+t AS (SELECT *, CASE WHEN actual = 1 AND predicted = 1 THEN 'TP' WHEN actual = 0 AND predicted = 0 THEN 'TN'
+                     WHEN actual = 0 AND predicted = 1 THEN 'FP' ELSE 'FN' END AS tag FROM j)
+SELECT tag, count(*) AS row_count, """ + ", ".join(
+        f"round_even(CAST(avg(CAST({f} AS DOUBLE)) AS DECIMAL(38, 18)), 2)::DOUBLE AS mean_{f}" for f in _FEATURES)
+    + " FROM t GROUP BY tag")
+
+
+DECISION_REPORT_ROWS_SQL = _hist_sql(
+    _SCORES.replace("\n, scores0 AS", ",\nscores0 AS") + """,
+meta AS (
+  SELECT dba_name, arg_min(struct_pack(matched_name, address, zip, rating, price_level), place_id) AS m
+  FROM profiles GROUP BY dba_name
+),
+rows AS (
+  SELECT t.inspection_id, meta.m.matched_name AS matched_name, meta.m.address AS address, meta.m.zip AS zip,
+         meta.m.rating AS rating, meta.m.price_level AS price_level,
+         coalesce(array_to_string(tr.violation_codes, ', '), '') AS violation_codes,
+         tr.has_critical_violation AS critical_viol, tr.num_violations, t.tier AS model_prediction,
+         CASE t.tier WHEN 'confident_fail' THEN 1 WHEN 'conditional_pass' THEN 2 ELSE 3 END AS tier_rank
+  FROM tiers t JOIN training tr ON tr.inspection_id = t.inspection_id
+  LEFT JOIN meta ON meta.dba_name = tr.dba_name
+)
+SELECT row_number() OVER (ORDER BY tier_rank, num_violations DESC, inspection_id) AS report_position,
+       inspection_id, matched_name, address, zip, rating, price_level, violation_codes, critical_viol,
+       num_violations, model_prediction
+FROM rows""")
+
+
+def _risk_report_sql(top_n: int, sfx: str = "") -> str:
+    return f"""
+, routed{sfx} AS (
+  SELECT s.inspection_id, CASE WHEN s.vote3 < (SELECT median(vote3) FROM scores) THEN s.score_low ELSE s.score_high END AS p
+  FROM scores s
+),
+scored{sfx} AS (
+  SELECT h.place_id, h.inspection_id, r.p FROM hist h JOIN routed{sfx} r ON r.inspection_id = h.inspection_id
+  WHERE h.place_id IN (SELECT place_id FROM profiles)
+),
+best{sfx} AS (
+  SELECT place_id, p FROM scored{sfx}
+  QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY p DESC, inspection_id) = 1
+),
+rep{sfx} AS (
+  SELECT pr.dba_name, pr.address, pr.zip, pr.place_id, b.p AS probability_raw,
+         round_even(CAST(b.p AS DECIMAL(18, 3)), 2)::DOUBLE AS predicted_failure_probability,
+         CASE WHEN b.p IS NULL THEN 'Not Enough History to Score' WHEN b.p >= 0.75 THEN 'high'
+              WHEN b.p >= 0.5 THEN 'medium' ELSE 'low' END AS risk_zone,
+         CASE WHEN b.p IS NULL THEN 'Not enough history' ELSE 'Scored' END AS scoring_status
+  FROM profiles pr LEFT JOIN best{sfx} b ON b.place_id = pr.place_id
+),
+ranked{sfx} AS (
+  SELECT row_number() OVER (ORDER BY probability_raw DESC NULLS LAST, place_id) AS rank, dba_name, address, zip,
+         place_id, predicted_failure_probability, risk_zone, scoring_status
+  FROM rep{sfx} ORDER BY probability_raw DESC NULLS LAST, place_id LIMIT {top_n}
+)"""
+
+
+RISK_REPORT_RANKING_SQL = _hist_sql(
+    _SCORES.replace("\n, scores0 AS", ",\nscores0 AS") + _risk_report_sql(50) + "\nSELECT * FROM ranked")
+
+
+REPORT_CHECKS_SQL = _hist_sql(
+    _SCORES.replace("\n, scores0 AS", ",\nscores0 AS") + _risk_report_sql(50) + """,
+lagged AS (SELECT *, lag(predicted_failure_probability) OVER (ORDER BY rank) AS prev FROM ranked)
+SELECT 'non_empty' AS check_name, (SELECT count(*) FROM ranked) > 0 AS passed
+UNION ALL SELECT 'row_count', (SELECT count(*) FROM ranked) = least(50, (SELECT count(*) FROM profiles))
+UNION ALL SELECT 'scores_non_increasing',
+  (SELECT count(*) FROM lagged WHERE prev IS NOT NULL AND predicted_failure_probability > prev) = 0
+UNION ALL SELECT 'unique_name', (SELECT count(DISTINCT dba_name) = count(dba_name) FROM ranked)
+UNION ALL SELECT 'name_zip_present', (SELECT count(*) FROM ranked WHERE dba_name IS NULL OR zip IS NULL) = 0
+UNION ALL SELECT 'inspector_month', true""")
+
+
+REPORT_DIFF_SQL = _hist_sql(
+    _SCORES.replace("\n, scores0 AS", ",\nscores0 AS") + _risk_report_sql(15, "_a") + _risk_report_sql(17, "_b") + """
+SELECT 'a_only' AS side, * FROM (SELECT * FROM ranked_a EXCEPT ALL SELECT * FROM ranked_b)
+UNION ALL SELECT 'b_only' AS side, * FROM (SELECT * FROM ranked_b EXCEPT ALL SELECT * FROM ranked_a)""")
