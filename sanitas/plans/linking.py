@@ -224,3 +224,58 @@ def attach_review_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def review_category_counts(spark: SparkSession, root: str) -> DataFrame:
     return L.review_category_counts(attach_review_lookup(spark, root))
+
+
+_TYPE_FIXES = r"""
+fixes AS (
+  SELECT place_id, types, fixed_at FROM type_fixes
+  QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY fixed_at DESC, types DESC NULLS LAST) = 1
+),
+parsed AS (
+  SELECT place_id,
+         CASE WHEN coalesce(regexp_full_match(types,
+                '\s*\[\s*(?:(?:''[^'']*''|"[^"]*")(?:\s*,\s*(?:''[^'']*''|"[^"]*"))*)?\s*,?\s*\]\s*'), false)
+              THEN list_transform(regexp_extract_all(types, '(''[^'']*''|"[^"]*")', 1),
+                                  lambda p: trim(substr(p, 2, length(p) - 2)))
+              ELSE CAST([] AS VARCHAR[]) END AS types,
+         fixed_at
+  FROM fixes
+)
+"""
+
+PARSED_TYPE_FIXES_SQL = f"WITH {_TYPE_FIXES.strip()}\nSELECT * FROM parsed\n"
+
+REPAIR_TYPES_SQL = (f"WITH {_PROFILES.strip()},\n{_TYPE_FIXES.strip()}\n"
+                    "SELECT p.place_id, p.dba_name, p.matched_name, p.address, p.zip, p.rating, p.price_level, "
+                    "p.user_ratings_total, p.business_status, CASE WHEN f.place_id IS NOT NULL THEN f.types "
+                    "ELSE p.types END AS types, p.category, p.price_category, p.popularity_category\n"
+                    "FROM profiles p LEFT JOIN parsed f ON f.place_id = p.place_id\n")
+
+_REVIEWS = r"""
+rlatest AS (
+  SELECT lower(query) AS query, body FROM review_responses
+  QUALIFY row_number() OVER (PARTITION BY lower(query) ORDER BY fetched_at DESC, body DESC) = 1
+),
+rfirst AS (
+  SELECT query, j->'$.businesses[0]' AS b
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j FROM rlatest)
+),
+reviews AS (
+  SELECT CASE WHEN contains(query, ' ') THEN regexp_extract(query, '^(.*) [^ ]*$', 1) ELSE '' END AS dba_name,
+         regexp_extract(query, '[^ ]*$') AS zip,
+         b->>'$.id' AS business_id, TRY_CAST(b->>'$.rating' AS DOUBLE) AS rating,
+         coalesce(b->>'$.price', 'N/A') AS price, TRY_CAST(b->>'$.review_count' AS BIGINT) AS review_count,
+         coalesce(list_transform(CAST(json_extract(b, '$.categories') AS JSON[]), lambda c: c->>'$.title'),
+                  CAST([] AS VARCHAR[])) AS categories
+  FROM rfirst WHERE b IS NOT NULL AND json_type(b) = 'OBJECT'
+)
+"""
+
+ATTACH_REVIEW_LOOKUP_SQL = f"WITH {_REVIEWS.strip()}\nSELECT * FROM reviews\n"
+
+REVIEW_CATEGORY_COUNTS_SQL = f"""WITH {_REVIEWS.strip()},
+t AS (SELECT unnest(categories) AS title FROM reviews),
+c AS (SELECT title, count(*) AS restaurant_count FROM t WHERE title IS NOT NULL GROUP BY title)
+SELECT row_number() OVER (ORDER BY restaurant_count DESC, title) AS rank, title, restaurant_count
+FROM c ORDER BY restaurant_count DESC, title LIMIT 20
+"""

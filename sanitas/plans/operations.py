@@ -97,3 +97,69 @@ def clean_inspections(spark: SparkSession, root: str) -> DataFrame:
     committed = landing.committed_rows(raw(spark, root), read_table(spark, root, "manifests"))
     table = cleaning.clean_inspections(committed)
     return landing.write_and_append_cleaned(table, base)
+
+
+def _profile_sql() -> str:
+    from ..schemas import RAW_SCHEMA
+    parts = []
+    for f in RAW_SCHEMA.fields:
+        c = f'"{f.name}"'
+        parts.append(f"SELECT '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, count(*) AS row_count, "
+                     f"count(*) - count({c}) AS null_count, count(DISTINCT {c}) AS distinct_count FROM raw_inspections")
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_COLUMNS_SQL = _profile_sql()
+
+
+def _audit_sql() -> str:
+    from .sqlparts import with_cleaned
+    return with_cleaned("""
+, rec AS (SELECT DISTINCT inspection_id, dba_name, facility_type, risk, address, city, state, zip, inspection_date,
+                 inspection_type, results, violations, latitude, longitude FROM raw_inspections),
+n AS (
+  SELECT (SELECT count(*) FROM raw_inspections) AS n0, (SELECT count(*) FROM rec) AS n1,
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM complete)) AS n2,
+         (SELECT count(DISTINCT inspection_id) FROM complete) AS n3,
+         (SELECT count(*) FROM valid) AS n4,
+         (SELECT count(*) FROM valid WHERE length(z) <= 5) AS n5,
+         (SELECT count(*) FROM cleaned) AS n6
+)
+SELECT CAST(s AS BIGINT) AS step_order, step, rows_in, rows_out, rows_in - rows_out AS rows_dropped FROM (
+  SELECT 1 AS s, 'distinct_records' AS step, n0 AS rows_in, n1 AS rows_out FROM n
+  UNION ALL SELECT 2, 'complete_fields', n1, n2 FROM n
+  UNION ALL SELECT 3, 'unique_id', n2, n3 FROM n
+  UNION ALL SELECT 4, 'valid_id', n3, n4 FROM n
+  UNION ALL SELECT 5, 'valid_zip', n4, n5 FROM n
+  UNION ALL SELECT 6, 'valid_coordinates', n5, n6 FROM n)
+""")
+
+
+CLEANING_AUDIT_SQL = _audit_sql()
+
+CHUNK_SUMMARY_SQL = """
+SELECT run_id, "offset", rows_extracted, rows_dropped, chunk_duration_seconds, delay_applied, fetch_skipped,
+       gcs_write_skipped, "timestamp", attempts
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY run_id, "offset") AS attempts,
+         row_number() OVER (PARTITION BY run_id, "offset"
+           ORDER BY "timestamp" DESC, rows_extracted DESC NULLS LAST, rows_dropped DESC NULLS LAST,
+                    chunk_duration_seconds DESC NULLS LAST, delay_applied DESC NULLS LAST,
+                    fetch_skipped DESC NULLS LAST, gcs_write_skipped DESC NULLS LAST) AS rn
+  FROM chunk_metrics
+) WHERE rn = 1
+"""
+
+_ACCEPTED = """
+accepted AS (
+  SELECT event_id, ts, event, origin, date, duration FROM stage_events
+  QUALIFY row_number() OVER (PARTITION BY date, event ORDER BY ts, event_id) = 1
+)
+"""
+
+STAGE_DURATIONS_SQL = f"""
+WITH {_ACCEPTED.strip()},
+t AS (SELECT *, trim(duration, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') AS d FROM accepted)
+SELECT origin, date, event, CAST(d AS DOUBLE) AS duration_seconds FROM t
+WHERE regexp_full_match(d, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+"""
