@@ -168,3 +168,81 @@ def grid_search_boosted(train: DataFrame, features: list[str], label: str, trees
         p = {k.name: v for k, v in params.items()}
         results.append((int(p["maxIter"]), int(p["maxDepth"]), float(p["stepSize"]), float(metric)))
     return model.bestModel, results
+
+
+def tree_tables(gbt_model, folder: str) -> tuple[list[dict], list[float]]:
+    """The fitted trees of a boosted model as node arrays, read back from the
+    model's own saved Parquet data (bounded by trees x nodes, a fitted
+    constant), with the tree weights."""
+    spark = SparkSession.getActiveSession()
+    gbt_model.write().save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
+    # treesMetadata holds (tree id, tree metadata JSON, tree weight) as positional columns.
+    meta = spark.read.parquet(f"{folder}/treesMetadata")
+    weights = {r[0]: float(r[2]) for r in meta.select(*meta.columns[:3]).collect()}
+    by_tree: dict[int, list] = {}
+    for r in nodes:
+        by_tree.setdefault(r["treeID"], []).append(r)
+    trees = []
+    for tid in sorted(by_tree):
+        rows = sorted(by_tree[tid], key=lambda r: r["id"])
+        n = len(rows)
+        t = {"left": [-1] * n, "right": [-1] * n, "feature": [0] * n, "threshold": [0.0] * n,
+             "categories": [None] * n, "value": [0.0] * n, "cover": [0.0] * n}
+        for r in rows:
+            i = r["id"]
+            t["left"][i], t["right"][i] = r["leftChild"], r["rightChild"]
+            t["value"][i] = float(r["prediction"])
+            stats = r["impurityStats"]
+            t["cover"][i] = float(stats[0]) if stats else float(r["rawCount"])
+            sp = r["split"]
+            if r["leftChild"] >= 0:
+                t["feature"][i] = sp["featureIndex"]
+                vals = list(sp["leftCategoriesOrThreshold"])
+                if sp["numCategories"] < 0:
+                    t["threshold"][i] = float(vals[0])
+                else:
+                    t["categories"][i] = {float(v) for v in vals}
+        trees.append(t)
+    return trees, [weights[t] for t in sorted(by_tree)]
+
+
+def explain_scores(features: DataFrame, trees: list[dict], weights: list[float], key: str = "inspection_id",
+                   vector: str = "x") -> DataFrame:
+    """Per-row Shapley contributions to the boosted model's margin
+    (sum of weighted tree outputs): one array per row plus the margin and the
+    base value, so that base + sum(contributions) = margin.  Rows are
+    explained in Arrow batches on the executors; the trees travel with the
+    function (their size is fixed by the fitted model)."""
+    import pandas as pd
+    from pyspark import cloudpickle
+
+    from ..functions import treeshap
+
+    cloudpickle.register_pickle_by_value(treeshap)
+    base = sum(w * treeshap.expected_value(t) for t, w in zip(trees, weights))
+
+    def explain(batches):
+        for pdf in batches:
+            out_c, out_m = [], []
+            for x in pdf[vector]:
+                phi = [0.0] * len(x)
+                margin = 0.0
+                for t, w in zip(trees, weights):
+                    treeshap.shap_tree(t, x, phi, w)
+                    margin += w * treeshap.predict_tree(t, x)
+                out_c.append(phi)
+                out_m.append(margin)
+            yield pd.DataFrame({key: pdf[key], "contributions": out_c, "margin": out_m, "base": base})
+
+    schema = f"{key} string, contributions array<double>, margin double, base double"
+    return features.select(key, vector).mapInPandas(explain, schema)
+
+
+def mean_abs_contributions(explained: DataFrame, names: list[str]) -> DataFrame:
+    """Mean absolute contribution per feature, largest first."""
+    spark = explained.sparkSession
+    lookup = spark.createDataFrame(list(enumerate(names)), "pos int, feature string")
+    long = explained.select(F.posexplode("contributions").alias("pos", "c"))
+    agg = long.groupBy("pos").agg(F.avg(F.abs("c")).alias("mean_abs_contribution"))
+    return agg.join(F.broadcast(lookup), "pos").select("feature", "mean_abs_contribution")

@@ -275,3 +275,29 @@ def risk_report_job(spark: SparkSession, root: str, inspector_id: str = "insp_a"
     name = rules.RISK_REPORT_NAME.format(inspector=inspector_id, tag=tag)
     path = write_csv_report(report, f"{base}/reports/{new_version_id()}/{name}", ["rank"])
     return spark.read.option("header", "true").schema(report.schema).csv(path).orderBy("rank")
+
+
+def explain_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Shapley contributions of the boosted part of the pass/fail model for
+    the held-out rows, summarised as the mean absolute contribution per
+    feature (rank 1 = most influential)."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import Window
+
+    rows = pass_fail_rows(spark, root)
+    folder = _model_folder(spark, root, "two_stage")
+    fit_two_stage(rows, folder)
+    models, _ = M.load_bundle(folder, ["boosted"])
+    boosted = models["boosted"]
+    prep = PipelineModel(stages=boosted.stages[:-1])
+    trees, weights = M.tree_tables(boosted.stages[-1], f"{folder}/boosted_trees")
+    names = M.feature_names(boosted, rows)
+    test = prep.transform(rows.filter(F.col("split") == "test")).select(
+        "inspection_id", vector_to_array("features").alias("x"))
+    explained = M.explain_scores(test, trees, weights)
+    summary = M.mean_abs_contributions(explained, names)
+    w = Window.orderBy(F.col("mean_abs_contribution").desc(), F.col("feature"))
+    # One row per model feature: a bounded ranking.
+    return summary.withColumn("rank", F.row_number().over(w).cast("bigint")).select(
+        "rank", "feature", "mean_abs_contribution")
