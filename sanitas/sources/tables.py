@@ -89,3 +89,24 @@ def dataset_root(spark: SparkSession, data_root: str) -> str:
 
     tag = hashlib.sha1(data_root.rstrip("/").encode()).hexdigest()[:12]
     return f"{work_root(spark)}/{tag}"
+
+
+def publish_views(spark: SparkSession, views: list[tuple[str, DataFrame]]) -> None:
+    """Create or replace temporary views in the given (dependency) order."""
+    for name, df in views:
+        df.createOrReplaceTempView(name)
+
+
+def storage_inventory(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
+    """Files, bytes and last modification per dataset folder, from a file
+    listing only (no file content is read)."""
+    frames = []
+    for dataset, path in roots.items():
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path) \
+            .select("modificationTime", "length").withColumn("dataset", F.lit(dataset))
+        frames.append(listing)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.groupBy("dataset").agg(F.count(F.lit(1)).alias("file_count"), F.sum("length").alias("bytes"),
+                                      F.max("modificationTime").alias("last_modified"))
