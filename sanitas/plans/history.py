@@ -222,3 +222,41 @@ def standardize_history(spark: SparkSession, root: str) -> DataFrame:
 
 def seeded_sample(spark: SparkSession, root: str, n: int = 100, seed: int = 42) -> DataFrame:
     return T.seeded_sample(training(spark, root), "inspection_id", n, seed)
+
+
+def _standardize_sql() -> str:
+    cols = rules.HISTORY_FEATURES
+    stats = ", ".join(f"avg(CAST({c} AS DOUBLE)) AS m_{c}, stddev_pop(CAST({c} AS DOUBLE)) AS s_{c}" for c in cols)
+    zs = ", ".join(f"CASE WHEN s_{c} = 0 THEN 0.0 ELSE (CAST({c} AS DOUBLE) - m_{c}) / s_{c} END AS z_{c}" for c in cols)
+    return with_linked(f", {_HISTORY.strip()},\nst AS (SELECT {stats} FROM hist)\nSELECT inspection_id, {zs} FROM hist, st")
+
+
+STANDARDIZE_HISTORY_SQL = _standardize_sql()
+
+
+def _lag_sql() -> str:
+    cols = rules.SEQUENCE_COLUMNS
+    w = "OVER (PARTITION BY dba_name ORDER BY inspection_date, inspection_id)"
+    lags = []
+    for n in (1, 2):
+        lags += [f"lag({c}, {n}) {w} AS {c}_lag{n}" for c in cols]
+        lags.append(f"CAST(inspection_date - lag(inspection_date, {n}) {w} AS INTEGER) AS days_since_lag{n}")
+    lag_cols = [f"{c}_lag{n}" for n in (1, 2) for c in cols] + ["days_since_lag1", "days_since_lag2"]
+    keep = ["inspection_id", "dba_name", "inspection_date", *cols]
+    for n in (1, 2):
+        keep += [f"{c}_lag{n}" for c in cols] + [f"days_since_lag{n}"]
+    return with_cleaned(f"""
+, seq AS (
+  SELECT inspection_id, dba_name, inspection_date, zip, facility_category, inspection_type, risk, violation_count,
+         CAST(list_contains(violation_codes, 7) AS BIGINT) AS has_violation_7,
+         CAST(list_has_any(violation_codes, [1, 2]) AS BIGINT) AS has_supervision_violation,
+         CAST(list_contains(violation_codes, 38) AS BIGINT) AS has_violation_38
+  FROM cleaned WHERE violation_codes IS NOT NULL
+),
+lagged AS (SELECT *, {", ".join(lags)} FROM seq)
+SELECT {", ".join(keep)}, violation_count - violation_count_lag1 AS violation_count_diff
+FROM lagged WHERE {" AND ".join(f"{c} IS NOT NULL" for c in lag_cols)}
+""")
+
+
+LAG_FEATURES_SQL = _lag_sql()

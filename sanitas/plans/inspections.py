@@ -371,3 +371,11 @@ RESULT_COUNTS_SQL = with_cleaned("""
 SELECT results, count(*) AS inspection_count, count(*) / sum(count(*)) OVER () AS share
 FROM cleaned GROUP BY results
 """)
+
+
+CATEGORY_BREAKDOWN_SQL = with_cleaned("""
+, c AS (SELECT facility_category, count(*) AS violation_count FROM cites GROUP BY facility_category)
+SELECT row_number() OVER (ORDER BY violation_count DESC, facility_category) AS rank, facility_category,
+       violation_count, row_number() OVER (ORDER BY violation_count DESC, facility_category) = 1 AS is_top
+FROM c
+""")
