@@ -9,48 +9,72 @@ record (the cleaner's choice, before its row filters).  The cleaned table is
 that state with the cleaner's filters and normalisation applied, so the
 result always equals a batch cleaning of every committed row.
 
-Batches are idempotent: a batch writes its state version under its own batch
-id, and a rerun of the same batch after a failure finds that version and
-writes nothing new.  The stream's checkpoint records which manifests were
-processed, so a restart resumes where it stopped.
+The state is kept copy-on-write by partition: ids are hashed by their first
+characters into a fixed number of partitions, a batch reads and rewrites only
+the partitions its ids fall into (new inspections carry recent ids, so few),
+and a commit log names the current folder of every partition.  The work of a
+batch therefore grows with the batch, not with the history.
+
+Batches are idempotent: the commit log records the batch id, and a rerun of
+a committed batch after a failure writes nothing.  The stream's checkpoint
+records which manifests were processed, so a restart resumes where it stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators import cleaning
 from ..schemas import CLEANED_CORE_COLUMNS, MANIFEST_SCHEMA, RAW_SCHEMA
 from ..sources.tables import new_version_id, work_root
 
+STATE_SCHEMA = StructType([StructField(c, StringType()) for c in cleaning.FEED_COLUMNS])
+
 STATE_TABLE = "ingest_state"
+PARTS = 4096
+
+
+def state_part(inspection_id: Column) -> Column:
+    """State partition of an id: a hash of its first four characters.  Ids
+    are issued in increasing order, so a batch of new inspections touches
+    few partitions, and only those are rewritten."""
+    return F.pmod(F.xxhash64(F.substring(inspection_id, 1, 4)), F.lit(PARTS)).cast("int")
 
 
-def _state_path(table_root: str, batch_id: int) -> str:
-    """A fresh folder per batch attempt; only a committed attempt is ever read."""
-    return f"{table_root.rstrip('/')}/{STATE_TABLE}/batch={batch_id:012d}/attempt={new_version_id()}"
+def _log(table_root: str) -> str:
+    return f"{table_root.rstrip('/')}/{STATE_TABLE}/_commits"
 
 
-def _latest_state(spark: SparkSession, table_root: str) -> DataFrame | None:
-    base = f"{table_root.rstrip('/')}/{STATE_TABLE}"
+def _commits(spark: SparkSession, table_root: str) -> DataFrame | None:
     try:
-        done = spark.read.schema("batch long, path string").json(f"{base}/_commits")
-        row = done.orderBy(F.col("batch").desc()).limit(1).collect()
+        return spark.read.schema("batch long, part int, path string").json(_log(table_root))
     except Exception:  # no commits yet
         return None
-    if not row:
-        return None
-    return spark.read.parquet(row[0]["path"])
+
+
+def _current_paths(spark: SparkSession, table_root: str, parts: list[int] | None = None) -> list[str]:
+    """Current folder of each state partition (the latest commit that wrote it)."""
+    log = _commits(spark, table_root)
+    if log is None:
+        return []
+    if parts is not None:
+        log = log.filter(F.col("part").isin(parts))
+    latest = log.groupBy("part").agg(F.max(F.struct("batch", "path")).alias("l"))
+    return [r[0] for r in latest.select("l.path").collect()]
 
 
 def _committed_batch_ids(spark: SparkSession, table_root: str) -> set[int]:
-    base = f"{table_root.rstrip('/')}/{STATE_TABLE}"
-    try:
-        return {r[0] for r in spark.read.schema("batch long, path string").json(f"{base}/_commits")
-                .select("batch").collect()}
-    except Exception:  # no commits yet
-        return set()
+    log = _commits(spark, table_root)
+    return set() if log is None else {r[0] for r in log.select("batch").distinct().collect()}
+
+
+def _latest_state(spark: SparkSession, table_root: str, parts: list[int] | None = None) -> DataFrame | None:
+    paths = _current_paths(spark, table_root, parts)
+    if not paths:
+        return None
+    return spark.read.schema(STATE_SCHEMA).parquet(*paths)
 
 
 def merge_batch(state: DataFrame | None, new_rows: DataFrame) -> DataFrame:
@@ -99,12 +123,19 @@ def ingest_incremental(
             .select(F.explode("files").alias("source_file")).distinct()
         raw = spark.read.schema(RAW_SCHEMA).parquet(raw_root)
         new_rows = raw.join(files, "source_file", "left_semi")
-        state = _latest_state(spark, table_root)
-        merged = merge_batch(state, new_rows)
-        path = _state_path(table_root, batch_id)
-        merged.write.mode("errorifexists").parquet(path)
-        spark.createDataFrame([(batch_id, path)], "batch long, path string").coalesce(1) \
-            .write.mode("append").json(f"{table_root.rstrip('/')}/{STATE_TABLE}/_commits")
+        records = cleaning.drop_incomplete(cleaning.drop_unused(new_rows)) \
+            .withColumn("_part", state_part(F.col("inspection_id"))).persist()
+        parts = [r[0] for r in records.select("_part").distinct().collect()]
+        if parts:
+            old = _latest_state(spark, table_root, parts)
+            merged = records.drop("_part") if old is None else old.unionByName(records.drop("_part"))
+            merged = cleaning.dedupe_inspections(merged).withColumn("_part", state_part(F.col("inspection_id")))
+            folder = f"{table_root.rstrip('/')}/{STATE_TABLE}/batch={batch_id:012d}-{new_version_id()}"
+            merged.write.mode("errorifexists").partitionBy("_part").parquet(folder)
+            spark.createDataFrame([(batch_id, p, f"{folder}/_part={p}") for p in parts],
+                                  "batch long, part int, path string").coalesce(1) \
+                .write.mode("append").json(_log(table_root))
+        records.unpersist()
         done_batches.add(batch_id)
 
     reader = spark.readStream.schema(MANIFEST_SCHEMA)
@@ -120,8 +151,7 @@ def ingest_incremental(
     query.awaitTermination()
     state = _latest_state(spark, table_root)
     if state is None:
-        empty = spark.createDataFrame([], RAW_SCHEMA)
-        state = cleaning.dedupe_inspections(cleaning.drop_unused(empty))
+        state = spark.createDataFrame([], STATE_SCHEMA)
     return cleaned_from_state(state)
 
 
