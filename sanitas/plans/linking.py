@@ -168,7 +168,7 @@ LINKED_CTE = f"{CLEANED_CTE.strip()},\n{_EVENTS.strip()},\n{_PROFILES.strip()},\
 
 
 def with_linked(body: str) -> str:
-    """Reference SQL over the cleaned, event, profile, linked and training CTEs."""
+    """A result statement over the cleaned, event, profile, linked and training CTEs."""
     return f"WITH {LINKED_CTE}\n{body.strip()}\n"
 
 

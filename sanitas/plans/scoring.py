@@ -204,7 +204,7 @@ def report_diff(spark: SparkSession, root: str) -> DataFrame:
     return quality.diff_reports(risk_report_ranking(spark, root, 15), risk_report_ranking(spark, root, 17))
 
 
-# --- reference SQL of the metric and report jobs --------------------------------
+# --- SQL statements of the metric and report results ----------------------------
 
 CLASSIFICATION_REPORT_SQL = with_cleaned(_SCORES + """
 , c AS (

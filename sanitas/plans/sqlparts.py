@@ -1,5 +1,5 @@
-"""Shared SQL fragments (DuckDB dialect) from which the reference SQL of the
-jobs is assembled.  They restate the cleaning rules in SQL, independently of
+"""Shared SQL fragments (DuckDB dialect) from which the SQL statements of the
+jobs are assembled.  They restate the cleaning rules in SQL, independently of
 the DataFrame code."""
 
 from .. import rules
@@ -89,5 +89,5 @@ cites AS (
 
 
 def with_cleaned(body: str) -> str:
-    """Reference SQL over the cleaned CTE."""
+    """A result statement over the cleaned CTE."""
     return f"WITH {CLEANED_CTE.strip()}\n{body.strip()}\n"

@@ -70,3 +70,13 @@ def test_csv_report_is_one_ordered_file(spark):
     assert len(parts) == 1
     back = spark.read.option("header", "true").csv(path).collect()
     assert [int(r["rank"]) for r in back] == list(range(1, 101))
+
+
+def test_service_cleaner_job_writes_thirty_columns_idempotently(spark, sf0001):
+    from sanitas.plans import operations
+    first = operations.clean_inspections(spark, sf0001)
+    assert len(first.columns) == 30
+    n = first.count()
+    again = operations.clean_inspections(spark, sf0001)
+    assert again.count() == n
+    assert again.select("inspection_id").distinct().count() == n
