@@ -379,3 +379,21 @@ SELECT row_number() OVER (ORDER BY violation_count DESC, facility_category) AS r
        violation_count, row_number() OVER (ORDER BY violation_count DESC, facility_category) = 1 AS is_top
 FROM c
 """)
+
+
+def _strict_sql() -> str:
+    from .sqlparts import WS, strip
+    # Unicode white space as Java's (?U)\s sees it, and word characters.
+    uws = r"\t\n\x{0b}\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+    word = r"\p{L}\p{M}\p{Nd}\p{Pc}"
+
+    def strict(c: str) -> str:
+        no_punct = f"regexp_replace(lower({strip(c)}), '[^{word}{uws}]', '', 'g')"
+        return strip(f"regexp_replace({no_punct}, '{WS}+', ' ', 'g')")
+
+    cols = ", ".join(f"{strict(c)} AS {c}" for c in [
+        "dba_name", "facility_type", "risk", "address", "city", "state", "inspection_type", "results", "violations"])
+    return f"SELECT inspection_id, {cols} FROM raw_inspections"
+
+
+STRICT_TEXT_VALUES_SQL = _strict_sql()
