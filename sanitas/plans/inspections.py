@@ -35,6 +35,13 @@ def cleaned_inspections(spark: SparkSession, root: str) -> DataFrame:
     return cleaned(spark, root)
 
 
+CLEANED_INSPECTIONS_SQL = with_cleaned("""
+SELECT inspection_id, dba_name, facility_type, risk, address, city, state, zip, inspection_date, inspection_type,
+       results, violations, latitude, longitude, violation_codes, violation_count
+FROM cleaned
+""")
+
+
 def facility_categories(spark: SparkSession, root: str) -> DataFrame:
     """Each cleaned inspection with its facility category."""
     return cleaned_with_categories(spark, root).select(

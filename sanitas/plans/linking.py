@@ -169,7 +169,7 @@ LINKED_CTE = f"{CLEANED_CTE.strip()},\n{_EVENTS.strip()},\n{_PROFILES.strip()},\
 
 def with_linked(body: str) -> str:
     """A result statement over the cleaned, event, profile, linked and training CTEs."""
-    return f"WITH {LINKED_CTE}\n{body.strip()}\n"
+    return f"WITH RECURSIVE {LINKED_CTE}\n{body.strip()}\n"
 
 
 BACKFILL_PLACE_IDS_SQL = with_linked("SELECT * FROM linked")

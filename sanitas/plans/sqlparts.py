@@ -35,8 +35,47 @@ _NOT_NULL = " AND ".join(
 
 _RISK_CASE = "CASE " + " ".join(f"WHEN r = '{k}' THEN '{v}'" for k, v in rules.RISK_MAP.items()) + " ELSE r END"
 
-# The cleaned inspection core.  City is normalised but not fuzzy-matched
-# (Ratcliff-Obershelp has no SQL form); no job built on this CTE outputs city.
+_OPTS = ", ".join(f"('{o}')" for o in rules.CITY_OPTIONS)
+# Longest spelling that can reach the cutoff: 2M / (n + L) >= cutoff with M <= L.
+_MAX_LEN = int(max(len(o) for o in rules.CITY_OPTIONS) * (2 / rules.CITY_CUTOFF - 1))
+
+# City spellings snapped to the canonical options by Ratcliff-Obershelp
+# similarity: the recursion repeatedly takes the longest common substring
+# (earliest in the option, then earliest in the spelling) of a pair of
+# segments and recurses on the parts left and right of it; the ratio is
+# 2 * (matched characters) / (total length).
+_CITY_CTE = f"""
+city_src AS (SELECT DISTINCT city AS c FROM normed),
+city_cand AS (SELECT c AS b FROM city_src WHERE length(c) BETWEEN 1 AND {_MAX_LEN}),
+city_opts(a) AS (VALUES {_OPTS}),
+city_pairs AS (SELECT b, a FROM city_cand, city_opts),
+city_m AS (
+  SELECT p.b, p.a, CAST(ri.i AS BIGINT) AS i, CAST(rj.j AS BIGINT) AS j, CAST(rk.k AS BIGINT) AS k
+  FROM city_pairs p, range(0, {_MAX_LEN}) ri(i), range(0, {_MAX_LEN}) rj(j), range(1, {_MAX_LEN + 1}) rk(k)
+  WHERE ri.i + rk.k <= length(p.a) AND rj.j + rk.k <= length(p.b)
+    AND substr(p.a, ri.i + 1, rk.k) = substr(p.b, rj.j + 1, rk.k)
+),
+city_seg(b, a, alo, ahi, blo, bhi, k) AS (
+  SELECT b, a, CAST(0 AS BIGINT), CAST(length(a) AS BIGINT), CAST(0 AS BIGINT), CAST(length(b) AS BIGINT),
+         CAST(0 AS BIGINT) FROM city_pairs
+  UNION ALL
+  SELECT b, a, c.alo, c.ahi, c.blo, c.bhi, c.k FROM (
+    SELECT s.b, s.a, unnest([
+             struct_pack(alo := s.alo, ahi := m.i, blo := s.blo, bhi := m.j, k := m.k),
+             struct_pack(alo := m.i + m.k, ahi := s.ahi, blo := m.j + m.k, bhi := s.bhi, k := CAST(0 AS BIGINT))]) AS c,
+           row_number() OVER (PARTITION BY s.b, s.a, s.alo, s.ahi, s.blo, s.bhi ORDER BY m.k DESC, m.i, m.j) AS rn
+    FROM city_seg s JOIN city_m m ON m.b = s.b AND m.a = s.a AND m.i >= s.alo AND m.i + m.k <= s.ahi
+                                 AND m.j >= s.blo AND m.j + m.k <= s.bhi
+  ) WHERE rn = 1
+),
+city_ratio AS (SELECT b, a, 2.0 * sum(k) / (length(a) + length(b)) AS r FROM city_seg GROUP BY b, a),
+city_best AS (SELECT b, arg_max(a, r) AS a, max(r) AS r FROM city_ratio GROUP BY b),
+city_fix AS (
+  SELECT c, CASE WHEN city_best.r >= {rules.CITY_CUTOFF} THEN city_best.a ELSE c END AS fixed
+  FROM city_src LEFT JOIN city_best ON city_best.b = c
+)"""
+
+# The cleaned inspection core.
 CLEANED_CTE = f"""
 complete AS (
   SELECT inspection_id, dba_name, facility_type, risk, address, city, state, zip,
@@ -72,15 +111,17 @@ normed AS (
   FROM valid
   WHERE length(z) <= 5 AND lat IS NOT NULL AND lon IS NOT NULL
 ),
+{_CITY_CTE.strip()},
 cleaned AS (
-  SELECT inspection_id, dba_name, facility_type, {_RISK_CASE} AS risk, address, city, state, zip,
+  SELECT inspection_id, dba_name, facility_type, {_RISK_CASE} AS risk, address,
+         coalesce(city_fix.fixed, normed.city) AS city, state, zip,
          inspection_date, inspection_type, results, violations, latitude, longitude,
          list_transform(regexp_extract_all(violations, '(?:^|\\|)[\\t\\n\\x{{0b}}\\f\\r ]*([0-9]{{1,2}})\\.', 1),
                         lambda x: CAST(x AS BIGINT)) AS violation_codes,
          CAST(len(list_transform(regexp_extract_all(violations, '(?:^|\\|)[\\t\\n\\x{{0b}}\\f\\r ]*([0-9]{{1,2}})\\.', 1),
                         lambda x: CAST(x AS BIGINT))) AS BIGINT) AS violation_count,
          {_category_case('facility_type', rules.FACILITY_CATEGORIES)} AS facility_category
-  FROM normed
+  FROM normed LEFT JOIN city_fix ON city_fix.c = normed.city
 ),
 cites AS (
   SELECT c.*, unnest(violation_codes) AS code FROM cleaned c
@@ -90,4 +131,4 @@ cites AS (
 
 def with_cleaned(body: str) -> str:
     """A result statement over the cleaned CTE."""
-    return f"WITH {CLEANED_CTE.strip()}\n{body.strip()}\n"
+    return f"WITH RECURSIVE {CLEANED_CTE.strip()}\n{body.strip()}\n"
