@@ -77,14 +77,6 @@ def _latest_state(spark: SparkSession, table_root: str, parts: list[int] | None
     return spark.read.schema(STATE_SCHEMA).parquet(*paths)
 
 
-def merge_batch(state: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-    """Per inspection id, the earliest complete record among the state and
-    the new rows (the cleaner's dedup rule, applied incrementally)."""
-    records = cleaning.drop_incomplete(cleaning.drop_unused(new_rows))
-    merged = records if state is None else state.unionByName(records)
-    return cleaning.dedupe_inspections(merged)
-
-
 def cleaned_from_state(state: DataFrame) -> DataFrame:
     """Apply the cleaner's post-dedup steps to the state records."""
     df = cleaning.valid_ids(state)

@@ -218,3 +218,12 @@ def test_stage_durations_keep_finite_numbers(spark):
     acc = I.dedupe_stage_events(ev)
     assert sorted(r["event_id"] for r in acc.collect()) == [1, 3, 4, 5]
     assert [(r["event"], r["duration_seconds"]) for r in I.stage_durations(acc).collect()] == [("a", 1.5)]
+
+
+def test_approx_facilities_within_bound(spark, sf001):
+    from sanitas.plans import inspections as P
+    approx = dict(P.approx_facilities_per_zip(spark, sf001).collect())
+    exact = {r["zip"]: r["num_facilities"] for r in P.zip_density(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    for z, n in exact.items():
+        assert abs(approx[z] - n) <= max(1, 0.05 * n)
