@@ -404,3 +404,81 @@ def _strict_sql() -> str:
 
 
 STRICT_TEXT_VALUES_SQL = _strict_sql()
+
+
+def _strict_cleaner_sql() -> str:
+    from .. import rules
+    from .sqlparts import _NOT_NULL, strip
+    from .sqlparts import _category_case as category_case
+    # Unicode white space as Java's (?U)\s sees it, word characters, and the
+    # white space collapsed between words.
+    uws = r"\t\n\x{0b}\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+    word = r"\p{L}\p{M}\p{Nd}\p{Pc}"
+    from .sqlparts import WS
+
+    def strict(c: str) -> str:
+        no_punct = f"regexp_replace(lower({strip(c)}), '[^{word}{uws}]', '', 'g')"
+        return strip(f"regexp_replace({no_punct}, '{WS}+', ' ', 'g')")
+
+    target = rules.STRICT_CITY_TARGET
+    # Longest common subsequence with the fixed target: the longest of its
+    # subsequences that the value contains (as a '.*'-joined pattern).
+    subseq = (f"(SELECT max(bit_count(CAST(m AS BIGINT))) FROM range(1, {2 ** len(target)}) t(m) "
+              f"WHERE regexp_matches(city, array_to_string(list_transform(list_filter(range(0, {len(target)}), "
+              f"lambda p: (m >> p) & 1 = 1), lambda p: substr('{target}', p + 1, 1)), '.*')))")
+    ratio = f"(200.0 * coalesce({subseq}, 0) / (length(city) + {len(target)}))"
+    alias = " ".join(f"WHEN city = '{k}' THEN '{v}'" for k, v in rules.STRICT_CITY_ALIASES.items())
+    types = " ".join(f"WHEN contains(t, '{k}') THEN '{v}'" for k, v in rules.STRICT_INSPECTION_TYPES)
+    risk = "CASE " + " ".join(f"WHEN r = '{k}' THEN '{v}'" for k, v in rules.RISK_MAP.items()) + " ELSE r END"
+    hh = ", ".join(str(c) for c in rules.HAND_HYGIENE_CODES_NOTEBOOK)
+    texts = ["dba_name", "facility_type", "address", "city", "state", "inspection_type", "results", "violations"]
+    return f"""
+WITH complete AS (
+  SELECT inspection_id, dba_name, facility_type, risk, address, city, state, zip,
+         inspection_date, inspection_type, results, violations, latitude, longitude
+  FROM raw_inspections
+  WHERE {_NOT_NULL} AND (violations IS NOT NULL OR results IN ('Pass', 'Pass w/ Conditions'))
+),
+firsts AS (
+  SELECT * FROM complete
+  QUALIFY row_number() OVER (
+    PARTITION BY inspection_id
+    ORDER BY coalesce(try_cast(substr(inspection_date, 1, 10) AS DATE), DATE '9999-12-31'),
+             dba_name, facility_type, risk, address, city, state, zip, inspection_date,
+             inspection_type, results, violations NULLS FIRST, latitude, longitude) = 1
+),
+valid AS (
+  SELECT *, regexp_replace({strip('zip')}, '[^0-9]', '', 'g') AS z,
+         try_cast(latitude AS DOUBLE) AS lat, try_cast(longitude AS DOUBLE) AS lon
+  FROM firsts WHERE regexp_full_match(inspection_id, '[0-9]{{7}}')
+),
+normed AS (
+  SELECT inspection_id, {", ".join(f"{strict(c)} AS {c}" for c in texts)}, {strict('risk')} AS r,
+         lpad(z, 5, '0') AS zip, try_cast(substr(inspection_date, 1, 10) AS DATE) AS inspection_date,
+         round(lat, 5) AS latitude, round(lon, 5) AS longitude
+  FROM valid
+  WHERE length(z) <= 5 AND lat IS NOT NULL AND lon IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+),
+fixed AS (
+  SELECT *,
+         CASE WHEN city IS NULL OR city = '' THEN city WHEN city = '{target}' THEN city {alias}
+              WHEN {ratio} >= {rules.STRICT_CITY_CUTOFF} THEN '{target}' ELSE city END AS city_fixed,
+         {strip('lower(inspection_type)')} AS t,
+         list_transform(list_filter(list_slice(string_split(coalesce(violations, ''), ' '), 1,
+                                               len(string_split(coalesce(violations, ''), ' ')) - 1),
+                                    lambda p: regexp_full_match(p, '[0-9]{{1,2}}')),
+                        lambda p: CAST(p AS BIGINT)) AS codes
+  FROM normed
+)
+SELECT inspection_id, dba_name, facility_type, {risk} AS risk, address, city_fixed AS city, state, zip,
+       inspection_date,
+       CASE {types} ELSE replace(t, ' ', '_') END AS inspection_type,
+       replace({strip('lower(results)')}, ' ', '_') AS results, violations, latitude, longitude,
+       {category_case(strip('lower(facility_type)'), rules.STRICT_FACILITY_CATEGORIES)} AS facility_category,
+       codes AS violation_codes, CAST(len(codes) AS BIGINT) AS violation_count,
+       CAST(list_has_any(codes, [{hh}]) AS BIGINT) AS hand_hygiene_flag
+FROM fixed
+"""
+
+
+CLEAN_INSPECTIONS_STRICT_SQL = _strict_cleaner_sql()
