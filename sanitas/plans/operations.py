@@ -163,3 +163,18 @@ t AS (SELECT *, trim(duration, chr(9) || chr(10) || chr(11) || chr(12) || chr(13
 SELECT origin, date, event, CAST(d AS DOUBLE) AS duration_seconds FROM t
 WHERE regexp_full_match(d, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
 """
+
+
+def _service_table_sql() -> str:
+    from .. import rules
+    from .sqlparts import with_cleaned_committed
+    flags = [f"CAST(list_contains(violation_codes, {c}) AS BIGINT) AS has_violation_{c}" for c in rules.FLAG_CODES]
+    flags += [f"CAST(list_has_any(violation_codes, [{', '.join(str(g) for g in grp)}]) AS BIGINT) AS has_{n}_violation"
+              for n, grp in rules.FLAG_GROUPS]
+    return with_cleaned_committed(
+        "SELECT inspection_id, dba_name, facility_type, risk, address, city, state, zip, inspection_date, "
+        "inspection_type, results, violations, latitude, longitude, violation_codes, violation_count, "
+        f"facility_category, {', '.join(flags)} FROM cleaned")
+
+
+CLEAN_INSPECTIONS_SQL = _service_table_sql()

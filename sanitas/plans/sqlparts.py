@@ -132,3 +132,16 @@ cites AS (
 def with_cleaned(body: str) -> str:
     """A result statement over the cleaned CTE."""
     return f"WITH RECURSIVE {CLEANED_CTE.strip()}\n{body.strip()}\n"
+
+
+COMMITTED_RAW_CTE = """
+committed_raw AS (
+  SELECT * FROM raw_inspections
+  WHERE source_file IN (SELECT unnest(files) FROM manifests WHERE upload_complete IS TRUE)
+)"""
+
+
+def with_cleaned_committed(body: str) -> str:
+    """A result statement over the cleaned CTE built from committed raw rows only."""
+    cte = CLEANED_CTE.strip().replace("FROM raw_inspections", "FROM committed_raw")
+    return f"WITH RECURSIVE {COMMITTED_RAW_CTE.strip()},\n{cte}\n{body.strip()}\n"
