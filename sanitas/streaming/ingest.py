@@ -103,18 +103,21 @@ def ingest_incremental(
     """Run the ingest stream until all committed input is processed
     (``availableNow``), then return the cleaned table.
 
-    ``raw_root`` holds landed raw files (any layout Spark can scan as Parquet,
-    each row carrying its ``source_file``); ``manifest_root`` receives manifest
-    files as runs commit."""
+    ``raw_root`` holds the landed raw rows as Parquet partitioned by
+    ``source_file`` (so a batch reads only its own files); ``manifest_root``
+    receives manifest files as runs commit."""
     done_batches = _committed_batch_ids(spark, table_root)
 
     def process(manifests: DataFrame, batch_id: int) -> None:
         if batch_id in done_batches:
             return  # this batch was already merged before a restart
-        files = manifests.filter(F.coalesce(F.col("upload_complete"), F.lit(False))) \
-            .select(F.explode("files").alias("source_file")).distinct()
+        # The batch's committed files: bounded by the manifests of one trigger.
+        files = [r[0] for r in manifests.filter(F.coalesce(F.col("upload_complete"), F.lit(False)))
+                 .select(F.explode("files").alias("f")).distinct().collect()]
+        # The landing area is partitioned by source file, so this filter
+        # prunes the scan to the batch's files at planning time.
         raw = spark.read.schema(RAW_SCHEMA).parquet(raw_root)
-        new_rows = raw.join(files, "source_file", "left_semi")
+        new_rows = raw.filter(F.col("source_file").isin(files)) if files else raw.limit(0)
         records = cleaning.drop_incomplete(cleaning.drop_unused(new_rows)) \
             .withColumn("_part", state_part(F.col("inspection_id"))).persist()
         parts = [r[0] for r in records.select("_part").distinct().collect()]
