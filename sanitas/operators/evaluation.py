@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import rules
 from ..functions.numeric import round_half_even, zero_div
-from .ordering import suffix_sums
+from .ordering import attach_row, suffix_sums
 
 
 def _f1(p: Column, r: Column) -> Column:
@@ -35,7 +35,7 @@ def threshold_sweep(scored: DataFrame, label: str = "fail", score: str = "vote",
                                                                     F.coalesce("_all", F.lit(0)).alias("_all"))
     w = Window.orderBy(F.col("_t").desc()).rowsBetween(Window.unboundedPreceding, 0)
     cum = cum.select("_t", F.sum("_pos").over(w).alias("tp"), F.sum("_all").over(w).alias("pp"))
-    j = cum.withColumn("_c", F.lit(1)).join(F.broadcast(tot.withColumn("_c", F.lit(1))), "_c")
+    j = attach_row(cum, tot)
     prec = zero_div(F.col("tp"), F.col("pp"))
     rec = zero_div(F.col("tp"), F.col("P"))
     out = j.select((F.col("_t") / F.lit(100.0)).alias("threshold"), prec.alias("precision"), rec.alias("recall"))
@@ -99,7 +99,7 @@ def _per_score(scored: DataFrame, label: str, score: str) -> DataFrame:
 
 def _totals_join(df: DataFrame, per: DataFrame) -> DataFrame:
     tot = per.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return df.withColumn("_c", F.lit(1)).join(F.broadcast(tot.withColumn("_c", F.lit(1))), "_c").drop("_c")
+    return attach_row(df, tot)
 
 
 def roc_curve(scored: DataFrame, label: str = "fail", score: str = "vote") -> DataFrame:
@@ -161,11 +161,11 @@ def score_histogram(scored: DataFrame, score: str = "vote", bins: int = 30) -> D
     rng = rng.select(F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("lo"),
                      F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("hi"))
     rng = rng.withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    j = scored.select(score).withColumn("_c", F.lit(1)).join(F.broadcast(rng.withColumn("_c", F.lit(1))), "_c")
+    j = attach_row(scored.select(score), rng)
     b = F.least(F.floor((F.col(score) - F.col("lo")) / F.col("w")), F.lit(bins - 1)).cast("bigint")
     counts = j.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("row_count"))
     grid = scored.sparkSession.range(bins).select(F.col("id").alias("bin"))
-    grid = grid.withColumn("_c", F.lit(1)).join(F.broadcast(rng.withColumn("_c", F.lit(1))), "_c")
+    grid = attach_row(grid, rng)
     return grid.join(counts, "bin", "left").select(
         "bin", (F.col("lo") + F.col("bin") * F.col("w")).alias("lower_edge"),
         (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("upper_edge"),

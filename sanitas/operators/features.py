@@ -8,12 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules
-from .ordering import hash_bucket, ranked_within, uniform_hash
-
-
-def _one_row_join(df: DataFrame, one: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row frame to every row (broadcast, bounded)."""
-    return df.withColumn("_k", F.lit(1)).join(F.broadcast(one.withColumn("_k", F.lit(1))), "_k").drop("_k")
+from .ordering import attach_row, hash_bucket, ranked_within, uniform_hash
 
 
 def impute_median(df: DataFrame, cols=("rating", "user_ratings_total", "price_level")) -> DataFrame:
@@ -23,7 +18,7 @@ def impute_median(df: DataFrame, cols=("rating", "user_ratings_total", "price_le
         if "price_level" in cols else df
     base = base.withColumns({c: F.col(c).cast("double") for c in cols})
     meds = base.agg(*[F.median(c).alias(f"_med_{c}") for c in cols])
-    out = _one_row_join(base, meds)
+    out = attach_row(base, meds)
     return out.withColumns({c: F.coalesce(F.col(c), F.col(f"_med_{c}")) for c in cols}).drop(*[f"_med_{c}" for c in cols])
 
 
@@ -118,7 +113,7 @@ def class_weights(df: DataFrame, label: str = "fail") -> DataFrame:
         F.sum(F.when(F.col(label) == 0, F.col("row_count"))).alias("_neg"),
         F.sum(F.when(F.col(label) == 1, F.col("row_count"))).alias("_pos"),
     )
-    j = _one_row_join(counts, tot)
+    j = attach_row(counts, tot)
     return j.select(
         label, "row_count",
         (F.col("_n") / (F.lit(2.0) * F.col("row_count"))).alias("balanced_weight"),
@@ -130,7 +125,7 @@ def class_weights(df: DataFrame, label: str = "fail") -> DataFrame:
 def standardize(train: DataFrame, df: DataFrame, cols: list[str], prefix: str = "z_") -> DataFrame:
     """(x - mean) / population std, fitted on ``train``; zero std gives 0."""
     stats = train.agg(*[F.avg(c).alias(f"_m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
-    j = _one_row_join(df, stats)
+    j = attach_row(df, stats)
     z = {f"{prefix}{c}": F.when(F.col(f"_s_{c}") == 0, F.lit(0.0))
          .otherwise((F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")) for c in cols}
     return j.withColumns(z).drop(*[f"_m_{c}" for c in cols], *[f"_s_{c}" for c in cols])

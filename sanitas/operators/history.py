@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import rules
 from ..functions.numeric import safe_div
-from .ordering import running_within, shifted
+from .ordering import attach_row, running_within, shifted
 
 
 def visit_window(entity: str) -> Window:
@@ -85,7 +85,7 @@ def days_since_last(events: DataFrame, entity: str = "place_id") -> DataFrame:
     gaps = prev.select("inspection_id", entity,
                        F.datediff("inspection_date", "inspection_date_prev").cast("double").alias("gap"))
     med = gaps.agg(F.median("gap").alias("_median"))
-    out = gaps.withColumn("_k", F.lit(1)).join(F.broadcast(med.withColumn("_k", F.lit(1))), "_k")
+    out = attach_row(gaps, med)
     return out.select("inspection_id", entity, F.coalesce("gap", "_median").alias("days_since_last"))
 
 
@@ -165,7 +165,7 @@ def violation_tiers(df: DataFrame, entity: str = "dba_name") -> DataFrame:
     # that lands a hair below an integer still compares equal to it.
     edges = totals.agg(F.percentile(F.col("total_violations").cast("double"), F.array(F.lit(1 / 3), F.lit(2 / 3))).alias("q"))
     edges = edges.select(F.round(F.col("q")[0], 9).alias("q1"), F.round(F.col("q")[1], 9).alias("q2"))
-    j = totals.withColumn("_k", F.lit(1)).join(F.broadcast(edges.withColumn("_k", F.lit(1))), "_k")
+    j = attach_row(totals, edges)
     tier = (F.when(F.col("total_violations") <= F.col("q1"), "low")
             .when(F.col("total_violations") <= F.col("q2"), "medium").otherwise("high"))
     return j.select(entity, "total_violations", tier.alias("tier"))

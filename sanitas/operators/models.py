@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .evaluation import classification_report, threshold_sweep
-from .features import _one_row_join
+from .ordering import attach_row
 
 
 def finite_or_zero(c: Column) -> Column:
@@ -37,7 +37,7 @@ def align_features(df: DataFrame, names: list[str], keep: list[str] = ()) -> Dat
 def with_class_weights(df: DataFrame, label: str, scheme: str = "balanced", col: str = "weight") -> DataFrame:
     """``balanced``: n / (2 n_class); ``boost``: positives weigh n_neg / n_pos."""
     counts = df.agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col(label)).alias("_pos"))
-    j = _one_row_join(df, counts)
+    j = attach_row(df, counts)
     pos, n = F.col("_pos").cast("double"), F.col("_n").cast("double")
     if scheme == "balanced":
         w = F.when(F.col(label) == 1, n / (2 * pos)).otherwise(n / (2 * (n - pos)))

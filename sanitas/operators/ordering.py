@@ -123,3 +123,12 @@ def suffix_sums(df: DataFrame, score: str, cols: list[str], buckets: int = 1024,
         *[c for c in df.columns],
         *[(F.col(f"_o_{c}") + F.sum(c).over(wl)).alias(f"{c}_ge") for c in cols],
     )
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row of ``df``.
+
+    The aggregate becomes a scalar subquery (computed once, reused for every
+    field), so no join of any kind is planned."""
+    row = one_row.select(F.struct(*one_row.columns).alias("_row")).scalar()
+    return df.select("*", *[row[c].alias(c) for c in one_row.columns])

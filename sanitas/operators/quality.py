@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_up, safe_div
 from . import cleaning
+from .ordering import attach_row
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -58,10 +59,8 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_records"),
         F.count_if("_complete").alias("complete_fields"),
     )
-    # Three one-row aggregates side by side (a key-less equi-join of one row each).
-    one = F.lit(1)
-    counts = (total.withColumn("_k", one).join(per_record.withColumn("_k", one), "_k")
-              .join(per_id.withColumn("_k", one), "_k"))
+    # Three one-row aggregates side by side, as scalar subqueries.
+    counts = attach_row(attach_row(total, per_record), per_id)
     steps = ["distinct_records", "complete_fields", "unique_id", "valid_id", "valid_zip", "valid_coordinates"]
     prev = ["n"] + steps[:-1]
     rows = F.explode(F.array(*[

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from .. import rules
 from ..functions.numeric import round_half_even
 from .history import fail_flag
+from .ordering import attach_row
 
 
 def stand_in_scores(cleaned: DataFrame) -> DataFrame:
@@ -71,5 +72,5 @@ def route_by_median(scored: DataFrame, vote: str = "vote3", fit_on: DataFrame |
     """route_scores with the exact median vote of ``fit_on`` (default: all rows)."""
     src = scored if fit_on is None else fit_on
     med = src.agg(F.median(vote).alias("_median"))
-    j = scored.withColumn("_k", F.lit(1)).join(F.broadcast(med.withColumn("_k", F.lit(1))), "_k").drop("_k")
+    j = attach_row(scored, med)
     return route_scores(j, F.col("_median"), vote).drop("_median")
