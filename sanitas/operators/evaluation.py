@@ -133,8 +133,8 @@ def roc_auc(scored: DataFrame, label: str = "fail", score: str = "vote") -> Data
 def tier_outcomes(tiers: DataFrame, label: str = "fail") -> DataFrame:
     per = tiers.groupBy("tier", "tier_rank").agg(F.count(F.lit(1)).alias("row_count"),
                                                  F.avg(F.col(label).cast("double")).alias("fail_share"))
-    total = F.sum("row_count").over(Window.partitionBy())
-    return per.select("tier", "tier_rank", "row_count", (F.col("row_count") / total).alias("share_of_rows"),
+    per = attach_row(per, per.agg(F.sum("row_count").alias("_total")))
+    return per.select("tier", "tier_rank", "row_count", (F.col("row_count") / F.col("_total")).alias("share_of_rows"),
                       "fail_share", (F.lit(1.0) - F.col("fail_share")).alias("pass_share")).orderBy("tier_rank")
 
 

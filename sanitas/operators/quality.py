@@ -75,11 +75,11 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 
 
 def value_counts(df: DataFrame, cols: list[str], count_name: str = "count", share_name: str = "share") -> DataFrame:
-    """Frequency and share of each value combination.  The share divides by
-    a window total over the grouped (small) result, not the raw rows."""
+    """Frequency and share of each value combination; the total is a scalar
+    subquery over the grouped result."""
     counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_name))
-    total = F.sum(count_name).over(Window.partitionBy())
-    return counts.withColumn(share_name, F.col(count_name) / total)
+    total = counts.agg(F.sum(count_name).alias("_total"))
+    return attach_row(counts, total).withColumn(share_name, F.col(count_name) / F.col("_total")).drop("_total")
 
 
 def duplicate_keys(df: DataFrame, key: str = "inspection_id", copies: str = "copies") -> DataFrame:

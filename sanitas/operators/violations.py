@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.codes import code_label, code_label_or_unknown, has_any
+from ..functions.codes import code_label, code_label_or_unknown
 from ..functions.numeric import round_half_even, round_half_up, safe_div
 from .. import rules
 

@@ -4,7 +4,6 @@ violation dashboard questions."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import cleaning, quality, violations as V
 from ..sources.tables import read_table

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import linking as L, quality
 from ..sources.tables import current, dataset_root, publish, read_table

@@ -4,10 +4,9 @@ two ranked reports."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import rules
-from ..operators import evaluation as X, history as W, quality, reports as R, scoring as M
+from ..operators import evaluation as X, quality, reports as R, scoring as M
 from .history import history_features, next_outcome_labels
 from .inspections import cleaned
 from .linking import profiles, training

@@ -4,7 +4,6 @@ import itertools
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from sanitas.functions import treeshap
 from sanitas.operators import models as M
