@@ -13,7 +13,7 @@ from .. import rules
 from ..operators import features as T, history as W, models as M, reports as R, scoring as S
 from ..operators.evaluation import roc_auc
 from ..sources.landing import write_csv_report
-from ..sources.tables import dataset_root, new_version_id, publish
+from ..sources.tables import cut_lineage, dataset_root, new_version_id, publish
 from .history import full_cleaned, history_features, next_outcome_labels
 from .linking import profiles, training
 
@@ -37,7 +37,7 @@ def pass_fail_rows(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     split = T.stratified_split(t.select("inspection_id", "fail"), seed=seed).select("inspection_id", "split")
     # Model fits run many jobs over these rows: materialise them once in the
     # shared checkpoint folder, which also cuts the cleaning-and-linking lineage.
-    return t.join(split, "inspection_id").checkpoint()
+    return cut_lineage(t.join(split, "inspection_id"))
 
 
 def fit_two_stage(rows: DataFrame, folder: str, seed: int = 42) -> dict:
@@ -109,7 +109,7 @@ def risk_rows(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     for c in RISK_FEATURES:
         rows = rows.withColumn(c, M.finite_or_zero(F.col(c)))
     split = T.stratified_split(rows.select("inspection_id", "future_fail"), label="future_fail", seed=seed)
-    return rows.join(split.select("inspection_id", "split"), "inspection_id").checkpoint()
+    return cut_lineage(rows.join(split.select("inspection_id", "split"), "inspection_id"))
 
 
 def fit_routed(rows: DataFrame, folder: str, seed: int = 42) -> dict:
@@ -160,7 +160,7 @@ def routed_risk_model(spark: SparkSession, root: str) -> DataFrame:
 def cross_validate_models(spark: SparkSession, root: str) -> DataFrame:
     h = history_features(spark, root).join(next_outcome_labels(spark, root).drop("place_id"), "inspection_id")
     folds = T.stratified_folds(training(spark, root).select("inspection_id", W.fail_flag(F.col("result")).alias("fail")))
-    rows = h.join(folds.select("inspection_id", "fold"), "inspection_id").checkpoint()
+    rows = cut_lineage(h.join(folds.select("inspection_id", "fold"), "inspection_id"))
     out = M.cross_validate(rows, rules.HISTORY_FEATURES, "future_fail")
     return spark.createDataFrame(out, "fold string, accuracy double, precision double, recall double, f1 double, "
                                       "balanced_accuracy double")
@@ -178,7 +178,7 @@ def next_visit_rows(spark: SparkSession, root: str) -> DataFrame:
     tiers = W.violation_tiers(base).select("dba_name", "tier")
     rows = lags.join(cal, "inspection_id").join(labels.drop("dba_name"), "inspection_id").join(tiers, "dba_name", "left")
     rows = rows.withColumn("zip_num", F.expr("try_cast(zip as double)"))
-    return rows.checkpoint()
+    return cut_lineage(rows)
 
 
 def next_visit_violation_model(spark: SparkSession, root: str, category: str | None = None,
@@ -200,7 +200,7 @@ def next_visit_violation_model(spark: SparkSession, root: str, category: str | N
         for c in numeric:
             data = data.withColumn(c, M.finite_or_zero(F.col(c)))
         split = T.stratified_split(data.select("inspection_id", label), label=label).select("inspection_id", "split")
-        data = data.join(split, "inspection_id").checkpoint()
+        data = cut_lineage(data.join(split, "inspection_id"))
         rate = W.group_target_rate(data, F.col(label), "zip", fit_on=data.filter(F.col("split") == "train"),
                                    name="zip_rate").drop("inspection_count")
         data2 = data.join(rate, "zip", "left").withColumn("zip_rate", M.finite_or_zero(F.col("zip_rate")))
@@ -225,7 +225,8 @@ def grid_search_boosted(spark: SparkSession, root: str) -> DataFrame:
     feats = ["violation_count_lag1", "violation_count_lag2", "days_since_lag1", "days_since_lag2",
              "violation_count_diff", "month", "is_complaint", "is_reinspection", "zip_num"]
     data = rows.select(*[M.finite_or_zero(F.col(c)).alias(c) for c in feats],
-                       F.col("next_critical").cast("double").alias("label")).checkpoint()
+                       F.col("next_critical").cast("double").alias("label"))
+    data = cut_lineage(data)
     best, results = M.grid_search_boosted(data, feats, "label")
     top = max(results, key=lambda r: (r[3], -r[0], -r[1], -r[2]))
     out = [(t, d, r, f1, (t, d, r) == top[:3]) for t, d, r, f1 in results]

@@ -110,3 +110,16 @@ def storage_inventory(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
         out = out.unionByName(f)
     return out.groupBy("dataset").agg(F.count(F.lit(1)).alias("file_count"), F.sum("length").alias("bytes"),
                                       F.max("modificationTime").alias("last_modified"))
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in shared storage and continue from there.
+
+    Uses ``checkpoint()`` when the session names a checkpoint folder
+    (``spark.checkpoint.dir``); otherwise writes a table version under the
+    work root and reads it back.  Either way the result survives lost
+    executors and later jobs do not replay the lineage."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint()
+    return publish(df, "_materialized")
