@@ -80,3 +80,13 @@ def test_service_cleaner_job_writes_thirty_columns_idempotently(spark, sf0001):
     again = operations.clean_inspections(spark, sf0001)
     assert again.count() == n
     assert again.select("inspection_id").distinct().count() == n
+
+
+def test_cut_lineage_without_checkpoint_folder_writes_a_table(spark, monkeypatch):
+    from sanitas.sources.tables import cut_lineage
+    df = spark.range(50).withColumn("y", F.col("id") * 2)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    out = cut_lineage(df)
+    assert out.count() == 50 and sorted(out.columns) == ["id", "y"]
+    plan = out._jdf.queryExecution().analyzed().toString()
+    assert "Range" not in plan  # read back from the written table, not recomputed
