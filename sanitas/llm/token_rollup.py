@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .shared import in_slices
 from .token_shards import loaded
 
 KEY = ["source", "lang", "tokenizer"]
@@ -27,8 +28,8 @@ def count_tokens(docs: DataFrame, path: str, version: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = loaded(path)
-        for batch in batches:
-            counts = [len(encoder.encode(t.as_py() or "")) // 2 for t in batch.column(3)]
+        for batch in in_slices(batches):
+            counts = [len(encoder.encode(t or "")) // 2 for t in batch.column(3).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array([version] * len(counts), pa.string()), pa.array(counts, pa.int64())], ["doc_id", *KEY, "n_tokens"])
 
     rows = docs.select("doc_id", "source", "lang", "text")

@@ -27,12 +27,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .shared import Memo, read_table, shared_folder, tokenizer_file
+from .shared import Memo, in_slices, read_table, shared_folder, tokenizer_file
+from .word_bpe import byte_alphabet
 
 #: Bits of a plane that are compressed together.
 BLOCK = 1 << 18
 #: Tokens after which a shard is closed; one document is never split.
 SHARD_TOKENS = 2_000_000
+#: Marks that follow words; a byte-level tokenizer parts them from letters.
+MARKS = ".,;:!?\n"
 
 
 def packed(ones: np.ndarray) -> pa.BooleanArray:
@@ -143,20 +146,33 @@ class ChunkEncoder:
 
     No token of such a tokenizer spans the start of a run of white space, so pieces
     can be encoded apart.  Texts with other white space runs or special tokens are
-    given to the tokenizer whole.
+    given to the tokenizer whole.  A piece that is a word, with marks after it or not,
+    goes straight to the tokenizer's model, which the rules for parting text leave whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([r"[^\S \n]", r"\s ", *special]))
-        self.later = Memo(lambda piece: self.direct(" " + piece))
+        self.letters = dict(enumerate(byte_alphabet()))
+        self.later = Memo(self.piece, 1_000_000)
+        self.marks = Memo(self.direct)
 
     def direct(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
 
+    def piece(self, piece: str) -> bytes:
+        """Ids of a piece that follows a space."""
+        word = piece.rstrip(MARKS)
+        if not word.isalpha():
+            return self.direct(" " + piece)
+        tokens = self.model.tokenize((" " + word).encode().decode("latin-1").translate(self.letters))
+        ids = b"".join([t.id.to_bytes(2, "little") for t in tokens])
+        return ids + self.marks[piece[len(word) :]] if len(piece) > len(word) else ids
+
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 16-bit integers."""
         if self.whole.search(text):
@@ -191,10 +207,10 @@ def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, end_id: int
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], ["part", "shard", "n_tokens", "doc_ids", "sizes", "data"])
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                ids.append(doc_id.as_py())
-                parts.append(encoder.encode(text.as_py() or "") + end)
+        for batch in in_slices(batches):
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                ids.append(doc_id)
+                parts.append(encoder.encode(text or "") + end)
                 held += len(parts[-1])
                 if held >= 2 * shard_tokens:
                     yield closed()

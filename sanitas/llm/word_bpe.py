@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .shared import Memo, read_table, tokenizer_file
+from .shared import Memo, in_slices, read_table, tokenizer_file
 
 
 def byte_alphabet() -> list[str]:
@@ -116,12 +116,10 @@ def encode_words(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = loaded(path)
-        for batch in batches:
-            for k in range(0, batch.num_rows, 256):  # bounds what is held besides the batch
-                part = batch.slice(k, 256)
-                ids = [bpe.encode(t or "") for t in part.column(1).to_pylist()]
-                decoded = [bpe.decode(i) for i in ids]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["id", "ids", "decoded"])
+        for batch in in_slices(batches):
+            ids = [bpe.encode(t or "") for t in batch.column(1).to_pylist()]
+            decoded = [bpe.decode(i) for i in ids]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["id", "ids", "decoded"])
 
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = chosen.schema["id"].dataType.simpleString()

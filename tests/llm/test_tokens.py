@@ -67,7 +67,8 @@ def test_wavelet_shard(tokens):
 def test_chunk_encoder_equals_library():
     path = tokenizer_file("byte_bpe_50k.json")
     own, lib = ChunkEncoder(path), Tokenizer.from_file(path)
-    for text in [*made_up_texts(3000), "a b  c", "a \nb", "a\n b", " a\n\nb ", "<|endoftext|>"]:
+    texts = [*made_up_texts(3000), "a b  c", "a \nb", "a\n b", " a\n\nb ", "<|endoftext|>", "to the end. of, it's?! so\n\nthen", f"a {'x' * 500}"]
+    for text in texts:
         assert np.frombuffer(own.encode(text), "<u2").tolist() == lib.encode(text, add_special_tokens=False).ids, text
 
 
