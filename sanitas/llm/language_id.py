@@ -12,10 +12,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .shared import read_table
+from .shared import in_slices, read_table
 
 UNKNOWN = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -50,32 +50,38 @@ def language_samples(labelled: DataFrame) -> dict[str, bytes]:
     return {lang: b" ".join(parts)[:DICTIONARY_BYTES] for lang, parts in found.items()}
 
 
-def predict_language(docs: DataFrame, samples: dict[str, bytes], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The language of every whole text: id, ``lang_pred``, ``score`` and ``accepted``.
-
-    ``score`` is the relative gap between the smallest and the next compressed size.
-    A text that is null or has no letter is ``und`` with score 0 and not accepted.
-    With a single language in ``samples``, every text with letters has score 1.
-    """
+class Classifier:
+    """Judges texts by the dictionaries that ``samples`` holds for each language."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packers = []
+    def __init__(self, samples: dict[str, bytes]):
+        self.packers = []
         for lang, sample in sorted(samples.items()):
             words = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             words.precompute_compress(level=LEVEL)
-            packers.append((lang, zstandard.ZstdCompressor(level=LEVEL, dict_data=words, write_content_size=False, write_dict_id=False)))
-
-        def judged(text: str | None) -> tuple[str, float, bool]:
-            raw = letters(text)
-            if not raw or not packers:
-                return UNKNOWN, 0.0, False
-            blocks = [raw[i : i + BLOCK] for i in range(0, len(raw), BLOCK)]
-            sizes = sorted((sum(len(packer.compress(b)) for b in blocks), lang) for lang, packer in packers)
-            margin = (sizes[1][0] - sizes[0][0]) / sizes[1][0] if len(sizes) > 1 else 1.0
-            return sizes[0][1], margin, margin >= MARGIN
-
-        for batch in batches:
-            langs, scores, accepted = zip(*map(judged, (t.as_py() for t in batch.column(1))), strict=True) if batch.num_rows else ((), (), ())
+            self.packers.append((lang, zstandard.ZstdCompressor(level=LEVEL, dict_data=words, write_content_size=False, write_dict_id=False)))
+
+    def judge(self, text: str | None) -> tuple[str, float, bool]:
+        """The language of a text, the relative gap between the best two sizes, and whether it is wide enough.
+
+        A text that is null or has no letter is ``und`` with score 0 and not accepted.
+        With a single language, every text with letters has score 1.
+        """
+        raw = letters(text)
+        if not raw or not self.packers:
+            return UNKNOWN, 0.0, False
+        blocks = [raw[i : i + BLOCK] for i in range(0, len(raw), BLOCK)]
+        sizes = sorted((sum(len(packer.compress(b)) for b in blocks), lang) for lang, packer in self.packers)
+        margin = (sizes[1][0] - sizes[0][0]) / sizes[1][0] if len(sizes) > 1 else 1.0
+        return sizes[0][1], margin, margin >= MARGIN
+
+
+def predict_language(docs: DataFrame, samples: dict[str, bytes], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The language of every whole text: id, ``lang_pred``, ``score`` and ``accepted``, as Classifier.judge has them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classifier = Classifier(samples)
+        for batch in in_slices(batches):
+            langs, scores, accepted = zip(*map(classifier.judge, batch.column(1).to_pylist()), strict=True)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())], ["id", "lang_pred", "score", "accepted"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -83,7 +89,18 @@ def predict_language(docs: DataFrame, samples: dict[str, bytes], id_col: str = "
     return rows.mapInArrow(run, f"id {kind}, lang_pred string, score double, accepted boolean").withColumnRenamed("id", id_col)
 
 
-def held_out():
+def recognised(docs: DataFrame, samples: dict[str, bytes], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all columns, whose language is accepted."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classifier = Classifier(samples)
+        for batch in in_slices(batches):
+            yield batch.filter(pa.array([classifier.judge(t)[2] for t in batch.column(text_col).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def held_out() -> Column:
     """A quarter of the documents, by checksum of the id, that no dictionary is made from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 

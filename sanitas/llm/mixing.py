@@ -105,6 +105,11 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def draw(seed: int) -> Column:
+    """A document's place in the seeded order."""
+    return F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), F.xxhash64("text"))
+
+
 def fitted(sizes: np.ndarray, left: int) -> np.ndarray:
     """Which sizes to take so that their sum comes near ``left`` from below.
 
@@ -129,7 +134,7 @@ def fill(rows: pd.DataFrame) -> pd.DataFrame:
     """One more use of as many documents as fit into what is left of the quota, in drawn order."""
     rows = rows.sort_values(["draw", "size"], ignore_index=True)
     more = fitted(rows["size"].to_numpy(), int(rows["left"].iloc[0]))
-    return rows.assign(uses=rows["uses"] + more)[["doc_id", "size", "used_for", "uses"]]
+    return rows.assign(uses=rows["uses"] + more)[["doc_id", "size", "used_for", "uses", "draw"]]
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -138,13 +143,12 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 0) -> t
     ``docs`` has doc_id, text and ``sources``, an array that may hold several names,
     and null as a name of its own.  Returns one row per document (doc_id, size in words,
     ``used_for``: the source it serves, ``uses``: how often it is taken, at most three
-    times), and one row per source (source, source_size, target).  A document without
-    sources is not used.  The draw depends on seed, doc_id and text alone.
+    times, and its ``draw``), and one row per source (source, source_size, target).  A
+    document without sources is not used.  The draw depends on seed, doc_id and text alone.
     """
     spark = docs.sparkSession
     pattern = F.coalesce(F.to_json(F.array_sort(F.array_distinct("sources"))), F.lit("[]"))
-    draw = F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), F.xxhash64("text"))
-    rows = stored(docs.select("doc_id", word_count().alias("size"), pattern.alias("pattern"), draw.alias("draw")))
+    rows = stored(docs.select("doc_id", word_count().alias("size"), pattern.alias("pattern"), draw(seed).alias("draw")))
     patterns = {r.pattern: r.words for r in rows.groupBy("pattern").agg(F.sum("size").alias("words")).orderBy("pattern").collect()}
     sizes: dict = {}
     for names, words in patterns.items():
@@ -175,9 +179,16 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 0) -> t
     drawn = placed.join(F.broadcast(last), "part", "left")
     whole = drawn.where("last is null or bucket <> last").withColumn("uses", F.coalesce("uses", F.lit(0)) + F.when(F.col("bucket") < F.col("last"), 1).otherwise(0))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    tried = drawn.where("bucket = last").groupBy("part").applyInPandas(fill, f"doc_id {id_type}, size long, used_for string, uses long")
+    tried = drawn.where("bucket = last").groupBy("part").applyInPandas(fill, f"doc_id {id_type}, size long, used_for string, uses long, draw long")
     quotas = spark.createDataFrame([(s, sizes[s], t) for s, t in targets.items()], "source string, source_size long, target double")
-    return whole.select("doc_id", "size", "used_for", "uses").unionByName(tried), quotas
+    return whole.select("doc_id", "size", "used_for", "uses", "draw").unionByName(tried), quotas
+
+
+def repeated_as_drawn(docs: DataFrame, drawn: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` as often as the mix uses them, with all columns."""
+    uses = drawn.where("uses > 0").groupBy(F.col("draw").alias("drawn")).agg(F.max("uses").alias("uses"))
+    rows = docs.select(F.struct("*").alias("row"), draw(seed).alias("place"))
+    return rows.join(uses, F.col("place") == F.col("drawn")).select("row", F.explode(F.sequence(F.lit(1).cast("long"), "uses"))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

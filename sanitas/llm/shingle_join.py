@@ -287,6 +287,18 @@ def near_copies(docs: DataFrame) -> DataFrame:
     return rows.join(first, "set", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
 
 
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """One row of each group of near-copies, with all columns: the one of smallest doc_id.
+
+    Of rows that share a doc_id one stays.  Rows without a doc_id all stay.
+    """
+    first = near_copies(docs).where("doc_id = component_id").select(F.col("doc_id").alias("id")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own"), F.xxhash64("text").alias("digest"))
+    order = Window.partitionBy("own").orderBy("digest")
+    kept = rows.join(first, F.col("own") == F.col("id")).withColumn("place", F.row_number().over(order)).where("place = 1")
+    return kept.select("row").union(rows.where("own is null").select("row")).select("row.*")
+
+
 def near_copy_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near-copies that each document belongs to."""
     return near_copies(read_table(spark, sf_dir, "documents"))
