@@ -29,6 +29,13 @@ def forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(map(root, ids), pa.int64())], ["a", "b"])
 
 
+def settled(edges: DataFrame) -> bool:
+    """Whether every id has one edge, to an id that has none."""
+    if edges.groupBy("a").count().where("count > 1").isEmpty():
+        return edges.join(edges.select(F.col("b").alias("a")), "a", "left_semi").isEmpty()
+    return False
+
+
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """For each id in ``edges`` (a, b), the smallest id that links lead to: id, root.
 
@@ -37,9 +44,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     longest chain.  An id with very many edges costs no task more than its share.
     """
     edges = stored(edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b").mapInArrow(forest, "a long, b long"))
-    before = None
-    while (state := edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
-        before = state
+    while not settled(edges):
         # larger neighbours of each id move to its smallest neighbour
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))

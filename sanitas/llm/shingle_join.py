@@ -95,6 +95,28 @@ def digest(tokens: np.ndarray) -> int:
     return int(mixed(mixed(tokens + np.uint64(1)).sum(keepdims=True) + np.uint64(len(tokens)))[0].astype(np.int64))
 
 
+def outline(tokens: np.ndarray) -> bytes:
+    """A bit for each shingle's place, at least one place a shingle; shingles at one place cancel out.
+
+    Every place where the outlines of two sets differ stands for a shingle that only one of them has.
+    """
+    size = max(8, 1 << (len(tokens) - 1).bit_length())
+    places = np.bincount((tokens & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(places.astype(bool), bitorder="little").tobytes()
+
+
+def may_link(a: bytes, b: bytes, size_a: int, size_b: int) -> bool:
+    """False if the outlines alone show that two sets are too different."""
+    rows = [np.frombuffer(x, np.uint8) for x in (a, b)]
+    while len(rows[0]) != len(rows[1]):  # fold the longer one
+        k = int(len(rows[1]) > len(rows[0]))
+        half = len(rows[k]) // 2
+        rows[k] = rows[k][:half] ^ rows[k][half:]
+    different = int(np.bitwise_count(rows[0] ^ rows[1]).sum())
+    # J = (n - d) / (n + d), with n shingles in both sets together and d in only one
+    return 100 * (size_a + size_b - different) >= PERCENT * (size_a + size_b + different)
+
+
 def corpus_counts(docs: DataFrame) -> DataFrame:
     """Counts over all documents: shingles that a task met three times or that are sampled (kind 0), and set sizes (kind 1)."""
 
@@ -165,7 +187,7 @@ def keys(tokens: np.ndarray, frequent: np.ndarray, order: np.ndarray, light: int
 
 
 def listed(docs: DataFrame, frequent: np.ndarray, order: np.ndarray, light: int) -> DataFrame:
-    """Each document's set: doc_id, n_shingles, ``set`` (a digest of it), and its keys where a task meets the set first."""
+    """Each document's set: doc_id, n_shingles, ``set`` (a digest of it), and its outline and keys where a task meets the set first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -178,17 +200,18 @@ def listed(docs: DataFrame, frequent: np.ndarray, order: np.ndarray, light: int)
                 if len(seen) < 1_000_000:  # a set that is listed twice does no harm
                     seen.add(name)
             few, many = zip(*lists, strict=True)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.int64()), pa.array(few, pa.list_(pa.int64())), pa.array(many, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set", "few", "many"])
+            outlines = [None if f is None else outline(s) for f, s in zip(few, sets, strict=True)]
+            columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.int64()), pa.array(outlines, pa.binary()), pa.array(few, pa.list_(pa.int64())), pa.array(many, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "set", "outline", "few", "many"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(run, "doc_id long, n_shingles long, set long, few array<long>, many array<long>")
+    return rows.mapInArrow(run, "doc_id long, n_shingles long, set long, outline binary, few array<long>, many array<long>")
 
 
 def full_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The whole sets (set, tokens) of the documents whose ids are in ``chosen``, and perhaps of some more.
 
     A filter of fixed size tells tasks which documents are meant, so that other texts are passed over.
-    Five bytes of each hash are kept, which tells the shingles of two documents apart.
     """
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     places = chosen.select(bit.alias("bit")).select(F.shiftright("bit", 5).alias("word"), F.expr("shiftleft(1L, cast(bit % 32 as int))").alias("bits"))
@@ -200,33 +223,40 @@ def full_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
         for batch in in_slices(batches):
             at = batch.column(1).to_numpy()
             sets = [shingles(t) for t in batch.column(0).filter(pa.array(filled[at >> 5] >> (at & 31) & 1 == 1)).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array([digest(s) for s in sets], pa.int64()), pa.array([s.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes() for s in sets], pa.binary())], ["set", "tokens"])
+            yield pa.RecordBatch.from_arrays([pa.array([digest(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["set", "tokens"])
 
     rows = docs.where("doc_id is not null").select("text", F.col("doc_id").cast("long").alias("doc_id")).select("text", bit.alias("bit"))
-    return rows.mapInArrow(run, "set long, tokens binary")
+    return rows.mapInArrow(run, "set long, tokens array<long>")
+
+
+def screened(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of sets (a, b) whose sizes and outlines let them be similar enough."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(k).to_pylist() for k in range(2, 6)]
+            yield batch.select(["a", "b"]).filter(pa.array([may_link(*row) for row in zip(*columns, strict=True)], pa.bool_()))
+
+    for c in "ab":
+        pairs = pairs.join(sets.select(F.col("set").alias(c), F.col("outline").alias(f"of_{c}"), F.col("n_shingles").alias(f"n_{c}")), c)
+    near = f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)"
+    return pairs.where(near).select("a", "b", "of_a", "of_b", "n_a", "n_b").mapInArrow(run, "a long, b long")
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs of sets (a, b) that are similar enough, by all of their shingles."""
 
-    def unpacked(tokens: pa.BinaryScalar) -> np.ndarray:
-        raw = np.frombuffer(tokens.as_buffer(), np.uint8).reshape(-1, 5)
-        whole = np.zeros((len(raw), 8), np.uint8)
-        whole[:, 3:] = raw
-        return whole.view(np.uint64).ravel()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             linked = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                both = np.sort(np.concatenate([unpacked(x), unpacked(y)]), kind="stable")
+                both = np.sort(np.concatenate([x.values.to_numpy(), y.values.to_numpy()]))
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 linked.append(100 * common >= PERCENT * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     one, other = (sets.select(F.col("set").alias(c), F.col("tokens").alias(f"of_{c}")) for c in "ab")
-    near = f"100 * least(length(of_a), length(of_b)) >= {PERCENT} * greatest(length(of_a), length(of_b))"
-    return pairs.join(one, "a").join(other, "b").where(near).select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long")
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long")
 
 
 def candidate_lists(sets: DataFrame) -> DataFrame:
@@ -260,6 +290,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     linkable = found.where("doc_id is not null and n_shingles > 0")
     lists = stored(candidate_lists(linkable).withColumn("root", F.col("set")))
+    outlines = linkable.where("outline is not null").select("set", "outline", "n_shingles").dropDuplicates(["set"])
     links = None
     for turn in range(HUBS + 1):
         # only lists whose sets aren't all linked yet can add to the groups
@@ -272,7 +303,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         else:  # all that is left
             left, right = (lists.select("key", F.col("set").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
             pairs = left.join(right, "key").where("a < b and root_a <> root_b").select("a", "b")
-        pairs = stored(pairs.distinct())
+        pairs = stored(screened(pairs.distinct(), outlines))
         wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
         chosen = linkable.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(wanted, "set")
         new = compared(pairs, full_sets(docs, chosen))

@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from sanitas.llm.components import smallest_reachable
-from sanitas.llm.shingle_join import PIECE, near_copies, near_copy_documents, shingles
+from sanitas.llm.shingle_join import PIECE, may_link, near_copies, near_copy_documents, outline, shingles
 
 
 def shingle_set(text):
@@ -45,6 +46,18 @@ def test_set_sizes(text):
     assert len(shingles(text)) == len(shingle_set(text))
 
 
+def test_outlines_never_part_similar_sets():
+    rng = random.Random(3)
+    for n in [1, 2, 5, 9, 30, 127, 128, 129, 1000]:
+        for _ in range(40):
+            a = {rng.getrandbits(64) for _ in range(n)}
+            b = set(rng.sample(sorted(a), n - rng.randrange(1 + n // 5))) | {rng.getrandbits(64) for _ in range(rng.randrange(1 + n // 5))}
+            if 100 * len(a & b) >= 80 * len(a | b):
+                x, y = (np.array(sorted(s), np.uint64) for s in (a, b))
+                assert may_link(outline(x), outline(y), len(a), len(b))
+    assert not may_link(outline(x), outline(x ^ np.uint64(77 << 3)), 1000, 1000)
+
+
 def test_documents(spark, sf001):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
     got = near_copy_documents(spark, sf001).collect()
