@@ -102,12 +102,9 @@ def fix_city(df: DataFrame, style: str = "service") -> DataFrame:
     plus the known alias 'chicagochicago'."""
     city = F.col("city")
     if style == "service":
-        # Score each distinct spelling once and join the fixes back; the
-        # spelling table is small, so adaptive execution broadcasts it.
-        spellings = df.select("city").filter(city.isNotNull() & (city != "")).distinct()
-        fixes = spellings.select("city", snap_to_options(city, rules.CITY_OPTIONS, rules.CITY_CUTOFF).alias("_fixed"))
-        return df.join(fixes, "city", "left").withColumn("city", F.coalesce(F.col("_fixed"), city)) \
-            .select(*df.columns)
+        # Hyphens have become spaces by now.  Each Arrow batch scores its distinct
+        # spellings once, inside the projection: no shuffle by a value that nearly all rows share.
+        return df.withColumn("city", snap_to_options(strip_ws(city), rules.CITY_OPTIONS, rules.CITY_CUTOFF))
     target = rules.STRICT_CITY_TARGET
     alias = map_exact(city, rules.STRICT_CITY_ALIASES)
     fixed = (

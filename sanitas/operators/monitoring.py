@@ -21,7 +21,7 @@ def stage_durations(accepted: DataFrame) -> DataFrame:
     numeric = txt.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
     d = F.when(numeric, txt.try_cast("double"))
     out = accepted.select("origin", "date", "event", d.alias("duration_seconds"))
-    return out.filter(F.col("duration_seconds").isNotNull() & ~F.isnan("duration_seconds"))
+    return out.filter(F.abs("duration_seconds") < float("inf"))
 
 
 def chunk_summary(metrics: DataFrame) -> DataFrame:

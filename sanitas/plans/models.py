@@ -42,24 +42,20 @@ def pass_fail_rows(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
 
 def fit_two_stage(rows: DataFrame, folder: str, seed: int = 42) -> dict:
     """Fit the logistic + boosted vote on train, tune the threshold on
-    validation, fit the confirmer on 70% of validation's predicted fails, save."""
+    validation, fit the confirmer on all of validation's predicted fails, save."""
     train = M.with_class_weights(rows.filter(F.col("split") == "train"), "fail", "balanced", "w_bal")
     train = M.with_class_weights(train, "fail", "boost", "w_boost").persist()
     n = train.count()
     lr = M.fit_pipeline(train, PASS_FAIL_NUMERIC, PASS_FAIL_CATEGORICAL,
-                        M.logistic("fail", "w_bal", 1.0 / max(n, 1), max_iter=200))
+                        M.logistic("fail", "w_bal", 1.0 / max(n, 1), max_iter=1000))
     gbt = M.fit_pipeline(train, PASS_FAIL_NUMERIC, PASS_FAIL_CATEGORICAL,
-                         M.boosted("fail", "w_boost", trees=20, depth=5, rate=0.1, seed=seed))
+                         M.boosted("fail", "w_boost", trees=100, depth=5, rate=0.1, seed=seed))
     val = rows.filter(F.col("split") == "validation")
     vs = M.score(gbt, M.score(lr, val, "p_lr"), "p_gbt").withColumn("vote", (F.col("p_lr") + F.col("p_gbt")) / 2)
     threshold = M.best_threshold(vs, "fail", "vote")
     flagged = vs.filter(F.col("vote") >= threshold)
-    h = T.uniform_hash(seed, F.col("inspection_id"))
-    conf_train = flagged.filter((F.pmod(h, F.lit(100)) < 70))
-    if conf_train.select("fail").distinct().count() < 2:
-        conf_train = flagged
-    second = M.fit_pipeline(conf_train.drop("p_lr", "p_gbt", "vote"), PASS_FAIL_NUMERIC, PASS_FAIL_CATEGORICAL,
-                            M.logistic("fail", None, 0.0, max_iter=200))
+    second = M.fit_pipeline(flagged.drop("p_lr", "p_gbt", "vote"), PASS_FAIL_NUMERIC, PASS_FAIL_CATEGORICAL,
+                            M.logistic("fail", None, 0.0, max_iter=1000))
     meta = {"numeric": PASS_FAIL_NUMERIC, "categorical": PASS_FAIL_CATEGORICAL, "threshold": threshold,
             "confirm": rules.DEFAULT_CONFIRM_THRESHOLD, "seed": seed}
     M.save_bundle({"logistic": lr, "boosted": gbt, "second": second}, meta, folder)
@@ -116,17 +112,17 @@ def fit_routed(rows: DataFrame, folder: str, seed: int = 42) -> dict:
     train = M.with_class_weights(rows.filter(F.col("split") == "train"), "future_fail", "balanced", "w").persist()
     n = train.count()
     base = {
-        "logistic": M.fit_pipeline(train, RISK_FEATURES, [], M.logistic("future_fail", "w", 1.0 / max(n, 1), 200)),
-        "forest": M.fit_pipeline(train, RISK_FEATURES, [], M.forest("future_fail", "w", trees=20, depth=8, seed=seed)),
-        "boosted": M.fit_pipeline(train, RISK_FEATURES, [], M.boosted("future_fail", "w", trees=20, depth=4, seed=seed)),
+        "logistic": M.fit_pipeline(train, RISK_FEATURES, [], M.logistic("future_fail", "w", 1.0 / max(n, 1), 1000)),
+        "forest": M.fit_pipeline(train, RISK_FEATURES, [], M.forest("future_fail", "w", trees=100, depth=30, seed=seed)),
+        "boosted": M.fit_pipeline(train, RISK_FEATURES, [], M.boosted("future_fail", "w", trees=100, depth=4, seed=seed)),
     }
     voted = _vote(base, train)
     median = float(voted.agg(F.median("vote3")).collect()[0][0])
     low = voted.filter(F.col("vote3") < median).drop("vote3", "p_logistic", "p_forest", "p_boosted")
     high = voted.filter(F.col("vote3") >= median).drop("vote3", "p_logistic", "p_forest", "p_boosted")
     spec = {
-        "low": M.fit_pipeline(low, RISK_FEATURES, [], M.boosted("future_fail", "w", trees=20, depth=4, seed=seed)),
-        "high": M.fit_pipeline(high, RISK_FEATURES, [], M.boosted("future_fail", "w", trees=20, depth=4, seed=seed)),
+        "low": M.fit_pipeline(low, RISK_FEATURES, [], M.boosted("future_fail", "w", trees=100, depth=4, seed=seed)),
+        "high": M.fit_pipeline(high, RISK_FEATURES, [], M.boosted("future_fail", "w", trees=100, depth=4, seed=seed)),
     }
     meta = {"features": RISK_FEATURES, "median": median, "seed": seed}
     M.save_bundle({**base, **spec}, meta, folder)
@@ -173,7 +169,8 @@ def next_visit_rows(spark: SparkSession, root: str) -> DataFrame:
     base = full_cleaned(spark, root).filter(F.col("violation_codes").isNotNull())
     lags = W.lag_features(base)
     cal = W.calendar_type_features(base)
-    labels = (W.next_any_violation_label(base).join(W.next_critical_label(base).drop("dba_name"), "inspection_id")
+    labels = (W.next_any_violation_label(base, drop_last=True)
+              .join(W.next_critical_label(base, drop_last=True).drop("dba_name"), "inspection_id")
               .join(W.next_code_label(base).drop("dba_name"), "inspection_id", "left"))
     tiers = W.violation_tiers(base).select("dba_name", "tier")
     rows = lags.join(cal, "inspection_id").join(labels.drop("dba_name"), "inspection_id").join(tiers, "dba_name", "left")
@@ -205,11 +202,12 @@ def next_visit_violation_model(spark: SparkSession, root: str, category: str | N
                                    name="zip_rate").drop("inspection_count")
         data2 = data.join(rate, "zip", "left").withColumn("zip_rate", M.finite_or_zero(F.col("zip_rate")))
         train = M.with_class_weights(data2.filter(F.col("split") == "train"), label)
-        if train.select(label).distinct().count() < 2:
+        if train.select(label).distinct().count() < 2:  # nothing to tell apart
+            results.append((label, data2.filter(F.col("split") == "test").count(), None, None))
             continue
         n = train.count()
         model = M.fit_pipeline(train, numeric + ["zip_rate"], categorical,
-                               M.logistic(label, "weight", 1.0 / max(n, 1), 100))
+                               M.logistic(label, "weight", 1.0 / max(n, 1), 1000))
         test = M.score(model, data2.filter(F.col("split") == "test"), "p")
         auc = roc_auc(test.select(F.col(label).cast("bigint").alias("fail"), F.col("p").alias("vote"))).collect()[0][0]
         acc_row = test.agg(F.count(F.lit(1)).alias("n"),

@@ -46,7 +46,7 @@ _MAX_LEN = int(max(len(o) for o in rules.CITY_OPTIONS) * (2 / rules.CITY_CUTOFF
 # 2 * (matched characters) / (total length).
 _CITY_CTE = f"""
 city_src AS (SELECT DISTINCT city AS c FROM normed),
-city_cand AS (SELECT c AS b FROM city_src WHERE length(c) BETWEEN 1 AND {_MAX_LEN}),
+city_cand AS (SELECT DISTINCT {strip('c')} AS b FROM city_src WHERE length({strip('c')}) BETWEEN 1 AND {_MAX_LEN}),
 city_opts(a) AS (VALUES {_OPTS}),
 city_pairs AS (SELECT b, a FROM city_cand, city_opts),
 city_m AS (
@@ -71,8 +71,8 @@ city_seg(b, a, alo, ahi, blo, bhi, k) AS (
 city_ratio AS (SELECT b, a, 2.0 * sum(k) / (length(a) + length(b)) AS r FROM city_seg GROUP BY b, a),
 city_best AS (SELECT b, arg_max(a, r) AS a, max(r) AS r FROM city_ratio GROUP BY b),
 city_fix AS (
-  SELECT c, CASE WHEN city_best.r >= {rules.CITY_CUTOFF} THEN city_best.a ELSE c END AS fixed
-  FROM city_src LEFT JOIN city_best ON city_best.b = c
+  SELECT c, CASE WHEN city_best.r >= {rules.CITY_CUTOFF} THEN city_best.a ELSE {strip('c')} END AS fixed
+  FROM city_src LEFT JOIN city_best ON city_best.b = {strip('c')}
 )"""
 
 # The cleaned inspection core.

@@ -185,5 +185,5 @@ DECISION_REPORT_NAME = "risk_report_I{inspector}_{date}_{seed}.csv"   # date as
 RISK_REPORT_NAME = "{inspector}_{tag}_risk_report.csv"
 
 # Monitoring panel range defaults (UTC).
-PANEL_START = "2024-10-01 00:00:00"
-PANEL_END = "2025-07-01 00:00:00"
+PANEL_START = "2024-10-01 00:00:00+00:00"
+PANEL_END = "2025-07-01 00:00:00+00:00"

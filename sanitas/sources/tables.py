@@ -65,8 +65,7 @@ def publish(
     writer.save(path)
     spark.createDataFrame([(version, path, fmt)], "version string, path string, format string") \
         .coalesce(1).write.mode("append").json(f"{base}/_versions")
-    return spark.read.format(fmt).schema(df.schema).load(path) if not partition_by else \
-        spark.read.format(fmt).load(path).select(*df.columns)
+    return spark.read.format(fmt).schema(df.schema).load(path).select(*df.columns)
 
 
 def current(spark: SparkSession, name: str, root: str | None = None) -> DataFrame | None:

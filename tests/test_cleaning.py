@@ -76,6 +76,12 @@ def test_city_snapping_matches_difflib(spark):
         assert got[f"10000{i:02d}"] == (m[0] if m else norm)
 
 
+def test_unmatched_city_is_trimmed_after_its_hyphen_is_gone(spark):
+    df = frame(spark, [raw_row(inspection_id="1000001", city="OAK PARK-"), raw_row(inspection_id="1000002", city="-Chicago/")])
+    got = dict(cleaning.cleaned_core(df).select("inspection_id", "city").collect())
+    assert got == {"1000001": "oak park", "1000002": "chicago"}
+
+
 def test_zip_rules(spark):
     zips = [" 606 ", "606141", "", "60601.0", "6060", "ABCDE"]
     df = frame(spark, [raw_row(inspection_id=f"10000{i:02d}", zip=z) for i, z in enumerate(zips)])
