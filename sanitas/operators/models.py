@@ -82,6 +82,14 @@ def boosted(label: str, weight: str | None, trees: int = 100, depth: int = 6, ra
     return gbt
 
 
+def in_few_partitions(train: DataFrame, rows: int = 50_000) -> tuple[DataFrame, int]:
+    """The training rows, kept in memory in partitions of about ``rows`` rows, and their number.
+
+    Trees take a job for every level, so near-empty partitions cost more than the fit itself."""
+    n = train.count()
+    return train.coalesce(n // rows + 1).persist(), n
+
+
 def fit_pipeline(train: DataFrame, numeric: list[str], categorical: list[str], estimator) -> PipelineModel:
     return _stages(numeric, categorical, estimator).fit(train)
 

@@ -44,8 +44,7 @@ def fit_two_stage(rows: DataFrame, folder: str, seed: int = 42) -> dict:
     """Fit the logistic + boosted vote on train, tune the threshold on
     validation, fit the confirmer on all of validation's predicted fails, save."""
     train = M.with_class_weights(rows.filter(F.col("split") == "train"), "fail", "balanced", "w_bal")
-    train = M.with_class_weights(train, "fail", "boost", "w_boost").persist()
-    n = train.count()
+    train, n = M.in_few_partitions(M.with_class_weights(train, "fail", "boost", "w_boost"))
     lr = M.fit_pipeline(train, PASS_FAIL_NUMERIC, PASS_FAIL_CATEGORICAL,
                         M.logistic("fail", "w_bal", 1.0 / max(n, 1), max_iter=1000))
     gbt = M.fit_pipeline(train, PASS_FAIL_NUMERIC, PASS_FAIL_CATEGORICAL,
@@ -109,8 +108,7 @@ def risk_rows(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
 
 
 def fit_routed(rows: DataFrame, folder: str, seed: int = 42) -> dict:
-    train = M.with_class_weights(rows.filter(F.col("split") == "train"), "future_fail", "balanced", "w").persist()
-    n = train.count()
+    train, n = M.in_few_partitions(M.with_class_weights(rows.filter(F.col("split") == "train"), "future_fail", "balanced", "w"))
     base = {
         "logistic": M.fit_pipeline(train, RISK_FEATURES, [], M.logistic("future_fail", "w", 1.0 / max(n, 1), 1000)),
         "forest": M.fit_pipeline(train, RISK_FEATURES, [], M.forest("future_fail", "w", trees=100, depth=30, seed=seed)),
