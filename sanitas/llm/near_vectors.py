@@ -4,13 +4,15 @@ Random hyperplanes put vectors into blocks, whose best pairs start the graph.  I
 each round, every vector's neighbours are compared with one another, as neighbours of
 neighbours are likely to be near, and keep the best they meet.  A sample of vectors,
 compared with all, tells how many links are still missed; below the wanted recall,
-more rounds follow.  Lists that hold nothing but links are too short to count them:
-they are enlarged to the whole group that links connect, and counted block by block.
+more rounds follow.  Lists that hold nothing but links are too short for all of them.
+Their vectors are therefore compared with those of other groups wherever the groups lie
+close enough for a link, and links are counted over the whole group, block by block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import acos
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from .shared import read_table, stored
 NEIGHBOURS, OFFERS = 8, 3
 #: Orders by hyperplanes, and vectors of a block.
 TABLES, BLOCK = 4, 512
+#: Blocks whose places are compared at once.
+TILE = 4096
 #: Vectors compared with all others to measure recall, the recall wanted, and the most rounds.
 AUDITED, RECALL, ROUNDS = 256, 0.99, 6
 PAIRS = "a long, b long, cosine double"
@@ -109,6 +113,70 @@ def missed(units: DataFrame, roots: DataFrame, least: float) -> float:
     return links.agg(F.avg((F.col("root_a") != F.col("root_b")).cast("double"))).first()[0] or 0.0
 
 
+def in_blocks(members: DataFrame) -> DataFrame:
+    """The members (root, node, copies, unit) of each group in blocks: root, part, parts, rows."""
+    parts = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    placed = members.join(parts, "root").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    return placed.groupBy("root", "part", "parts").agg(F.collect_list(F.struct("node", "copies", "unit")).alias("rows"))
+
+
+def balls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The middle of each block (block, root, rows), and the widest angle between it and a member."""
+    for batch in batches:
+        middles, radii = [], []
+        for rows in batch.column(2):
+            units = stacked(rows.values.field("unit"))
+            middle = units.sum(axis=0)
+            length = np.linalg.norm(middle)
+            middles.append(middle / length if length else units[0])
+            radii.append(np.arccos(np.clip(units @ middles[-1], -1, 1)).max())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(middles, pa.list_(pa.float64())), pa.array(radii, pa.float64())], ["block", "root", "middle", "radius"])
+
+
+def close_blocks(blocks: DataFrame, least: float) -> DataFrame:
+    """The pairs of blocks (a, b) of different groups that lie close enough for a link."""
+    slack = acos(least) + 1e-6
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for mine, theirs in zip(batch.column(0), batch.column(1), strict=True):
+                theirs = theirs.values
+                middles, radii, roots, names = stacked(theirs.field("middle")), *(theirs.field(c).to_numpy() for c in ("radius", "root", "block"))
+                for k in range(0, len(mine.values), BLOCK):
+                    some = mine.values.slice(k, BLOCK)
+                    reach = some.field("radius").to_numpy() + slack
+                    cosines = stacked(some.field("middle")) @ middles.T
+                    i, j = np.nonzero(cosines >= np.cos(np.minimum(reach + radii.max(), np.pi))[:, None] - 1e-12)
+                    near = (some.field("root").to_numpy()[i] != roots[j]) & (np.arccos(np.clip(cosines[i, j], -1, 1)) <= reach[i] + radii[j])
+                    yield pa.RecordBatch.from_arrays([pa.array(some.field("block").to_numpy()[i[near]]), pa.array(names[j[near]])], ["a", "b"])
+
+    found = stored(blocks.select("block", "root", "rows").mapInArrow(balls, "block long, root long, middle array<double>, radius double"))
+    n = found.count() // TILE + 1
+    tiles = stored(found.groupBy(F.pmod(F.xxhash64("block"), F.lit(n)).alias("tile")).agg(F.collect_list(F.struct("block", "root", "middle", "radius")).alias("balls")))
+    asked = tiles.select(F.col("balls").alias("mine"), F.explode(F.sequence("tile", F.lit(n - 1).cast("long"))).alias("tile"))
+    pairs = asked.join(tiles.withColumnRenamed("balls", "theirs"), "tile").select("mine", "theirs").mapInArrow(run, "a long, b long")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def bridges(members: DataFrame, least: float) -> DataFrame:
+    """All pairs of groups (a, b) with a link between their members (root, node, copies, unit)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = [bool((stacked(x.values.field("unit")) @ stacked(y.values.field("unit")).T >= least).any()) for x, y in zip(batch.column(2), batch.column(3), strict=True)]
+            yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
+
+    blocks = stored(in_blocks(members).withColumn("block", F.monotonically_increasing_id()))
+    pairs = close_blocks(blocks, least)
+    for c in "ab":
+        pairs = pairs.join(blocks.select(F.col("block").alias(c), F.col("root").alias(f"root_{c}"), F.col("rows").alias(f"rows_{c}")), c)
+    return pairs.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"), "rows_a", "rows_b").mapInArrow(run, "a long, b long")
+
+
+def grouped(classes: DataFrame, roots: DataFrame) -> DataFrame:
+    return classes.join(roots, classes["node"] == roots["id"], "left").withColumn("root", F.coalesce("root", "node")).drop("id")
+
+
 def link_counts(members: DataFrame, least: float) -> DataFrame:
     """How many vectors each member (root, node, copies, unit) of a group links with: node, n.
 
@@ -123,9 +191,7 @@ def link_counts(members: DataFrame, least: float) -> DataFrame:
                 linked |= mine.field("node").to_numpy()[:, None] == theirs.field("node").to_numpy()
                 yield pa.RecordBatch.from_arrays([mine.field("node"), pa.array(linked @ theirs.field("copies").to_numpy())], ["node", "n"])
 
-    parts = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    placed = members.join(parts, "root").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-    blocks = stored(placed.groupBy("root", "part", "parts").agg(F.collect_list(F.struct("node", "copies", "unit")).alias("rows")))
+    blocks = stored(in_blocks(members))
     asked = blocks.select("root", F.col("rows").alias("mine"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     pairs = asked.join(blocks.select("root", "part", F.col("rows").alias("theirs")), ["root", "part"])
     return pairs.select("mine", "theirs").mapInArrow(run, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
@@ -160,15 +226,21 @@ def one_length(classes: DataFrame, n: int, width: int, least: float) -> DataFram
     nodes = stored(classes.select("node", F.col("unit").cast("array<float>").alias("vector")))
     units = classes.select("node", "unit")
     graph = stored(first_graph(nodes, n, width))
+    links = graph.select("a", "b").limit(0)
     for _ in range(ROUNDS):
         graph = stored(refined(graph, nodes))
         near = graph.where(F.col("cosine") >= least - 1e-5).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         for c in "ab":
             near = near.join(units.select(F.col("node").alias(c), F.col("unit").alias(f"unit_{c}")), c)
-        roots = smallest_reachable(near.where(cosine("unit_a", "unit_b") >= least))
+        roots = smallest_reachable(links.union(near.where(cosine("unit_a", "unit_b") >= least).select("a", "b")))
+        links = roots.toDF("a", "b")  # what was linked once stays so, even if closer vectors fill the lists
+        full = graph.where(F.col("cosine") >= least - 1e-5).groupBy("a").count().where(F.col("count") == NEIGHBOURS)
+        crowded = grouped(classes, roots).join(full, F.col("node") == F.col("a"), "left_semi")
+        roots = smallest_reachable(links.union(bridges(crowded.select("root", "node", "copies", "unit"), least)))
+        links = roots.toDF("a", "b")
         if missed(units, roots, least) <= 1 - RECALL:
             break
-    placed = classes.join(roots, classes["node"] == roots["id"], "left").withColumn("root", F.coalesce("root", "node"))
+    placed = grouped(classes, roots)
     groups = placed.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("n"))
     linked = placed.join(groups.where("n > 1").select("root"), "root").select("root", "node", "copies", "unit")
     counts = link_counts(linked, least)

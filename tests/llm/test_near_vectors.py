@@ -43,3 +43,17 @@ def test_groups_and_odd_vectors(spark):
     right = sum(a == b for a, b in zip(got, expected, strict=True))
     assert right >= 0.99 * len(expected)
     assert near_duplicates(df.limit(0)).count() == 0
+
+
+def test_links_between_tight_groups(spark):
+    """Every vector has more and closer neighbours in its own group than links with the other."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for pair in range(6):
+        centre, aside = np.linalg.qr(rng.standard_normal((32, 2)))[0].T
+        for side in (0.1, -0.1):
+            rows += [(len(rows) + k, v) for k, v in enumerate((centre + side * aside + 0.004 * rng.standard_normal((12 + pair, 32))).tolist())]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    expected = brute_force(rows)
+    assert {n for _, n, _, _ in expected} == {2 * (12 + pair) - 1 for pair in range(6)}
+    assert sorted(map(tuple, near_duplicates(df).collect()), key=str) == expected
