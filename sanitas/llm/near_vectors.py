@@ -2,9 +2,10 @@
 
 Random hyperplanes put vectors into blocks, whose best pairs start the graph.  In
 each round, every vector's neighbours are compared with one another, as neighbours of
-neighbours are likely to be near, and keep the best they meet.  A sample of vectors,
-compared with all, tells how many links are still missed; below the wanted recall,
-more rounds follow.  Lists that hold nothing but links are too short for all of them.
+neighbours are likely to be near, and keep the best they meet.  A sample of vectors
+outside large groups, compared with all, tells what share of its links a vector has on
+average; below the wanted recall, more rounds follow.  If they don't reach it, or the
+sample has too few links to tell, all groups are compared exactly.  Lists that hold nothing but links are too short for all of them.
 Their vectors are therefore compared with those of other groups wherever the groups lie
 close enough for a link, and links are counted over the whole group, block by block.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .components import smallest_reachable
-from .shared import read_table, stored
+from .shared import in_slices, read_table, stored
 
 #: Neighbours that a vector keeps, and new ones that it is offered at each meeting.
 NEIGHBOURS, OFFERS = 8, 3
@@ -28,8 +29,10 @@ NEIGHBOURS, OFFERS = 8, 3
 TABLES, BLOCK = 4, 512
 #: Blocks whose places are compared at once.
 TILE = 4096
-#: Vectors compared with all others to measure recall, the recall wanted, and the most rounds.
-AUDITED, RECALL, ROUNDS = 256, 0.99, 6
+#: Vectors compared with all others to measure recall, and how many of them must have links.
+AUDITED, TELLING = 4096, 100
+#: The recall wanted, and the rounds after which groups are compared exactly instead.
+RECALL, ROUNDS = 0.99, 6
 PAIRS = "a long, b long, cosine double"
 
 
@@ -95,22 +98,36 @@ def cosine(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
-def missed(units: DataFrame, roots: DataFrame, least: float) -> float:
-    """The share of a sample's links whose ends the groups don't hold together."""
-    sample = units.orderBy(F.xxhash64("node"), "node").limit(AUDITED).collect()
-    keys, vectors = np.array([r.node for r in sample]), np.array([r.unit for r in sample])
+def recall(members: DataFrame, least: float) -> float | None:
+    """The share of its links that a vector's group holds, on average over a sample of members (root, node, unit).
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cosines = vectors @ stacked(batch.column(1)).T
-            q, r = np.nonzero(cosines >= least)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[q]), batch.column(0).take(pa.array(r)), pa.array(cosines[q, r])], ["a", "b", "cosine"])
+    Every vector with links counts the same, and members of groups larger than a block are
+    left out, so that large groups don't hide what small ones miss.  It is None if too few
+    vectors of the sample have links to tell, unless the sample has all there are.
+    """
+    large = members.groupBy("root").count().where(F.col("count") > BLOCK)
+    small = members.join(F.broadcast(large), "root", "left_anti")
+    sample = small.select("node", "root", "unit").orderBy(F.xxhash64("node"), "node").limit(AUDITED).toArrow().combine_chunks()
+    if not len(sample):
+        return 1.0
+    keys, own, vectors = sample["node"].to_numpy(), sample["root"].to_numpy(), stacked(sample["unit"].combine_chunks())
 
-    links = units.mapInArrow(run, PAIRS).where("a <> b")
-    for c in "ab":
-        root = roots.select(F.col("id").alias(c), F.col("root").alias(f"root_{c}"))
-        links = links.join(root, c, "left").withColumn(f"root_{c}", F.coalesce(f"root_{c}", c))
-    return links.agg(F.avg((F.col("root_a") != F.col("root_b")).cast("double"))).first()[0] or 0.0
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, held = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+        for batch in in_slices(batches):
+            nodes, roots = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            q, r = np.nonzero(vectors @ stacked(batch.column(2)).T >= least)
+            other = keys[q] != nodes[r]
+            links += np.bincount(q[other], minlength=len(keys))
+            held += np.bincount(q[other & (own[q] == roots[r])], minlength=len(keys))
+        some = links > 0
+        yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (keys, links, held)], ["node", "links", "held"])
+
+    found = members.select("node", "root", "unit").mapInArrow(run, "node long, links long, held long")
+    share, n = found.groupBy("node").agg((F.sum("held") / F.sum("links")).alias("share")).agg(F.avg("share"), F.count("*")).first()
+    if n < TELLING and len(sample) == AUDITED:
+        return None
+    return 1.0 if share is None else share
 
 
 def in_blocks(members: DataFrame) -> DataFrame:
@@ -173,8 +190,10 @@ def bridges(members: DataFrame, least: float) -> DataFrame:
     return pairs.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"), "rows_a", "rows_b").mapInArrow(run, "a long, b long")
 
 
-def grouped(classes: DataFrame, roots: DataFrame) -> DataFrame:
-    return classes.join(roots, classes["node"] == roots["id"], "left").withColumn("root", F.coalesce("root", "node")).drop("id")
+def grouped(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The vectors with their group's smallest node, which ``links`` (a, b) lead to at once."""
+    roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def link_counts(members: DataFrame, least: float) -> DataFrame:
@@ -232,15 +251,17 @@ def one_length(classes: DataFrame, n: int, width: int, least: float) -> DataFram
         near = graph.where(F.col("cosine") >= least - 1e-5).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         for c in "ab":
             near = near.join(units.select(F.col("node").alias(c), F.col("unit").alias(f"unit_{c}")), c)
-        roots = smallest_reachable(links.union(near.where(cosine("unit_a", "unit_b") >= least).select("a", "b")))
-        links = roots.toDF("a", "b")  # what was linked once stays so, even if closer vectors fill the lists
+        # what was linked once stays so, even if closer vectors fill the lists
+        links = smallest_reachable(links.union(near.where(cosine("unit_a", "unit_b") >= least).select("a", "b"))).toDF("a", "b")
         full = graph.where(F.col("cosine") >= least - 1e-5).groupBy("a").count().where(F.col("count") == NEIGHBOURS)
-        crowded = grouped(classes, roots).join(full, F.col("node") == F.col("a"), "left_semi")
-        roots = smallest_reachable(links.union(bridges(crowded.select("root", "node", "copies", "unit"), least)))
-        links = roots.toDF("a", "b")
-        if missed(units, roots, least) <= 1 - RECALL:
+        crowded = grouped(classes, links).join(full, F.col("node") == F.col("a"), "left_semi")
+        links = smallest_reachable(links.union(bridges(crowded, least))).toDF("a", "b")
+        placed = stored(grouped(classes, links))
+        share = recall(placed, least)
+        if share is None or share >= RECALL:
             break
-    placed = grouped(classes, roots)
+    if share is None or share < RECALL:
+        placed = grouped(classes, smallest_reachable(links.union(bridges(placed, least))).toDF("a", "b"))
     groups = placed.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("n"))
     linked = placed.join(groups.where("n > 1").select("root"), "root").select("root", "node", "copies", "unit")
     counts = link_counts(linked, least)

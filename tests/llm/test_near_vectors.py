@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 
+from sanitas.llm import near_vectors
 from sanitas.llm.near_vectors import near_duplicate_vectors, near_duplicates
 
 
@@ -57,3 +58,23 @@ def test_links_between_tight_groups(spark):
     expected = brute_force(rows)
     assert {n for _, n, _, _ in expected} == {2 * (12 + pair) - 1 for pair in range(6)}
     assert sorted(map(tuple, near_duplicates(df).collect()), key=str) == expected
+
+
+def group_and_pairs():
+    """A group of 600 vectors and 40 pairs: (group, vector) rows."""
+    rng = np.random.default_rng(8)
+    sizes = [600, *[2] * 40]
+    return [(k, v) for k, size in enumerate(sizes) for v in (rng.standard_normal(32) + 0.02 * rng.standard_normal((size, 32))).tolist()]
+
+
+def test_large_groups_do_not_hide_lost_pairs(spark):
+    rows = [(0 if k == 0 else node, node, (np.array(v) / np.linalg.norm(v)).tolist()) for node, (k, v) in enumerate(group_and_pairs())]
+    assert near_vectors.recall(spark.createDataFrame(rows, "root long, node long, unit array<double>"), 0.95) == 0
+
+
+def test_links_that_the_search_misses(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "ROUNDS", 1)
+    monkeypatch.setattr(near_vectors, "refined", lambda graph, nodes: graph.limit(0))
+    rows = [(i, v) for i, (_, v) in enumerate(group_and_pairs())]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, near_duplicates(df).collect()), key=str) == brute_force(rows)
