@@ -187,7 +187,7 @@ def keys(tokens: np.ndarray, frequent: np.ndarray, order: np.ndarray, light: int
 
 
 def listed(docs: DataFrame, frequent: np.ndarray, order: np.ndarray, light: int) -> DataFrame:
-    """Each document's set: doc_id, n_shingles, ``set`` (a digest of it), and its outline and keys where a task meets the set first."""
+    """Each document's set: doc_id, n_shingles, ``set`` (a digest of it), and its outline and keys where a task first meets the set with a doc_id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -195,9 +195,9 @@ def listed(docs: DataFrame, frequent: np.ndarray, order: np.ndarray, light: int)
             sets = [shingles(t) for t in batch.column(1).to_pylist()]
             digests = [digest(s) for s in sets]
             lists = []
-            for name, tokens in zip(digests, sets, strict=True):
-                lists.append((None, None) if name in seen or not len(tokens) else keys(tokens, frequent, order, light))
-                if len(seen) < 1_000_000:  # a set that is listed twice does no harm
+            for owned, name, tokens in zip(batch.column(0).is_valid().to_pylist(), digests, sets, strict=True):
+                lists.append((None, None) if not owned or name in seen or not len(tokens) else keys(tokens, frequent, order, light))
+                if owned and len(seen) < 1_000_000:  # a set that is listed twice does no harm
                     seen.add(name)
             few, many = zip(*lists, strict=True)
             outlines = [None if f is None else outline(s) for f, s in zip(few, sets, strict=True)]

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from sanitas.llm.components import smallest_reachable
-from sanitas.llm.shingle_join import PIECE, may_link, near_copies, near_copy_documents, outline, shingles
+from sanitas.llm.shingle_join import PIECE, listed, may_link, near_copies, near_copy_documents, outline, shingles
 
 
 def shingle_set(text):
@@ -81,3 +81,9 @@ def test_edited_copies_of_all_sizes(spark, odd_docs):
     assert len(odd) == odd_docs.count()
     assert all(r.component_id == r.doc_id for r in odd)
     assert near_copies(odd_docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_hide_no_copies(spark):
+    docs = spark.createDataFrame([(None, "a b c d e f g"), (4, "a b c d e f g"), (5, "a b c d e f g")], "doc_id long, text string").coalesce(1)
+    rows = listed(docs, np.zeros(0, np.uint64), np.zeros(0, np.int64), 50).collect()
+    assert [(r.doc_id, r.outline is not None, r.few is not None) for r in rows] == [(None, False, False), (4, True, True), (5, False, False)]
