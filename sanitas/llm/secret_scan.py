@@ -10,7 +10,7 @@ pattern itself.  A rule without a mandatory trigram is tried on every text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import product
 from re import _constants as op
@@ -206,10 +206,14 @@ def listed(spans: str | Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def of_kinds(*kinds: str) -> Callable[[Column], Column]:
+    return lambda span: span["kind"].isin(*kinds)
+
+
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The secrets of every document: counts of the general kinds, a digest of their places and all spans."""
     base = [r.kind for r in BASE_RULES]
     found = find_secrets(read_table(spark, sf_dir, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base]
-    digest = F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(base))), 256)
+    counts = [F.size(F.filter("spans", of_kinds(kind))).cast("long").alias(f"n_{kind}") for kind in base]
+    digest = F.sha2(listed(F.filter("spans", of_kinds(*base))), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), listed("spans").alias("spans"))

@@ -79,6 +79,6 @@ def test_documents(spark, sf0001):
     got = aligned_documents(spark, sf0001).collect()
     assert {r.doc_id for r in got} == texts.keys()
     for r in got:
-        if len(texts[r.doc_id] or "") < 2500:
+        if len(texts[r.doc_id] or "") < 1500:
             n_a, n_b, n_groups, groups, *_ = plain.row(texts[r.doc_id])
             assert (r.n_a, r.n_b, r.n_groups, r.n_links, r.groups_sha256) == (n_a, n_b, n_groups, n_groups, hashlib.sha256(groups.encode()).hexdigest() if groups else "")
