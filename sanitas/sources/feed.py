@@ -15,7 +15,7 @@ Options:
     attempts    fetch attempts per page (default 5)
     backoff     first back-off in seconds, doubled after each failure (default 2)
 
-Rows are ``(offset, record)`` with the record as JSON text; ``parse_records``
+Rows are ``(offset, record, seconds)`` with the record as JSON text and the time its page took; ``parse_records``
 types them with a declared schema.
 """
 
@@ -79,9 +79,11 @@ class PagedFeedReader(DataSourceReader):
         remaining = partition.pages
         while True:
             url = self.url.format(offset=offset, limit=self.page_size)
+            began = time.monotonic()
             records = fetch_page(url, self.attempts, self.backoff)
+            seconds = time.monotonic() - began
             for r in records:
-                yield (offset, json.dumps(r, ensure_ascii=False))
+                yield (offset, json.dumps(r, ensure_ascii=False), seconds)
             if remaining == 1 or len(records) < self.page_size:
                 return
             remaining = max(remaining - 1, 0)
@@ -94,7 +96,7 @@ class PagedFeedSource(DataSource):
         return "paged_feed"
 
     def schema(self) -> str:
-        return "offset bigint, record string"
+        return "offset bigint, record string, seconds double"
 
     def reader(self, schema) -> PagedFeedReader:
         return PagedFeedReader(self.options)

@@ -1,8 +1,7 @@
 """Reading the landed tables and publishing derived tables as versions.
 
 Derived tables are written under a shared work root: the session's
-``spark.checkpoint.dir`` (a folder every executor can reach on a cluster),
-falling back to the SQL warehouse.  Every write goes to a fresh version folder
+``spark.checkpoint.dir`` (a folder every executor can reach on a cluster).  Every write goes to a fresh version folder
 and then the table's version log names it current, so readers never see a
 half-written table and nothing is ever deleted in place.
 """
@@ -14,8 +13,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..schemas import TABLE_SCHEMAS
+from .files import exists, names_in
 
 
 def table_path(root: str, name: str) -> str:
@@ -37,7 +38,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return f"{root.rstrip('/')}/sanitas"
 
 
@@ -81,6 +82,42 @@ def current(spark: SparkSession, name: str, root: str | None = None) -> DataFram
     return spark.read.format(row[0]["format"]).load(row[0]["path"])
 
 
+#: Names the part of a table that a row belongs to.
+PART = "_part"
+
+
+def write_parts(rows: DataFrame, name: str, root: str) -> DataFrame:
+    """Put each part of ``rows`` (its value in the column ``_part``) into table ``name`` and return the table.
+
+    A part that the table has already is replaced as a whole; the files of all other parts stay
+    untouched.  The parts' folders are named in a log only after they are written, so readers
+    see a part whole or not at all."""
+    spark, base = rows.sparkSession, f"{root.rstrip('/')}/{name}"
+    folder = f"{base}/parts/{new_version_id()}"
+    rows.write.partitionBy(PART).parquet(folder)
+    written = [n for n in names_in(spark, folder) if n.startswith(f"{PART}=")]
+    if written or not exists(spark, f"{base}/_parts"):
+        log = [(folder.rsplit("/", 1)[1], n, f"{folder}/{n}") for n in written]
+        spark.createDataFrame(log, PART_LOG).coalesce(1).write.mode("append").json(f"{base}/_parts")
+    return read_parts(spark, name, root, rows.drop(PART).schema)
+
+
+PART_LOG = "version string, part string, path string"
+
+
+def read_parts(spark: SparkSession, name: str, root: str, empty: StructType | None = None) -> DataFrame | None:
+    """The current parts of table ``name`` as one table; columns that a part lacks are NULL there.
+
+    Without any part, a table without rows of the schema ``empty``, or None."""
+    base = f"{root.rstrip('/')}/{name}"
+    if exists(spark, f"{base}/_parts"):
+        log = spark.read.schema(PART_LOG).json(f"{base}/_parts")
+        paths = [r.path for r in log.groupBy("part").agg(F.max_by("path", "version").alias("path")).orderBy("path").collect()]
+        if paths:
+            return spark.read.option("mergeSchema", "true").parquet(*paths)
+    return None if empty is None else spark.createDataFrame([], empty)
+
+
 def dataset_root(spark: SparkSession, data_root: str) -> str:
     """Work folder for the tables derived from one landed data root, so that
     derived tables of different datasets never mix."""

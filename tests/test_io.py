@@ -1,12 +1,13 @@
 """Landing-area round trips in a fresh temporary folder."""
 
+import glob
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from sanitas.sources import landing
-from sanitas.sources.tables import current, publish
+from sanitas.sources.tables import current, publish, read_parts
 from sanitas.schemas import RAW_FEED_SCHEMA
 
 
@@ -38,21 +39,43 @@ def test_corrupt_lines_are_quarantined(spark):
     with open(path, "w") as fh:
         fh.write('{"inspection_id": "1000001", "dba_name": "A"}\n')
         fh.write('{"inspection_id": "1000002", "dba_na\n')  # made-up truncated line for the test
-    df = landing.read_ndjson(spark, [path, os.path.join(root, "missing.json")])
-    rows = df.collect()
-    assert len(rows) == 2
-    assert sum(1 for r in rows if r["_corrupt_record"] is not None) == 1
+    lines = landing.landed_lines(spark, root, spark.createDataFrame([("part.json",), ("missing.json",)], "file string"))
+    assert [r.inspection_id for r in landing.good_records(lines).collect()] == ["1000001"]
+    assert [(r.source_file, r.line) for r in landing.corrupt_lines(lines).collect()] == [("part.json", '{"inspection_id": "1000002", "dba_na')]
+
+
+def test_only_whole_objects_are_records(spark):
+    root = tempfile.mkdtemp(prefix="sanitas-ndjson-")
+    # Made-up lines: three records, one of them indented and one with a number, and ten that are none.
+    good = ['{"inspection_id": "1", "zip": ""}', '  {"inspection_id": "2", "zip": null, "new": [1]}\r', '{"inspection_id": 3}']
+    bad = ['{"inspection_id": "4"} {"inspection_id": "5"}', '{"inspection_id": "6"}]', '[{"inspection_id": "7"}]', '"8"', "{", "<html>9</html>",
+           '{"inspection_id": "10"},{"inspection_id": "11"}', '{"inspection_id": "12"} x', "{'inspection_id': '13'}", "null"]
+    with open(os.path.join(root, "a.json"), "w", newline="") as fh:
+        fh.write("\n".join([*good, "", " \t", *bad]))
+    lines = landing.landed_lines(spark, root, spark.createDataFrame([("a.json",), ("a.json",)], "file string"))
+    assert [(r.inspection_id, r.zip) for r in landing.good_records(lines).collect()] == [("1", ""), ("2", None), ("3", None)]
+    assert [r.line for r in landing.corrupt_lines(lines).collect()] == bad
+
+
+def test_corrupt_lines_give_no_committed_rows(spark):
+    root = tempfile.mkdtemp(prefix="sanitas-land-")
+    with open(os.path.join(root, "a.json"), "w") as fh:
+        fh.write('{"inspection_id": "1"}\n{"inspection_id"\n')  # made-up line that was cut short
+    landing.write_manifest(spark, root, "2025-03-30", ["a.json", "gone.json"])
+    assert [r.inspection_id for r in landing.read_committed(spark, root).collect()] == ["1"]
 
 
 def test_append_is_idempotent(spark):
     root = tempfile.mkdtemp(prefix="sanitas-table-")
     batch = spark.createDataFrame([("1", "a"), ("2", "b")], "inspection_id string, v string")
     landing.append_table(batch, "t", root)
+    files = {p: os.path.getmtime(p) for p in glob.glob(f"{root}/t/parts/**/*.parquet", recursive=True)}
     landing.append_table(batch, "t", root)
     wider = spark.createDataFrame([("3", "c", 1)], "inspection_id string, v string, extra int")
     out = landing.append_table(wider, "t", root)
     assert out.count() == 3 and "extra" in out.columns
-    assert current(spark, "t", root).count() == 3
+    assert read_parts(spark, "t", root).count() == 3
+    assert files.items() <= {p: os.path.getmtime(p) for p in glob.glob(f"{root}/t/parts/**/*.parquet", recursive=True)}.items()
 
 
 def test_publish_versions_never_overwrite(spark):
@@ -66,8 +89,7 @@ def test_csv_report_is_one_ordered_file(spark):
     root = tempfile.mkdtemp(prefix="sanitas-report-")
     df = spark.range(100).withColumn("rank", 100 - F.col("id")).repartition(4)
     path = landing.write_csv_report(df, f"{root}/r.csv", ["rank"])
-    parts = [p for p in os.listdir(path) if p.endswith(".csv")]
-    assert len(parts) == 1
+    assert os.path.isfile(path) and os.listdir(root) == ["r.csv"] or set(os.listdir(root)) == {"r.csv", ".r.csv.crc"}
     back = spark.read.option("header", "true").csv(path).collect()
     assert [int(r["rank"]) for r in back] == list(range(1, 101))
 
@@ -82,10 +104,11 @@ def test_service_cleaner_job_writes_thirty_columns_idempotently(spark, sf0001):
     assert again.select("inspection_id").distinct().count() == n
 
 
-def test_cut_lineage_without_checkpoint_folder_writes_a_table(spark, monkeypatch):
+def test_cut_lineage_without_checkpoint_folder_writes_a_table(spark, monkeypatch, tmp_path):
     from sanitas.sources.tables import cut_lineage
     df = spark.range(50).withColumn("y", F.col("id") * 2)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr("sanitas.sources.tables.work_root", lambda spark: str(tmp_path))
     out = cut_lineage(df)
     assert out.count() == 50 and sorted(out.columns) == ["id", "y"]
     plan = out._jdf.queryExecution().analyzed().toString()
