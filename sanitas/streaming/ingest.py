@@ -1,23 +1,23 @@
 """Incremental ingest: clean newly committed raw files into one table.
 
-The stream follows the commit markers (manifests), never file arrival: a
-landed file is read only once a complete manifest lists it, however late the
-manifest comes.  Each micro-batch (``foreachBatch``) takes the files newly
-committed by the batch's manifests, reads their rows, and merges them into
-the state table, which keeps per inspection id the earliest complete raw
-record (the cleaner's choice, before its row filters).  The cleaned table is
+The stream follows the commit markers (manifests), never file arrival.  Each
+micro-batch (``foreachBatch``) adds the files that its complete manifests list to a
+ledger.  Listed files that have landed and aren't merged yet are then merged into the state
+table, which keeps per inspection id the earliest complete raw record (the
+cleaner's choice, before its row filters).  A listed file that hasn't landed stays in the ledger
+and is merged as soon as it is there, without a new manifest.  The cleaned table is
 that state with the cleaner's filters and normalisation applied, so the
 result always equals a batch cleaning of every committed row.
 
 The state is kept copy-on-write by partition: ids are hashed by their first
-characters into a fixed number of partitions, a batch reads and rewrites only
+characters into a fixed number of partitions, a merge reads and rewrites only
 the partitions its ids fall into (new inspections carry recent ids, so few),
 and a commit log names the current folder of every partition.  The work of a
-batch therefore grows with the batch, not with the history.
+merge therefore grows with the new files, not with the history.
 
-Batches are idempotent: the commit log records the batch id, and a rerun of
-a committed batch after a failure writes nothing.  The stream's checkpoint
-records which manifests were processed, so a restart resumes where it stopped.
+The log also tells which files are merged.  It is the only record that counts: a merge
+that broke off left no entry and is done again, and manifests that are read
+again, even from a new checkpoint folder, bring nothing that isn't known.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators import cleaning
 from ..schemas import CLEANED_CORE_COLUMNS, MANIFEST_SCHEMA, RAW_SCHEMA
-from ..sources.tables import new_version_id, work_root
+from ..sources.files import exists
+from ..sources.tables import cut_lineage, new_version_id, work_root
 
 STATE_SCHEMA = StructType([StructField(c, StringType()) for c in cleaning.FEED_COLUMNS])
 
@@ -43,38 +44,59 @@ def state_part(inspection_id: Column) -> Column:
     return F.pmod(F.xxhash64(F.substring(inspection_id, 1, 4)), F.lit(PARTS)).cast("int")
 
 
-def _log(table_root: str) -> str:
-    return f"{table_root.rstrip('/')}/{STATE_TABLE}/_commits"
-
-
-def _commits(spark: SparkSession, table_root: str) -> DataFrame | None:
-    try:
-        return spark.read.schema("batch long, part int, path string").json(_log(table_root))
-    except Exception:  # no commits yet
-        return None
+COMMITS = "commit string, part int, path string"
 
 
-def _current_paths(spark: SparkSession, table_root: str, parts: list[int] | None = None) -> list[str]:
-    """Current folder of each state partition (the latest commit that wrote it)."""
-    log = _commits(spark, table_root)
-    if log is None:
-        return []
-    if parts is not None:
-        log = log.filter(F.col("part").isin(parts))
-    latest = log.groupBy("part").agg(F.max(F.struct("batch", "path")).alias("l"))
-    return [r[0] for r in latest.select("l.path").collect()]
-
-
-def _committed_batch_ids(spark: SparkSession, table_root: str) -> set[int]:
-    log = _commits(spark, table_root)
-    return set() if log is None else {r[0] for r in log.select("batch").distinct().collect()}
+def _log(table_root: str) -> str:
+    return f"{table_root.rstrip('/')}/{STATE_TABLE}/_commits"
 
 
-def _latest_state(spark: SparkSession, table_root: str, parts: list[int] | None = None) -> DataFrame | None:
-    paths = _current_paths(spark, table_root, parts)
-    if not paths:
-        return None
-    return spark.read.schema(STATE_SCHEMA).parquet(*paths)
+def _current_state(spark: SparkSession, table_root: str, parts: list[int] | None = None) -> DataFrame:
+    """The state's records, or those of some partitions, each from the latest commit that wrote it."""
+    paths = []
+    if exists(spark, _log(table_root)):
+        log = spark.read.schema(COMMITS).json(_log(table_root)).where("part is not null")
+        log = log if parts is None else log.filter(F.col("part").isin(parts))
+        paths = [r.path for r in log.groupBy("part").agg(F.max_by("path", "commit").alias("path")).collect()]
+    return spark.read.schema(STATE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], STATE_SCHEMA)
+
+
+def _ledger(spark: SparkSession, table_root: str, name: str) -> DataFrame:
+    """Files that are ``listed`` by a complete manifest, or ``merged`` (source_file, commit)."""
+    path = f"{table_root.rstrip('/')}/{STATE_TABLE}/{name}"
+    schema = "source_file string, commit string"
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def pending_files(spark: SparkSession, table_root: str) -> DataFrame:
+    """Committed files that aren't merged yet, because they haven't landed or a merge broke off."""
+    merged = _ledger(spark, table_root, "merged")
+    if exists(spark, _log(table_root)):
+        merged = merged.join(spark.read.schema(COMMITS).json(_log(table_root)).select("commit").distinct(), "commit", "left_semi")
+    else:
+        merged = merged.limit(0)
+    return _ledger(spark, table_root, "listed").select("source_file").distinct().join(merged, "source_file", "left_anti")
+
+
+def merge_pending(spark: SparkSession, raw_root: str, table_root: str) -> None:
+    """Merge the pending files that have landed into the state, as one commit."""
+    if not exists(spark, raw_root):
+        return
+    # The landing area is partitioned by source file, so the join prunes the scan to these files.
+    raw = spark.read.schema(RAW_SCHEMA).parquet(raw_root).select(*cleaning.FEED_COLUMNS, "source_file")
+    # Written once: what is merged and what is recorded as merged are the same rows, even if more files land meanwhile.
+    landed = cut_lineage(raw.join(pending_files(spark, table_root), "source_file"))
+    if landed.isEmpty():
+        return
+    commit, base = new_version_id(), f"{table_root.rstrip('/')}/{STATE_TABLE}"
+    records = cleaning.drop_incomplete(cleaning.drop_unused(landed)).withColumn("_part", state_part(F.col("inspection_id")))
+    parts = [r[0] for r in records.select("_part").distinct().collect()]
+    merged = _current_state(spark, table_root, parts).unionByName(records.drop("_part"))
+    merged = cleaning.dedupe_inspections(merged).withColumn("_part", state_part(F.col("inspection_id")))
+    merged.write.partitionBy("_part").parquet(f"{base}/state/{commit}")
+    landed.select("source_file", F.lit(commit).alias("commit")).distinct().write.mode("append").parquet(f"{base}/merged")
+    entries = [(commit, p, f"{base}/state/{commit}/_part={p}") for p in parts] or [(commit, None, None)]
+    spark.createDataFrame(entries, COMMITS).coalesce(1).write.mode("append").json(_log(table_root))
 
 
 def cleaned_from_state(state: DataFrame) -> DataFrame:
@@ -104,34 +126,14 @@ def ingest_incremental(
     (``availableNow``), then return the cleaned table.
 
     ``raw_root`` holds the landed raw rows as Parquet partitioned by
-    ``source_file`` (so a batch reads only its own files); ``manifest_root``
+    ``source_file`` (so a merge reads only its own files); ``manifest_root``
     receives manifest files as runs commit."""
-    done_batches = _committed_batch_ids(spark, table_root)
 
     def process(manifests: DataFrame, batch_id: int) -> None:
-        if batch_id in done_batches:
-            return  # this batch was already merged before a restart
-        # The batch's committed files: bounded by the manifests of one trigger.
-        files = [r[0] for r in manifests.filter(F.coalesce(F.col("upload_complete"), F.lit(False)))
-                 .select(F.explode("files").alias("f")).distinct().collect()]
-        # The landing area is partitioned by source file, so this filter
-        # prunes the scan to the batch's files at planning time.
-        raw = spark.read.schema(RAW_SCHEMA).parquet(raw_root)
-        new_rows = raw.filter(F.col("source_file").isin(files)) if files else raw.limit(0)
-        records = cleaning.drop_incomplete(cleaning.drop_unused(new_rows)) \
-            .withColumn("_part", state_part(F.col("inspection_id"))).persist()
-        parts = [r[0] for r in records.select("_part").distinct().collect()]
-        if parts:
-            old = _latest_state(spark, table_root, parts)
-            merged = records.drop("_part") if old is None else old.unionByName(records.drop("_part"))
-            merged = cleaning.dedupe_inspections(merged).withColumn("_part", state_part(F.col("inspection_id")))
-            folder = f"{table_root.rstrip('/')}/{STATE_TABLE}/batch={batch_id:012d}-{new_version_id()}"
-            merged.write.mode("errorifexists").partitionBy("_part").parquet(folder)
-            spark.createDataFrame([(batch_id, p, f"{folder}/_part={p}") for p in parts],
-                                  "batch long, part int, path string").coalesce(1) \
-                .write.mode("append").json(_log(table_root))
-        records.unpersist()
-        done_batches.add(batch_id)
+        complete = manifests.filter(F.coalesce(F.col("upload_complete"), F.lit(False)))
+        files = complete.select(F.explode("files").alias("source_file"), F.lit(None).cast("string").alias("commit")).distinct()
+        files.write.mode("append").parquet(f"{table_root.rstrip('/')}/{STATE_TABLE}/listed")
+        merge_pending(spark, raw_root, table_root)
 
     reader = spark.readStream.schema(MANIFEST_SCHEMA)
     if max_files_per_trigger:
@@ -144,10 +146,8 @@ def ingest_incremental(
         .start()
     )
     query.awaitTermination()
-    state = _latest_state(spark, table_root)
-    if state is None:
-        state = spark.createDataFrame([], STATE_SCHEMA)
-    return cleaned_from_state(state)
+    merge_pending(spark, raw_root, table_root)  # files that landed after their manifest
+    return cleaned_from_state(_current_state(spark, table_root))
 
 
 def default_checkpoint(spark: SparkSession, name: str) -> str:

@@ -3,43 +3,34 @@ and event name; later repeats are ignored, across batches and restarts.
 
 Each micro-batch reduces its events to one candidate per (date, event) (the
 earliest ts, then the smallest event_id), drops keys already accepted, and
-appends the rest to the accepted-events table under its batch id.  The
-accepted table is the deduplication state; it survives restarts together
-with the stream checkpoint, and a replayed batch is detected by its id.
+appends the rest to the accepted-events table.  That table is the deduplication
+state: events that are read again, after a failure or from a new checkpoint
+folder, find their keys in it and add nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.monitoring import dedupe_stage_events
 from ..schemas import STAGE_EVENT_SCHEMA
-from pyspark.sql.types import LongType, StructField, StructType
+from ..sources.files import exists
 
 
-def _accepted(spark: SparkSession, table_root: str) -> DataFrame | None:
-    try:
-        schema = StructType(STAGE_EVENT_SCHEMA.fields + [StructField("batch", LongType())])
-        return spark.read.schema(schema).parquet(f"{table_root}/accepted_events")
-    except Exception:  # nothing accepted yet
-        return None
+def accepted_events(spark: SparkSession, table_root: str) -> DataFrame:
+    """The events accepted so far."""
+    path = f"{table_root.rstrip('/')}/accepted_events"
+    return spark.read.schema(STAGE_EVENT_SCHEMA).parquet(path) if exists(spark, path) else spark.createDataFrame([], STAGE_EVENT_SCHEMA)
 
 
 def dedupe_stage_event_stream(spark: SparkSession, events_root: str, table_root: str, checkpoint: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the dedup stream over event files until caught up; return the accepted events."""
-    table_root = table_root.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        acc = _accepted(spark, table_root)
-        if acc is not None and acc.filter(F.col("batch") == batch_id).limit(1).count() > 0:
-            return  # replay of a batch that was already appended
-        first = dedupe_stage_events(batch)
-        if acc is not None:
-            first = first.join(acc.select("date", "event"), ["date", "event"], "left_anti")
-        first.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append") \
-            .parquet(f"{table_root}/accepted_events")
+        known = accepted_events(spark, table_root).select("date", "event")
+        first = dedupe_stage_events(batch).join(known, ["date", "event"], "left_anti").select(batch.columns)
+        first.write.mode("append").parquet(f"{table_root.rstrip('/')}/accepted_events")
 
     reader = spark.readStream.schema(STAGE_EVENT_SCHEMA)
     if max_files_per_trigger:
@@ -47,7 +38,4 @@ def dedupe_stage_event_stream(spark: SparkSession, events_root: str, table_root:
     q = (reader.parquet(events_root).writeStream.foreachBatch(process)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    acc = _accepted(spark, table_root)
-    if acc is None:
-        return spark.createDataFrame([], STAGE_EVENT_SCHEMA)
-    return acc.drop("batch")
+    return accepted_events(spark, table_root)
