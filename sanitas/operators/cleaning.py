@@ -204,13 +204,14 @@ def hand_hygiene_flag(df: DataFrame, codes=None) -> DataFrame:
     return df.withColumn("hand_hygiene_flag", fcodes.has_any(F.col("violation_codes"), codes))
 
 
-def cleaned_core(raw: DataFrame, tokenizer: str = "headers") -> DataFrame:
+def cleaned_core(raw: DataFrame, tokenizer: str = "headers", batch: tuple[str, ...] = ()) -> DataFrame:
     """Raw records -> the sixteen-column cleaned inspection table (one row per
-    valid inspection id)."""
-    df = drop_incomplete(drop_unused(raw))
+    valid inspection id).  With ``batch`` columns, which come first, the rows of
+    each of their values are cleaned by themselves."""
+    df = drop_incomplete(raw.select(*batch, *FEED_COLUMNS))
     # Whole-row repeats do not change which row is smallest per id, so the
     # distinct step folds into the per-id aggregate (no extra exchange).
-    df = dedupe_inspections(df)
+    df = dedupe_by_key(df, [*batch, "inspection_id"], earliest_date_order())
     df = valid_ids(df)
     df = clean_zip(df)
     df = clean_coordinates(df)
@@ -222,7 +223,7 @@ def cleaned_core(raw: DataFrame, tokenizer: str = "headers") -> DataFrame:
     df = parse_inspection_date(df)
     df = tokenize_violations(df, tokenizer)
     from ..schemas import CLEANED_CORE_COLUMNS
-    return df.select(*CLEANED_CORE_COLUMNS)
+    return df.select(*batch, *CLEANED_CORE_COLUMNS)
 
 
 def clean_inspections(raw: DataFrame, tokenizer: str = "headers") -> DataFrame:

@@ -212,3 +212,37 @@ def review_category_counts(reviews: DataFrame, k: int = 20) -> DataFrame:
     )
     order = [F.col("restaurant_count").desc(), F.col("title").asc()]
     return _ranked_top(counts, order, k).select("rank", "title", "restaurant_count").orderBy("rank")
+
+
+PLACE_FIELDS = ["formatted_address", "rating", "price_level", "user_ratings_total", "business_status", "types"]
+
+
+def restaurant_place_lookup(cleaned: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every distinct restaurant with the place that its name and ZIP were looked up as.
+
+    The first result of the latest response counts.  A restaurant without a usable response or
+    result stays, with NULLs; one whose first result isn't a restaurant is left out."""
+    restaurants = cleaned.filter(F.col("facility_type") == "restaurant").select("dba_name", "address", "zip", "state").distinct()
+    latest = _latest(responses.withColumn("query", F.lower("query"))).withColumn("j", F.from_json("body", PLACE_RESULT_SCHEMA))
+    places = latest.select("query", F.when(F.col("j.status") == "OK", F.try_element_at("j.results", F.lit(1))).alias("r"))
+    looked_up = restaurants.withColumn("query", F.lower(F.concat_ws(" ", "dba_name", "zip"))).join(places, "query", "left")
+    kept = looked_up.filter(F.col("r").isNull() | F.coalesce(F.array_contains("r.types", "restaurant"), F.lit(False)))
+    return kept.select("dba_name", "address", "zip", "state", F.col("r.place_id").alias("place_id"), F.col("r.name").alias("matched_name"), *[F.col(f"r.{c}").alias(c) for c in PLACE_FIELDS])
+
+
+def outcomes_by_review_profile(cleaned: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Restaurants, inspections and failures by whether a restaurant is on the review site, and by its price, stars and categories there."""
+    found = reviews.select("dba_name", "zip", "rating", "price", F.array_distinct("categories").alias("categories"), F.lit(True).alias("matched"))
+    visits = cleaned.filter(F.col("facility_type") == "restaurant").select("dba_name", "zip", (F.col("results") == "fail").alias("failed"))
+    # counted per restaurant first, so that a chain's visits are few rows before the join
+    per = visits.groupBy("dba_name", "zip").agg(F.count("*").alias("n"), F.count_if("failed").alias("fails")).join(found, ["dba_name", "zip"], "left")
+
+    def segment(attribute: str, value: Column) -> Column:
+        return F.struct(F.lit(attribute).alias("attribute"), value.alias("value"))
+
+    segments = F.concat(
+        F.array(segment("match", F.when(F.col("matched"), "matched").otherwise("unmatched")), segment("price", F.col("price")), segment("rating", F.floor("rating").cast("string"))),
+        F.coalesce(F.transform("categories", lambda c: segment("category", c)), F.array()),
+    )
+    return per.select(F.explode(segments).alias("s"), "n", "fails").select("s.*", "n", "fails").filter("value is not null").groupBy("attribute", "value").agg(
+        F.count("*").alias("restaurants"), F.sum("n").alias("inspections"), F.sum("fails").alias("failed_inspections"), (F.sum("fails") / F.sum("n")).alias("fail_share"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules
@@ -43,15 +43,53 @@ def chunk_panels(metrics: DataFrame, start: str = rules.PANEL_START, end: str =
     )
 
 
-def chunk_metrics_from_pages(pages: DataFrame) -> DataFrame:
-    """One metrics row per extracted chunk from per-page fetch records
-    (run_id, offset, rows, dropped, seconds, delayed, skipped, write_skipped, ts)."""
-    return pages.groupBy("run_id", "offset").agg(
-        F.sum("rows").cast("bigint").alias("rows_extracted"),
-        F.sum("dropped").cast("bigint").alias("rows_dropped"),
-        F.sum("seconds").alias("chunk_duration_seconds"),
-        F.bool_or("delayed").alias("delay_applied"),
-        F.bool_or("skipped").alias("fetch_skipped"),
-        F.bool_or("write_skipped").alias("gcs_write_skipped"),
-        F.max("ts").alias("timestamp"),
+def chunk_metrics_from_pages(fetches: DataFrame) -> DataFrame:
+    """One metrics row per extracted chunk from the log of fetch attempts.
+
+    Row counts and flags come from the first attempt that succeeded, the duration from all
+    attempts.  A chunk without a successful attempt counts as skipped, with no rows."""
+    worked = ~F.col("fetch_skipped")
+    first = F.min(F.when(worked, F.struct("attempt", "fetch_id", "rows_received", "rows_dropped", "delay_applied", "write_skipped")))
+    chunks = fetches.groupBy("run_id", "offset").agg(first.alias("f"), F.sum("seconds").alias("seconds"), F.max("logged_at").alias("timestamp"))
+    return chunks.select(
+        "run_id", "offset",
+        F.coalesce(F.col("f.rows_received") - F.col("f.rows_dropped"), F.lit(0)).alias("rows_extracted"),
+        F.coalesce("f.rows_dropped", F.lit(0)).alias("rows_dropped"),
+        F.col("seconds").alias("chunk_duration_seconds"),
+        F.coalesce("f.delay_applied", F.lit(False)).alias("delay_applied"),
+        F.col("f").isNull().alias("fetch_skipped"),
+        F.coalesce("f.write_skipped", F.lit(False)).alias("gcs_write_skipped"),
+        "timestamp",
     )
+
+
+STAGES = ("extractor", "cleaner", "loader")
+
+
+def run_status(manifests: DataFrame, landed: DataFrame, events: DataFrame) -> DataFrame:
+    """Per landing run date: its runs, the files they list, which of those are absent, files that no
+    complete manifest commits, and how far the three processing stages got.
+
+    ``landed`` has path and landed_at.  Each input is reduced to one row for each date or file before
+    it is joined."""
+    complete = F.coalesce("upload_complete", F.lit(False))
+    runs = manifests.groupBy("run_date").agg(F.count_distinct("run_id").alias("runs"), F.count_distinct(F.when(complete, F.col("run_id"))).alias("complete_runs"))
+    listed = manifests.filter(complete).select("run_date", F.explode("files").alias("path")).distinct()
+    present = landed.select("path").distinct().withColumn("here", F.lit(True))
+    files = listed.join(present, "path", "left").groupBy("run_date").agg(F.count("*").alias("listed_files"), F.count_if(F.col("here").isNull()).alias("absent_files"))
+    in_folder = landed.withColumn("run_date", valid_date(F.split_part("path", F.lit("/"), F.lit(2))))
+    committed = listed.select("path").distinct().withColumn("committed", F.lit(True))
+    folders = in_folder.join(committed, "path", "left").groupBy("run_date").agg(F.count_if(F.col("committed").isNull()).alias("uncommitted_files"), F.max("landed_at").alias("last_landed_at"))
+    done = [F.min(F.when(F.col("event") == f"{s}_completed", F.col("ts"))).alias(f"{s}_completed_at") for s in STAGES]
+    stages = events.withColumn("run_date", valid_date(F.col("date"))).groupBy("run_date").agg(*done)
+    out = runs
+    for part in (files, folders, stages):
+        out = out.join(part, "run_date", "full")
+    counts = ["runs", "complete_runs", "listed_files", "absent_files", "uncommitted_files"]
+    waiting = F.coalesce(*[F.when(F.col(f"{s}_completed_at").isNull(), s) for s in STAGES])
+    return out.filter("run_date is not null").select(
+        "run_date", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], "last_landed_at", *[f"{s}_completed_at" for s in STAGES], waiting.alias("waiting_for"))
+
+
+def valid_date(text: Column) -> Column:
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(text))

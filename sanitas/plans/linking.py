@@ -278,3 +278,47 @@ c AS (SELECT title, count(*) AS restaurant_count FROM t WHERE title IS NOT NULL
 SELECT row_number() OVER (ORDER BY restaurant_count DESC, title) AS rank, title, restaurant_count
 FROM c ORDER BY restaurant_count DESC, title LIMIT 20
 """
+
+
+def restaurant_place_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return L.restaurant_place_lookup(cleaned(spark, root), read_table(spark, root, "place_responses"))
+
+
+RESTAURANT_PLACE_LOOKUP_SQL = with_cleaned("""
+, latest AS (
+  SELECT lower(query) AS query, body FROM place_responses
+  QUALIFY row_number() OVER (PARTITION BY lower(query) ORDER BY fetched_at DESC, body DESC) = 1
+),
+places AS (
+  SELECT query, CASE WHEN j->>'$.status' = 'OK' THEN j->'$.results[0]' END AS r
+  FROM (SELECT query, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j FROM latest)
+),
+restaurants AS (SELECT DISTINCT dba_name, address, zip, state FROM cleaned WHERE facility_type = 'restaurant')
+SELECT dba_name, address, zip, state, r->>'$.place_id' AS place_id, r->>'$.name' AS matched_name,
+       r->>'$.formatted_address' AS formatted_address, TRY_CAST(r->>'$.rating' AS DOUBLE) AS rating,
+       TRY_CAST(r->>'$.price_level' AS BIGINT) AS price_level, TRY_CAST(r->>'$.user_ratings_total' AS BIGINT) AS user_ratings_total,
+       r->>'$.business_status' AS business_status, CAST(json_extract(r, '$.types') AS VARCHAR[]) AS types
+FROM restaurants LEFT JOIN places ON query = lower(dba_name || ' ' || zip)
+WHERE r IS NULL OR coalesce(list_contains(CAST(json_extract(r, '$.types') AS VARCHAR[]), 'restaurant'), false)
+""")
+
+
+def outcomes_by_review_profile(spark: SparkSession, root: str) -> DataFrame:
+    return L.outcomes_by_review_profile(cleaned(spark, root), attach_review_lookup(spark, root))
+
+
+OUTCOMES_BY_REVIEW_PROFILE_SQL = with_cleaned(f""", {_REVIEWS.strip()},
+v AS (
+  SELECT c.dba_name, c.zip, c.results = 'fail' AS failed, r.dba_name IS NOT NULL AS matched, r.price, r.rating, r.categories
+  FROM cleaned c LEFT JOIN reviews r ON r.dba_name = c.dba_name AND r.zip = c.zip WHERE facility_type = 'restaurant'
+),
+s AS (
+  SELECT 'match' AS attribute, CASE WHEN matched THEN 'matched' ELSE 'unmatched' END AS value, * FROM v
+  UNION ALL SELECT 'price', price, * FROM v
+  UNION ALL SELECT 'rating', CAST(CAST(floor(rating) AS BIGINT) AS VARCHAR), * FROM v
+  UNION ALL SELECT 'category', unnest(list_distinct(categories)), * FROM v
+)
+SELECT attribute, value, count(DISTINCT (dba_name, zip)) AS restaurants, count(*) AS inspections,
+       count(*) FILTER (WHERE failed) AS failed_inspections, count(*) FILTER (WHERE failed) / count(*) AS fail_share
+FROM s WHERE value IS NOT NULL GROUP BY attribute, value
+""")

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import cleaning, monitoring as I, quality
 from ..sources import landing
-from ..sources.tables import dataset_root, publish, read_table
+from ..sources.tables import PART, dataset_root, publish, read_table, write_parts
 from .inspections import raw
 
 
@@ -178,3 +179,68 @@ def _service_table_sql() -> str:
 
 
 CLEAN_INSPECTIONS_SQL = _service_table_sql()
+
+
+def load_cleaned_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Each run date's committed rows, cleaned by themselves, as a part of one growing table.  Loading
+    a date again replaces its part and touches no other."""
+    committed = landing.committed_rows(raw(spark, root), read_table(spark, root, "manifests"))
+    batches = cleaning.cleaned_core(committed, batch=("run_date",))
+    return write_parts(batches.withColumn(PART, F.col("run_date").cast("string")), "cleaned_batches", dataset_root(spark, root))
+
+
+def chunk_metrics_from_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Chunk metrics rebuilt from the log of page fetches and put into the metrics table, run by run."""
+    metrics = I.chunk_metrics_from_pages(read_table(spark, root, "page_fetches"))
+    return write_parts(metrics.withColumn(PART, F.col("run_id")), "chunk_metrics", dataset_root(spark, root))
+
+
+CHUNK_METRICS_FROM_PAGES_SQL = """
+WITH firsts AS (
+  SELECT * FROM page_fetches WHERE NOT fetch_skipped
+  QUALIFY row_number() OVER (PARTITION BY run_id, "offset" ORDER BY attempt, fetch_id) = 1
+),
+chunks AS (
+  SELECT run_id, "offset", sum(seconds) AS seconds, max(logged_at) AS "timestamp" FROM page_fetches GROUP BY ALL
+)
+SELECT c.run_id, c."offset", coalesce(f.rows_received - f.rows_dropped, 0) AS rows_extracted,
+       coalesce(f.rows_dropped, 0) AS rows_dropped, c.seconds AS chunk_duration_seconds,
+       coalesce(f.delay_applied, false) AS delay_applied, f.run_id IS NULL AS fetch_skipped,
+       coalesce(f.write_skipped, false) AS gcs_write_skipped, c."timestamp"
+FROM chunks c LEFT JOIN firsts f ON f.run_id = c.run_id AND f."offset" = c."offset"
+"""
+
+
+def run_status(spark: SparkSession, root: str) -> DataFrame:
+    """The health of every landing run date."""
+    return I.run_status(read_table(spark, root, "manifests"), read_table(spark, root, "landed_files").select("path", "landed_at"), read_table(spark, root, "stage_events"))
+
+
+RUN_STATUS_SQL = """
+WITH listed AS (SELECT DISTINCT run_date, unnest(files) AS path FROM manifests WHERE upload_complete),
+folders AS (
+  SELECT CASE WHEN regexp_full_match(split_part(path, '/', 2), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_cast(split_part(path, '/', 2) AS DATE) END AS run_date, path, landed_at FROM landed_files
+),
+ev AS (
+  SELECT CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(date AS DATE) END AS run_date, event, ts
+  FROM stage_events
+),
+dates AS (SELECT run_date FROM manifests UNION SELECT run_date FROM folders UNION SELECT run_date FROM ev),
+found AS (
+  SELECT d.run_date,
+    (SELECT count(DISTINCT run_id) FROM manifests m WHERE m.run_date = d.run_date) AS runs,
+    (SELECT count(DISTINCT run_id) FROM manifests m WHERE m.run_date = d.run_date AND upload_complete) AS complete_runs,
+    (SELECT count(*) FROM listed l WHERE l.run_date = d.run_date) AS listed_files,
+    (SELECT count(*) FROM listed l WHERE l.run_date = d.run_date AND path NOT IN (SELECT path FROM landed_files)) AS absent_files,
+    (SELECT count(*) FROM folders f WHERE f.run_date = d.run_date AND path NOT IN (SELECT path FROM listed)) AS uncommitted_files,
+    (SELECT max(landed_at) FROM folders f WHERE f.run_date = d.run_date) AS last_landed_at,
+    (SELECT min(ts) FROM ev WHERE ev.run_date = d.run_date AND event = 'extractor_completed') AS extractor_completed_at,
+    (SELECT min(ts) FROM ev WHERE ev.run_date = d.run_date AND event = 'cleaner_completed') AS cleaner_completed_at,
+    (SELECT min(ts) FROM ev WHERE ev.run_date = d.run_date AND event = 'loader_completed') AS loader_completed_at
+  FROM dates d WHERE d.run_date IS NOT NULL
+)
+SELECT *, CASE WHEN extractor_completed_at IS NULL THEN 'extractor' WHEN cleaner_completed_at IS NULL THEN 'cleaner'
+               WHEN loader_completed_at IS NULL THEN 'loader' END AS waiting_for
+FROM found
+"""

@@ -41,6 +41,26 @@ CHUNK_METRICS_SCHEMA = StructType([
     StructField("timestamp", TimestampType()),
 ])
 
+LANDED_FILE_SCHEMA = StructType([
+    StructField("path", StringType()),
+    StructField("content", StringType()),
+    StructField("landed_at", TimestampType()),
+])
+
+PAGE_FETCH_SCHEMA = StructType([
+    StructField("fetch_id", LongType()),
+    StructField("run_id", LongType()),
+    StructField("offset", LongType()),
+    StructField("attempt", LongType()),
+    StructField("rows_received", LongType()),
+    StructField("rows_dropped", LongType()),
+    StructField("seconds", DoubleType()),
+    StructField("delay_applied", BooleanType()),
+    StructField("fetch_skipped", BooleanType()),
+    StructField("write_skipped", BooleanType()),
+    StructField("logged_at", TimestampType()),
+])
+
 STAGE_EVENT_SCHEMA = StructType([
     StructField("event_id", LongType()),
     StructField("ts", TimestampType()),
@@ -70,7 +90,9 @@ CODE_SHEET_SCHEMA = StructType([
 TABLE_SCHEMAS = {
     "raw_inspections": RAW_SCHEMA,
     "manifests": MANIFEST_SCHEMA,
+    "landed_files": LANDED_FILE_SCHEMA,
     "chunk_metrics": CHUNK_METRICS_SCHEMA,
+    "page_fetches": PAGE_FETCH_SCHEMA,
     "stage_events": STAGE_EVENT_SCHEMA,
     "place_responses": LOOKUP_RESPONSE_SCHEMA,
     "review_responses": LOOKUP_RESPONSE_SCHEMA,

@@ -9,6 +9,8 @@ import pandas as pd
 
 
 def cell(v):
+    if v is pd.NaT:
+        return "None"
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, datetime.datetime):
