@@ -2,8 +2,10 @@
 
 A gear hash rolls over the bytes of a text and ends a chunk after a word where some
 of its bits are zero.  The ends follow from the last 16 bytes alone, so a passage
-falls into the same chunks wherever it stands.  The document with the smallest id
-keeps a chunk; elsewhere, runs of chunks that are kept before are cut out.
+falls into the same chunks wherever it stands.  What is looked for elsewhere are pairs of
+neighbouring chunks: a text isn't cut because each of its phrases stands somewhere, but
+only where they stand together.  The document with the smallest id keeps a pair;
+elsewhere, runs of pairs that are kept before are cut out.
 """
 
 from __future__ import annotations
@@ -55,36 +57,35 @@ def chunk_ends(raw: bytes) -> list[int]:
     return kept
 
 
-def chunks(raw: bytes) -> list[tuple[int, int, int]]:
-    """Start, end and digest of each chunk of a text."""
+def pairs(raw: bytes) -> list[tuple[int, int, int]]:
+    """Start, end and digest of each two neighbouring chunks of a text; a lone chunk counts as a pair."""
     ends = chunk_ends(raw)
-    return [(a, b, xxhash.xxh3_64_intdigest(raw[a:b].rstrip()) - (1 << 63)) for a, b in zip([0, *ends], ends, strict=False)]
+    bounds = zip([0, *ends[:-2]], ends[1:], strict=True) if len(ends) > 1 else [(0, end) for end in ends]
+    return [(a, b, xxhash.xxh3_64_intdigest(raw[a:b].rstrip()) - (1 << 63)) for a, b in bounds]
 
 
 def cut_out(text: str, elsewhere: set[int]) -> str:
-    """The text without long runs of chunks that stand in ``elsewhere`` or earlier in the text."""
-    raw, seen, out = text.encode(), set(), []
-    run, held = 0, []  # repeated chunks in a row, kept if the run ends up short
-    for start, end, digest in [*chunks(raw), (len(raw), len(raw), None)]:
-        if digest is not None and (digest in elsewhere or digest in seen):
-            run += end - start
-            held.append(raw[start:end])
+    """The text without long runs of chunk pairs that stand in ``elsewhere`` or earlier in the text."""
+    raw, first, out, kept = text.encode(), {}, [], 0
+    start = end = 0  # of the present run of repeated pairs
+    for k, (a, b, digest) in enumerate([*pairs(raw), (len(raw), len(raw), None)]):
+        if digest is not None and (digest in elsewhere or k - first.setdefault(digest, k) > 1):  # a pair doesn't repeat itself by overlapping
+            start, end = a if end <= a else start, b
             continue
-        if run < RUN_BYTES:
-            out += held
-        run, held = 0, []
-        out.append(raw[start:end])
-        seen.add(digest)
-    return b"".join(out).decode()
+        if end - start >= RUN_BYTES:
+            out.append(raw[kept:start])
+            kept = end
+        start = end = 0
+    return b"".join([*out, raw[kept:]]).decode()
 
 
-def chunk_digests(docs: DataFrame) -> DataFrame:
-    """The distinct chunk digests of each document (digest, id)."""
+def pair_digests(docs: DataFrame) -> DataFrame:
+    """The distinct digests of each document's chunk pairs (digest, id)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            found = [np.unique(np.array([c[2] for c in chunks(t.as_py().encode())], np.int64)) for t in batch.column(1)]
+            found = [np.unique(np.array([p[2] for p in pairs(t.as_py().encode())], np.int64)) for t in batch.column(1)]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.repeat(ids, [len(f) for f in found]))], ["digest", "id"])
 
@@ -103,7 +104,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     place there.  Rows that share a doc_id count as one document.  Rows without an id are
     only freed of their own repeats; null texts stay null, and a text may end up empty.
     """
-    found = stored(chunk_digests(docs))
+    found = stored(pair_digests(docs))
     shared = found.groupBy("digest").agg(F.min("id").alias("keeper"), F.max("id").alias("last")).where("keeper < last")
     again = found.join(shared, "digest").where("id > keeper").groupBy("id").agg(F.collect_set("digest").alias("elsewhere"))
     rows = docs.select(F.struct("*").alias("row"))

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from sanitas.llm.substring_dedup import LEAST_BYTES, PIECE, chunk_ends, remove_repeats
+from sanitas.llm.substring_dedup import LEAST_BYTES, PIECE, chunk_ends, cut_out, remove_repeats
 
 
 def words(rng, n):
@@ -46,6 +46,23 @@ def test_shared_passages_stay_once(spark):
     assert all(p in left for p in passages), "one copy of each passage is kept whole"
 
 
+def test_phrases_that_never_stand_together_are_no_passage(spark):
+    rng = random.Random(4)
+    text = words(rng, 300)
+    ends = chunk_ends(text.encode())
+    phrases = [text[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+    others = [f"{words(rng, 60)} {p}{words(rng, 60)}" for p in phrases]
+    df = spark.createDataFrame([*enumerate(others), (len(others), text)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeats(df).collect()} == dict(enumerate([*others, text]))
+
+
+def test_repeats_within_a_text_go_but_the_first():
+    text = words(random.Random(5), 60) + " "
+    assert cut_out(text, set()) == text
+    left = cut_out(text * 4, set())
+    assert left.startswith(text) and len(left) < 1.5 * len(text)
+
+
 def test_odd_rows(spark, odd_docs):
     text = words(random.Random(3), 80)
     odd = odd_docs.drop("source").union(spark.createDataFrame([(20, text, "en", 1), (20, text, "en", 1), (21, text, None, 2), (None, f"{text} {text}", None, 30)], "doc_id long, text string, lang string, id int"))
