@@ -7,10 +7,10 @@ best two sizes nearly agree, the document is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .shared import in_slices, read_table
 
 UNKNOWN = "und"
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+NOT_LETTERS = regex.compile(r"\P{L}+")
 #: The sample that a dictionary is made of: texts a language, bytes of each, bytes in all.
 SAMPLE_TEXTS, TEXT_BYTES, DICTIONARY_BYTES = 64, 2_000, 112_000
 #: Bytes compressed at a time, so that long documents lean on the dictionary and not on themselves.
@@ -43,7 +43,8 @@ def language_samples(labelled: DataFrame) -> dict[str, bytes]:
     rows = labelled.where("text is not null and lang is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id")
     chosen = rows.select("lang", "doc_id").withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_TEXTS)
-    texts = rows.select("doc_id", "lang", F.substring("text", 1, TEXT_BYTES).alias("text")).join(chosen, ["doc_id", "lang"])
+    # 64 ids a language go to the texts, and not the texts to the ids
+    texts = rows.select("doc_id", "lang", F.substring("text", 1, TEXT_BYTES).alias("text")).join(F.broadcast(chosen), ["doc_id", "lang"])
     found: dict[str, list[bytes]] = {}
     for row in texts.orderBy("lang", "place", "text").collect():
         found.setdefault(row.lang, []).append(letters(row.text)[:TEXT_BYTES])
@@ -76,7 +77,9 @@ class Classifier:
 
 
 def predict_language(docs: DataFrame, samples: dict[str, bytes], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The language of every whole text: id, ``lang_pred``, ``score`` and ``accepted``, as Classifier.judge has them."""
+    """The language of every whole text: id, ``lang_pred``, ``score`` and ``accepted``, as Classifier.judge has them.
+
+    There is one row for each input row, repeated or not; other columns are not read."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = Classifier(samples)
@@ -90,7 +93,9 @@ def predict_language(docs: DataFrame, samples: dict[str, bytes], id_col: str = "
 
 
 def recognised(docs: DataFrame, samples: dict[str, bytes], text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, with all columns, whose language is accepted."""
+    """The rows of ``docs``, repeated ones too, with all columns, whose language is accepted.
+
+    Rows whose text is null, empty or without a letter are dropped."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = Classifier(samples)

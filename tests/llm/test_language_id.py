@@ -1,6 +1,6 @@
 """Held-out accuracy and defined results for odd rows."""
 
-from sanitas.llm.language_id import document_languages, language_samples, predict_language
+from sanitas.llm.language_id import Classifier, document_languages, language_samples, predict_language
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -14,6 +14,12 @@ def test_held_out_accuracy(spark, sf001):
     assert sum(r.accepted for r in rows) >= 0.98 * len(rows)
 
 
+def test_numerals_are_no_letters():
+    judge = Classifier({"en": b"the and", "de": b"der und"}).judge
+    assert all(judge(t) == ("und", 0.0, False) for t in ("½", "²³ Ⅷ 4", "", None, "_-_ 😀"))
+    assert judge("½ a")[0] != "und"
+
+
 def test_odd_rows(spark, odd_docs):
     samples = {"en": b"the hello big world text end here ties word", "de": b"und der die das nicht ist ein"}
     got = predict_language(odd_docs, samples).collect()
