@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .shared import Memo, in_slices, read_table, tokenizer_file
+from .shared import Memo, in_slices, read_table, sized_slices, tokenizer_file
 
 
 def byte_alphabet() -> list[str]:
@@ -50,7 +50,7 @@ class WordBpe:
         self.word = regex.compile(split["pattern"]["Regex"])
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.letters = byte_alphabet()
-        self.chunks = Memo(self.encode_chunk)
+        self.chunks = Memo(self.encode_chunk, 250_000)
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word: merge the adjacent pair of lowest rank, leftmost first, until none is left."""
@@ -116,7 +116,8 @@ def encode_words(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = loaded(path)
-        for batch in in_slices(batches):
+        bpe.chunks.clear()  # what one task remembers isn't held on to by the next
+        for batch in sized_slices(in_slices(batches)):
             ids = [bpe.encode(t or "") for t in batch.column(1).to_pylist()]
             decoded = [bpe.decode(i) for i in ids]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["id", "ids", "decoded"])
