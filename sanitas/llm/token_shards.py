@@ -12,7 +12,6 @@ Spark commits it like any other output and any store that Spark writes to will d
 from __future__ import annotations
 
 import json
-import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -36,6 +35,8 @@ BLOCK = 1 << 18
 SHARD_TOKENS = 2_000_000
 #: Marks that follow words; a byte-level tokenizer parts them from letters.
 MARKS = ".,;:!?\n"
+#: White space besides spaces and line ends.
+OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 
 
 def packed(ones: np.ndarray) -> pa.BooleanArray:
@@ -155,8 +156,9 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([r"[^\S \n]", r"\s ", *special]))
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Strings of texts that can't be parted at every space: runs of white space, other white space, special tokens.
+        self.whole = ["  ", "\n ", *OTHER_SPACES, *special]
         self.letters = dict(enumerate(byte_alphabet()))
         self.later = Memo(self.piece, 1_000_000)
         self.marks = Memo(self.direct)
@@ -175,7 +177,7 @@ class ChunkEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 16-bit integers."""
-        if self.whole.search(text):
+        if any(s in text for s in self.whole):  # much faster than one pattern for all
             return self.direct(text)
         first, *rest = text.split(" ")
         return self.direct(first) + b"".join(map(self.later.__getitem__, rest))
