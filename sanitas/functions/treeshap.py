@@ -1,97 +1,84 @@
-"""Exact path-dependent TreeSHAP (Lundberg, Erion and Lee, 2018, algorithm 2)
-for one tree and one feature vector.
+"""Exact path-dependent Shapley values of tree ensembles (Lundberg, Erion and Lee, 2018), for many rows at once.
 
 A tree is given as parallel arrays indexed by node: left and right child
 (-1 for a leaf), split feature, threshold or left categories, leaf value and
-cover (training weight reaching the node).  ``shap_tree`` adds the tree's
-Shapley contributions for ``x`` into ``phi``; together with the tree's
-expected value (cover-weighted mean of its leaves) they sum to the tree's
-prediction for ``x``.
+cover (training weight reaching the node).
+
+A leaf is reached by the rows that pass the tests on its path.  What it adds to each feature's
+share depends only on which of the path's few features pass, so it is worked out once for
+all combinations; a batch of rows then looks its own up.
 """
 
 from __future__ import annotations
 
-
-def goes_left(x, feature: int, threshold: float, left_categories) -> bool:
-    v = x[feature]
-    if left_categories is not None:
-        return float(v) in left_categories
-    return v <= threshold
-
-
-def _extend(m, depth, zero, one, feature):
-    m[depth] = [feature, zero, one, 1.0 if depth == 0 else 0.0]
-    for i in range(depth - 1, -1, -1):
-        m[i + 1][3] += one * m[i][3] * (i + 1) / (depth + 1)
-        m[i][3] = zero * m[i][3] * (depth - i) / (depth + 1)
-
-
-def _unwind(m, depth, idx):
-    one, zero = m[idx][2], m[idx][1]
-    nxt = m[depth][3]
-    for i in range(depth - 1, -1, -1):
-        if one != 0:
-            tmp = m[i][3]
-            m[i][3] = nxt * (depth + 1) / ((i + 1) * one)
-            nxt = tmp - m[i][3] * zero * (depth - i) / (depth + 1)
-        else:
-            m[i][3] = m[i][3] * (depth + 1) / (zero * (depth - i))
-    for i in range(idx, depth):
-        m[i][0], m[i][1], m[i][2] = m[i + 1][0], m[i + 1][1], m[i + 1][2]
-
-
-def _unwound_sum(m, depth, idx):
-    one, zero = m[idx][2], m[idx][1]
-    nxt = m[depth][3]
-    total = 0.0
-    for i in range(depth - 1, -1, -1):
-        if one != 0:
-            tmp = nxt * (depth + 1) / ((i + 1) * one)
-            total += tmp
-            nxt = m[i][3] - tmp * zero * (depth - i) / (depth + 1)
-        else:
-            total += (m[i][3] / zero) / ((depth - i) / (depth + 1))
-    return total
-
-
-def shap_tree(tree: dict, x, phi, scale: float = 1.0) -> None:
-    left, right, feat = tree["left"], tree["right"], tree["feature"]
-    thr, cats, value, cover = tree["threshold"], tree["categories"], tree["value"], tree["cover"]
-
-    def recurse(node, depth, parent, zero, one, feature):
-        m = [list(e) for e in parent[:depth]] + [[0, 0.0, 0.0, 0.0] for _ in range(len(parent) - depth + 1)]
-        _extend(m, depth, zero, one, feature)
-        if left[node] < 0:
-            for i in range(1, depth + 1):
-                w = _unwound_sum(m, depth, i)
-                phi[m[i][0]] += scale * w * (m[i][2] - m[i][1]) * value[node]
-            return
-        f = feat[node]
-        hot, cold = (left[node], right[node]) if goes_left(x, f, thr[node], cats[node]) else (right[node], left[node])
-        in_zero, in_one = 1.0, 1.0
-        idx = next((k for k in range(depth + 1) if m[k][0] == f), None)
-        if idx is not None:
-            in_zero, in_one = m[idx][1], m[idx][2]
-            _unwind(m, depth, idx)
-            depth -= 1
-        w = cover[node]
-        recurse(hot, depth + 1, m, cover[hot] / w * in_zero, in_one, f)
-        recurse(cold, depth + 1, m, cover[cold] / w * in_zero, 0.0, f)
-
-    recurse(0, 0, [[0, 0.0, 0.0, 0.0]], 1.0, 1.0, -1)
+from math import factorial
+from typing import NamedTuple
+
+import numpy as np
+
+
+class Leaf(NamedTuple):
+    """A leaf's value, the features on its path with their tests, and their shares for every combination of passed tests."""
+
+    value: float
+    features: list[int]
+    tests: list[list[tuple]]
+    shares: np.ndarray
+
+
+def passes(column: np.ndarray, test: tuple) -> np.ndarray:
+    """Which values go the way of the path at a split: its threshold or left categories, and whether the path turns left."""
+    threshold, categories, left = test
+    return (column <= threshold if categories is None else np.isin(column, list(categories))) == left
+
+
+def leaf_shares(value: float, fractions: np.ndarray) -> np.ndarray:
+    """Each feature's share of a leaf's value (columns), for each combination of passed features (rows, as bits).
+
+    ``fractions`` has the part of the training rows that each feature's tests let through."""
+    m = len(fractions)
+    passed = (np.arange(1 << m)[:, None] >> np.arange(m)) & 1
+    shares = np.zeros((1 << m, m))
+    for i in range(m):
+        known = np.zeros((1 << m, m))  # by how many of the other features are known
+        known[:, 0] = 1
+        for j in (j for j in range(m) if j != i):
+            known[:, 1:] = known[:, 1:] * fractions[j] + known[:, :-1] * passed[:, j, None]
+            known[:, 0] *= fractions[j]
+        weights = [factorial(s) * factorial(m - 1 - s) / factorial(m) for s in range(m)]
+        shares[:, i] = value * (passed[:, i] - fractions[i]) * (known @ weights)
+    return shares
+
+
+def leaves(tree: dict) -> list[Leaf]:
+    found, stack = [], [(0, {})]
+    while stack:
+        node, path = stack.pop()
+        if tree["left"][node] < 0:
+            fractions = np.array([f for f, _ in path.values()])
+            found.append(Leaf(tree["value"][node], list(path), [t for _, t in path.values()], leaf_shares(tree["value"][node], fractions)))
+            continue
+        feature = tree["feature"][node]
+        fraction, tests = path.get(feature, (1.0, []))
+        for left, child in ((True, tree["left"][node]), (False, tree["right"][node])):
+            part = tree["cover"][child] / tree["cover"][node]
+            stack.append((child, path | {feature: (fraction * part, [*tests, (tree["threshold"][node], tree["categories"][node], left)])}))
+    return found
+
+
+def explained(ensemble: list[tuple[float, list[Leaf]]], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's contributions by feature, and its margin; ``ensemble`` has the weight and leaves of each tree."""
+    contributions, margins = np.zeros(rows.shape), np.zeros(len(rows))
+    for weight, tree in ensemble:
+        for leaf in tree:
+            code = np.zeros(len(rows), np.int64)
+            for j, (feature, tests) in enumerate(zip(leaf.features, leaf.tests, strict=True)):
+                code |= np.logical_and.reduce([passes(rows[:, feature], t) for t in tests]).astype(np.int64) << j
+            contributions[:, leaf.features] += weight * leaf.shares[code]
+            margins += weight * leaf.value * (code == (1 << len(leaf.features)) - 1)
+    return contributions, margins
 
 
 def expected_value(tree: dict) -> float:
-    total = 0.0
-    for n, l in enumerate(tree["left"]):
-        if l < 0:
-            total += tree["value"][n] * tree["cover"][n]
-    return total / tree["cover"][0]
-
-
-def predict_tree(tree: dict, x) -> float:
-    n = 0
-    while tree["left"][n] >= 0:
-        n = tree["left"][n] if goes_left(x, tree["feature"][n], tree["threshold"][n], tree["categories"][n]) \
-            else tree["right"][n]
-    return tree["value"][n]
+    """The mean of the leaves, weighed by their training rows."""
+    return sum(tree["value"][n] * tree["cover"][n] for n, left in enumerate(tree["left"]) if left < 0) / tree["cover"][0]

@@ -9,15 +9,18 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions import treeshap
 from .evaluation import classification_report, threshold_sweep
 from .ordering import attach_row
 
@@ -82,6 +85,18 @@ def boosted(label: str, weight: str | None, trees: int = 100, depth: int = 6, ra
     return gbt
 
 
+def fit_neural_network(train: DataFrame, numeric: list[str], categorical: list[str], label: str, hidden: tuple[int, ...] = (128, 64),
+                       max_iter: int = 100, seed: int = 42) -> PipelineModel:
+    """A multilayer perceptron on standardised features."""
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
+    ready = _stages(numeric, categorical, scaler)
+    ready.getStages()[-2].setOutputCol("raw")
+    ready = ready.fit(train)
+    width = len(ready.transform(train.limit(1)).head()["features"])
+    network = MultilayerPerceptronClassifier(labelCol=label, featuresCol="features", layers=[width, *hidden, 2], maxIter=max_iter, seed=seed)
+    return PipelineModel(stages=[*ready.stages, network.fit(ready.transform(train))])
+
+
 def in_few_partitions(train: DataFrame, rows: int = 50_000) -> tuple[DataFrame, int]:
     """The training rows, kept in memory in partitions of about ``rows`` rows, and their number.
 
@@ -97,7 +112,7 @@ def fit_pipeline(train: DataFrame, numeric: list[str], categorical: list[str], e
 def score(model: PipelineModel, df: DataFrame, name: str) -> DataFrame:
     out = model.transform(df)
     out = positive_probability(out, name)
-    return out.drop("features", "rawPrediction", "probability", "prediction",
+    return out.drop("features", "raw", "rawPrediction", "probability", "prediction",
                     *[c for c in out.columns if c.endswith("__idx") or c.endswith("__vec")])
 
 
@@ -141,7 +156,7 @@ def top_coefficients(model: PipelineModel, df: DataFrame, k: int = 10) -> list[t
 
 
 def cross_validate(df: DataFrame, features: list[str], label: str, fold_col: str = "fold", k: int = 5,
-                   max_iter: int = 100) -> list[tuple]:
+                   max_iter: int = 1000) -> list[tuple]:
     """Per fold: fit a balanced logistic model on the other folds (weights
     from those folds only) and evaluate on the fold."""
     rows = []
@@ -222,35 +237,30 @@ def explain_scores(features: DataFrame, trees: list[dict], weights: list[float],
     base value, so that base + sum(contributions) = margin.  Rows are
     explained in Arrow batches on the executors; the trees travel with the
     function (their size is fixed by the fitted model)."""
-    import pandas as pd
-    from pyspark import cloudpickle
-
-    from ..functions import treeshap
-
-    cloudpickle.register_pickle_by_value(treeshap)
     base = sum(w * treeshap.expected_value(t) for t, w in zip(trees, weights))
 
     def explain(batches):
+        ensemble = [(w, treeshap.leaves(t)) for t, w in zip(trees, weights)]
         for pdf in batches:
-            out_c, out_m = [], []
-            for x in pdf[vector]:
-                phi = [0.0] * len(x)
-                margin = 0.0
-                for t, w in zip(trees, weights):
-                    treeshap.shap_tree(t, x, phi, w)
-                    margin += w * treeshap.predict_tree(t, x)
-                out_c.append(phi)
-                out_m.append(margin)
-            yield pd.DataFrame({key: pdf[key], "contributions": out_c, "margin": out_m, "base": base})
+            contributions, margins = treeshap.explained(ensemble, np.array(pdf[vector].tolist(), float).reshape(len(pdf), -1))
+            yield pd.DataFrame({key: pdf[key], "contributions": list(contributions), "margin": margins, "base": base})
 
     schema = f"{key} string, contributions array<double>, margin double, base double"
     return features.select(key, vector).mapInPandas(explain, schema)
 
 
-def mean_abs_contributions(explained: DataFrame, names: list[str]) -> DataFrame:
-    """Mean absolute contribution per feature, largest first."""
-    spark = explained.sparkSession
-    lookup = spark.createDataFrame(list(enumerate(names)), "pos int, feature string")
+def contribution_summary(explained: DataFrame, names: list[str]) -> DataFrame:
+    """Per feature its mean absolute and mean signed contribution, with ranks, and the mean shift of the margin."""
+    lookup = explained.sparkSession.createDataFrame(list(enumerate(names)), "pos int, feature string")
     long = explained.select(F.posexplode("contributions").alias("pos", "c"))
-    agg = long.groupBy("pos").agg(F.avg(F.abs("c")).alias("mean_abs_contribution"))
-    return agg.join(F.broadcast(lookup), "pos").select("feature", "mean_abs_contribution")
+    means = long.groupBy("pos").agg(F.avg(F.abs("c")).alias("mean_abs_contribution"), F.avg("c").alias("mean_contribution"))
+    means = attach_row(lookup.join(means, "pos", "left").fillna(0.0), explained.agg(F.coalesce(F.avg(F.col("margin") - F.col("base")), F.lit(0.0)).alias("margin_shift")))
+    order = Window.orderBy(F.desc("mean_abs_contribution"), "feature")  # over one row for each feature of the model
+    return means.select("feature", "mean_abs_contribution", "mean_contribution", F.row_number().over(order).cast("bigint").alias("rank"), "margin_shift")
+
+
+def top_gains(model: PipelineModel, names: list[str], k: int = 10) -> list[tuple[int, str, float]]:
+    """Rank, name and share of the trees' total gain of the k most important features of a fitted tree ensemble."""
+    shares = model.stages[-1].featureImportances.toArray()
+    ranked = sorted(zip(names, map(float, shares), strict=True), key=lambda t: (-t[1], t[0]))[:k]
+    return [(i, name, share) for i, (name, share) in enumerate(ranked, 1)]

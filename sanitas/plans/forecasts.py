@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import rules
-from ..operators import forecast as P, models as M
-from ..operators.evaluation import roc_auc
+from ..operators import features as T, forecast as P, models as M
+from ..operators.evaluation import rates, roc_auc
 from ..sources.tables import cut_lineage, dataset_root, new_version_id, publish
 from .history import full_cleaned
 
@@ -65,9 +68,45 @@ BACKTEST = """year bigint, train_rows bigint, train_positives bigint, test_rows
     false_positives bigint, accuracy double, precision double, recall double, f1 double, roc_auc double"""
 
 
-def rates(tp: int, fp: int, fn: int, tn: int) -> tuple[float, float, float, float, float]:
-    """Accuracy, then precision, recall and F1 of class 1, then balanced accuracy; 0 where a ratio has no denominator."""
-    def share(a: float, b: float) -> float:
-        return a / b if b else 0.0
-
-    return share(tp + tn, tp + fp + fn + tn), share(tp, tp + fp), share(tp, tp + fn), share(2 * tp, 2 * tp + fp + fn), (share(tp, tp + fn) + share(tn, tn + fp)) / 2
+#: What the next visit may bring: code 38, a critical violation, or any that the cleaned table flags.
+NEXT_VISIT = {"code_38": [38], "critical": rules.NEXT_CRITICAL_CODES, "any": sorted({*rules.FLAG_CODES, *(c for _, group in rules.FLAG_GROUPS for c in group)})}
+COMPARISON = """label string, model string, test_rows bigint, test_positives bigint, accuracy double, precision double, recall double,
+    f1 double, balanced_accuracy double, roc_auc double, best boolean"""
+
+
+def next_visit_model_comparison(spark: SparkSession, root: str, trees: int = 100) -> DataFrame:
+    """Four kinds of model on each next-visit label, fitted on the same 70 % of the visits and judged on the same 15 %."""
+    visits = cut_lineage(P.next_visits(full_cleaned(spark, root), NEXT_VISIT).filter("next_date is not null or next_any is not null"))
+    tasks = []
+    for name in NEXT_VISIT:
+        label = f"next_{name}"
+        split = T.stratified_split(visits.select("inspection_id", label), label=label).select("inspection_id", "split")
+        rows = P.with_group_rates(visits.join(split, "inspection_id"), F.col("split") == "train", label)
+        numeric = [*P.numeric_features(visits), *[f"rate_{g}" for g in P.RATE_GROUPS]]
+        rows = cut_lineage(rows.withColumns({c: M.finite_or_zero(F.col(c)) for c in numeric}))
+        tasks += [(name, model, rows, numeric) for model in ("boosted", "forest", "logistic", "neural_network")]
+
+    def judged(task: tuple) -> tuple:
+        name, kind, rows, numeric = task
+        label = f"next_{name}"
+        train, test = (rows.filter(F.col("split") == part) for part in ("train", "test"))
+        seen, held = (part.agg(F.count("*").alias("n"), F.coalesce(F.sum(label), F.lit(0)).alias("pos")).head() for part in (train, test))
+        if not (0 < seen.pos < seen.n and 0 < held.pos < held.n):
+            return (name, kind, held.n, held.pos, *[None] * 6)
+        train, n = M.in_few_partitions(M.with_class_weights(train, label))
+        if kind == "neural_network":
+            model = M.fit_neural_network(train, numeric, P.CATEGORIES, label)
+        else:
+            estimators = {"boosted": M.boosted(label, "weight", trees=trees, depth=4, rate=0.05), "forest": M.forest(label, "weight", trees=trees),
+                          "logistic": M.logistic(label, "weight", 1.0 / n, 1000).setStandardization(True)}
+            model = M.fit_pipeline(train, numeric, P.CATEGORIES, estimators[kind])
+        train.unpersist()
+        scored = cut_lineage(M.score(model, test, "vote").select(F.col(label).alias("fail"), "vote"))
+        hit, positive = F.col("vote") >= 0.5, F.col("fail") == 1
+        counts = scored.agg(*[F.count_if(c) for c in (positive & hit, ~positive & hit, positive & ~hit, ~positive & ~hit)]).head()
+        return name, kind, held.n, held.pos, *rates(*counts), roc_auc(scored).head()[0]
+
+    with ThreadPool(6) as pool:  # small jobs of several fits share the cluster
+        out = pool.map(inheritable_thread_target(judged), tasks)
+    best = {name: max((r for r in out if r[0] == name and r[7] is not None), key=lambda r: r[7], default=None) for name in NEXT_VISIT}  # tasks are in order of the models' names
+    return spark.createDataFrame([(*r, r is best[r[0]]) for r in out], COMPARISON)

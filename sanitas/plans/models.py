@@ -6,17 +6,24 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import rules
 from ..operators import features as T, history as W, models as M, reports as R, scoring as S
-from ..operators.evaluation import roc_auc
+from ..operators.evaluation import rates, roc_auc
 from ..sources.landing import write_csv_report
 from ..sources.tables import cut_lineage, dataset_root, new_version_id, publish
 from .history import full_cleaned, history_features, next_outcome_labels
 from .linking import profiles, training
 
+#: Trees of every forest and boosted model.
+TREES = 100
 PASS_FAIL_NUMERIC = [
     "num_violations", "has_critical_violation", "rating", "price_level", "user_ratings_total", "zip_num",
     "is_cafe", "is_bar", "is_bakery", "is_meal_takeaway", "is_meal_delivery", "is_night_club",
@@ -40,15 +47,18 @@ def pass_fail_rows(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     return cut_lineage(t.join(split, "inspection_id"))
 
 
-def fit_two_stage(rows: DataFrame, folder: str, seed: int = 42) -> dict:
+def fit_boosted_vote(train: DataFrame, seed: int = 42, trees: int = TREES) -> PipelineModel:
+    return M.fit_pipeline(train, PASS_FAIL_NUMERIC, PASS_FAIL_CATEGORICAL, M.boosted("fail", "w_boost", trees=trees, depth=6, rate=0.1, seed=seed))
+
+
+def fit_two_stage(rows: DataFrame, folder: str, seed: int = 42, trees: int = TREES) -> dict:
     """Fit the logistic + boosted vote on train, tune the threshold on
     validation, fit the confirmer on all of validation's predicted fails, save."""
     train = M.with_class_weights(rows.filter(F.col("split") == "train"), "fail", "balanced", "w_bal")
     train, n = M.in_few_partitions(M.with_class_weights(train, "fail", "boost", "w_boost"))
     lr = M.fit_pipeline(train, PASS_FAIL_NUMERIC, PASS_FAIL_CATEGORICAL,
                         M.logistic("fail", "w_bal", 1.0 / max(n, 1), max_iter=1000))
-    gbt = M.fit_pipeline(train, PASS_FAIL_NUMERIC, PASS_FAIL_CATEGORICAL,
-                         M.boosted("fail", "w_boost", trees=100, depth=5, rate=0.1, seed=seed))
+    gbt = fit_boosted_vote(train, seed, trees)
     val = rows.filter(F.col("split") == "validation")
     vs = M.score(gbt, M.score(lr, val, "p_lr"), "p_gbt").withColumn("vote", (F.col("p_lr") + F.col("p_gbt")) / 2)
     threshold = M.best_threshold(vs, "fail", "vote")
@@ -107,24 +117,25 @@ def risk_rows(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     return cut_lineage(rows.join(split.select("inspection_id", "split"), "inspection_id"))
 
 
+def fit_routed_models(rows: DataFrame, seed: int = 42, trees: int = TREES) -> tuple[dict[str, PipelineModel], float]:
+    """The three voting models, a specialist for each side of their median vote, and that median."""
+    train, n = M.in_few_partitions(M.with_class_weights(rows, "future_fail", "balanced", "w"))
+    boosted = M.boosted("future_fail", "w", trees=trees, depth=6, seed=seed)
+    kinds = {"logistic": M.logistic("future_fail", "w", 1.0 / max(n, 1), 1000), "forest": M.forest("future_fail", "w", trees=trees, depth=30, seed=seed), "boosted": boosted}
+    models = {name: M.fit_pipeline(train, RISK_FEATURES, [], kind) for name, kind in kinds.items()}
+    voted = _vote(models, train).drop("p_logistic", "p_forest", "p_boosted")
+    median = float(voted.agg(F.median("vote3")).head()[0])
+    for name, half in (("low", F.col("vote3") < median), ("high", F.col("vote3") >= median)):
+        own = voted.filter(half).drop("vote3")
+        models[name] = M.fit_pipeline(own if not own.isEmpty() else train, RISK_FEATURES, [], boosted)
+    train.unpersist()
+    return models, median
+
+
 def fit_routed(rows: DataFrame, folder: str, seed: int = 42) -> dict:
-    train, n = M.in_few_partitions(M.with_class_weights(rows.filter(F.col("split") == "train"), "future_fail", "balanced", "w"))
-    base = {
-        "logistic": M.fit_pipeline(train, RISK_FEATURES, [], M.logistic("future_fail", "w", 1.0 / max(n, 1), 1000)),
-        "forest": M.fit_pipeline(train, RISK_FEATURES, [], M.forest("future_fail", "w", trees=100, depth=30, seed=seed)),
-        "boosted": M.fit_pipeline(train, RISK_FEATURES, [], M.boosted("future_fail", "w", trees=100, depth=4, seed=seed)),
-    }
-    voted = _vote(base, train)
-    median = float(voted.agg(F.median("vote3")).collect()[0][0])
-    low = voted.filter(F.col("vote3") < median).drop("vote3", "p_logistic", "p_forest", "p_boosted")
-    high = voted.filter(F.col("vote3") >= median).drop("vote3", "p_logistic", "p_forest", "p_boosted")
-    spec = {
-        "low": M.fit_pipeline(low, RISK_FEATURES, [], M.boosted("future_fail", "w", trees=100, depth=4, seed=seed)),
-        "high": M.fit_pipeline(high, RISK_FEATURES, [], M.boosted("future_fail", "w", trees=100, depth=4, seed=seed)),
-    }
+    models, median = fit_routed_models(rows.filter(F.col("split") == "train"), seed)
     meta = {"features": RISK_FEATURES, "median": median, "seed": seed}
-    M.save_bundle({**base, **spec}, meta, folder)
-    train.unpersist()
+    M.save_bundle(models, meta, folder)
     return meta
 
 
@@ -137,10 +148,15 @@ def _vote(models: dict, df: DataFrame) -> DataFrame:
 
 def score_routed(folder: str, rows: DataFrame) -> DataFrame:
     models, meta = M.load_bundle(folder, ["logistic", "forest", "boosted", "low", "high"])
+    return route(models, meta["median"], rows)
+
+
+def route(models: dict, median: float, rows: DataFrame) -> DataFrame:
+    """Score each row by the specialist of its side of the median vote."""
     s = _vote(models, rows)
     s = M.score(models["low"], s, "score_low")
     s = M.score(models["high"], s, "score_high")
-    return S.route_scores(s, F.lit(meta["median"]), "vote3", "score_low", "score_high")
+    return S.route_scores(s, F.lit(median), "vote3", "score_low", "score_high")
 
 
 def routed_risk_model(spark: SparkSession, root: str) -> DataFrame:
@@ -170,8 +186,10 @@ def next_visit_rows(spark: SparkSession, root: str) -> DataFrame:
     labels = (W.next_any_violation_label(base, drop_last=True)
               .join(W.next_critical_label(base, drop_last=True).drop("dba_name"), "inspection_id")
               .join(W.next_code_label(base).drop("dba_name"), "inspection_id", "left"))
-    tiers = W.violation_tiers(base).select("dba_name", "tier")
-    rows = lags.join(cal, "inspection_id").join(labels.drop("dba_name"), "inspection_id").join(tiers, "dba_name", "left")
+    # a visit's tier counts its business's violations up to that visit
+    so_far = W.visit_positions(base.select("inspection_id", "dba_name", "inspection_date", "violation_count"), "dba_name", ["violation_count"])
+    tiers = W.violation_tiers(so_far.select("inspection_id", (F.col("violation_count_before") + F.col("violation_count")).alias("violation_count")), "inspection_id")
+    rows = lags.join(cal, "inspection_id").join(labels.drop("dba_name"), "inspection_id").join(tiers, "inspection_id")
     rows = rows.withColumn("zip_num", F.expr("try_cast(zip as double)"))
     return cut_lineage(rows)
 
@@ -187,8 +205,8 @@ def next_visit_violation_model(spark: SparkSession, root: str, category: str | N
         rows = rows.filter(F.col("tier") == tier)
     numeric = ["violation_count_lag1", "violation_count_lag2", "days_since_lag1", "days_since_lag2",
                "violation_count_diff", "has_violation_7_lag1", "has_supervision_violation_lag1",
-               "has_violation_38_lag1", "month", "is_complaint", "is_reinspection", "zip_num"]
-    categorical = ["season", "facility_category_lag1", "risk_lag1", "inspection_type_lag1", "tier"]
+               "has_violation_38_lag1", "month", "is_complaint", "is_reinspection", "zip_num", "total_violations"]
+    categorical = ["season", "facility_category_lag1", "risk_lag1", "inspection_type_lag1"]
     results = []
     for label in ["next_any_violation", "next_critical", "next_has_violation_38"]:
         data = rows.filter(F.col(label).isNotNull()).withColumn(label, F.col(label).cast("double"))
@@ -274,27 +292,57 @@ def risk_report_job(spark: SparkSession, root: str, inspector_id: str = "insp_a"
     return spark.read.option("header", "true").schema(report.schema).csv(path).orderBy("rank")
 
 
+def _boosted_part(spark: SparkSession, root: str, trees: int) -> tuple[DataFrame, PipelineModel, str]:
+    """The pass/fail rows, the boosted model of their training part, and the folder that it is saved in."""
+    rows = pass_fail_rows(spark, root)
+    folder = _model_folder(spark, root, "boosted_pass_fail")
+    train, _ = M.in_few_partitions(M.with_class_weights(rows.filter(F.col("split") == "train"), "fail", "boost", "w_boost"))
+    M.save_bundle({"boosted": fit_boosted_vote(train, trees=trees)}, {"numeric": PASS_FAIL_NUMERIC, "categorical": PASS_FAIL_CATEGORICAL}, folder)
+    train.unpersist()
+    return rows, M.load_bundle(folder, ["boosted"])[0]["boosted"], folder
+
+
+def explain_scores_summary(spark: SparkSession, root: str, trees: int = TREES) -> DataFrame:
+    """What each feature contributes to the boosted pass/fail model's margins of the held-out rows, by exact Shapley values."""
+    rows, boosted, folder = _boosted_part(spark, root, trees)
+    fitted, weights = M.tree_tables(boosted.stages[-1], f"{folder}/boosted_trees")
+    test = PipelineModel(stages=boosted.stages[:-1]).transform(rows.filter(F.col("split") == "test"))
+    explained = M.explain_scores(test.select("inspection_id", vector_to_array("features").alias("x")), fitted, weights)
+    return M.contribution_summary(cut_lineage(explained), M.feature_names(boosted, rows))
+
+
 def explain_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Shapley contributions of the boosted part of the pass/fail model for
-    the held-out rows, summarised as the mean absolute contribution per
-    feature (rank 1 = most influential)."""
-    from pyspark.ml import PipelineModel
-    from pyspark.ml.functions import vector_to_array
-    from pyspark.sql import Window
+    """The features of the boosted pass/fail model by their mean absolute contribution (rank 1 = most influential)."""
+    return explain_scores_summary(spark, root).select("rank", "feature", "mean_abs_contribution")
 
-    rows = pass_fail_rows(spark, root)
-    folder = _model_folder(spark, root, "two_stage")
-    fit_two_stage(rows, folder)
-    models, _ = M.load_bundle(folder, ["boosted"])
-    boosted = models["boosted"]
-    prep = PipelineModel(stages=boosted.stages[:-1])
-    trees, weights = M.tree_tables(boosted.stages[-1], f"{folder}/boosted_trees")
-    names = M.feature_names(boosted, rows)
-    test = prep.transform(rows.filter(F.col("split") == "test")).select(
-        "inspection_id", vector_to_array("features").alias("x"))
-    explained = M.explain_scores(test, trees, weights)
-    summary = M.mean_abs_contributions(explained, names)
-    w = Window.orderBy(F.col("mean_abs_contribution").desc(), F.col("feature"))
-    # One row per model feature: a bounded ranking.
-    return summary.withColumn("rank", F.row_number().over(w).cast("bigint")).select(
-        "rank", "feature", "mean_abs_contribution")
+
+def boosted_feature_importance(spark: SparkSession, root: str, trees: int = TREES) -> DataFrame:
+    """The ten features with the largest shares of the boosted pass/fail model's gain."""
+    rows, boosted, _ = _boosted_part(spark, root, trees)
+    return spark.createDataFrame(M.top_gains(boosted, M.feature_names(boosted, rows)), "rank bigint, feature string, importance double")
+
+
+def cross_validate_routed_ensemble(spark: SparkSession, root: str, trees: int = TREES) -> DataFrame:
+    """Five-fold cross-validation of the routed ensemble: fits, median and specialists see only the other folds."""
+    folds = T.stratified_folds(training(spark, root).select("inspection_id", W.fail_flag(F.col("result")).alias("fail")))
+    rows = cut_lineage(risk_rows(spark, root).join(folds.select("inspection_id", "fold"), "inspection_id"))
+
+    def judged(k: int) -> tuple:
+        models, median = fit_routed_models(rows.filter(F.col("fold") != k), trees=trees)
+        hit, label = F.col("probability_raw") >= 0.5, F.col("future_fail") == 1
+        scored = route(models, median, rows.filter(F.col("fold") == k))
+        counts = scored.agg(*[F.count_if(c) for c in (label & hit, ~label & hit, ~label & ~hit, label & ~hit)]).head()
+        return str(k), *counts, *summary(*counts)
+
+    def summary(tp: int, fp: int, tn: int, fn: int) -> tuple:
+        accuracy, precision, recall, f1, balanced = rates(tp, fp, fn, tn)
+        return accuracy, balanced, precision, recall, f1
+
+    with ThreadPool(5) as pool:  # the folds' many small jobs share the cluster
+        out = pool.map(inheritable_thread_target(judged), range(5))
+    means = tuple(sum(r[i] for r in out) / 5 for i in range(5, 10))
+    return spark.createDataFrame([*out, ("mean", None, None, None, None, *means)], ROUTED_FOLDS)
+
+
+ROUTED_FOLDS = """fold string, true_positives bigint, false_positives bigint, true_negatives bigint, false_negatives bigint,
+    accuracy double, balanced_accuracy double, precision double, recall double, f1 double"""

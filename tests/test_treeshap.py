@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 
+import numpy as np
 
 from sanitas.functions import treeshap
 from sanitas.operators import models as M
@@ -16,7 +17,7 @@ def _cond_expect(tree, x, subset, node=0):
     f = tree["feature"][node]
     l, r = tree["left"][node], tree["right"][node]
     if f in subset:
-        nxt = l if treeshap.goes_left(x, f, tree["threshold"][node], tree["categories"][node]) else r
+        nxt = l if x[f] <= tree["threshold"][node] else r
         return _cond_expect(tree, x, subset, nxt)
     c = tree["cover"]
     return (c[l] * _cond_expect(tree, x, subset, l) + c[r] * _cond_expect(tree, x, subset, r)) / c[node]
@@ -64,12 +65,19 @@ def test_treeshap_matches_brute_force():
     for _ in range(20):
         n = 4
         tree = _random_tree(rnd, n, 4)
-        x = [rnd.random() for _ in range(n)]
-        phi = [0.0] * n
-        treeshap.shap_tree(tree, x, phi)
-        exp = _brute(tree, x, n)
-        assert all(abs(a - b) < 1e-9 for a, b in zip(phi, exp))
-        assert abs(treeshap.expected_value(tree) + sum(phi) - treeshap.predict_tree(tree, x)) < 1e-9
+        rows = np.array([[rnd.random() for _ in range(n)] for _ in range(5)])
+        contributions, margins = treeshap.explained([(1.0, treeshap.leaves(tree))], rows)
+        for x, phi, margin in zip(rows, contributions, margins):
+            assert np.allclose(phi, _brute(tree, x, n), atol=1e-9)
+            assert abs(margin - _cond_expect(tree, x, set(range(n)))) < 1e-9
+            assert abs(treeshap.expected_value(tree) + phi.sum() - margin) < 1e-9
+
+
+def test_categories_split_as_sets():
+    tree = {"left": [1, -1, -1], "right": [2, -1, -1], "feature": [0, 0, 0], "threshold": [0.0] * 3, "categories": [{1.0, 3.0}, None, None],
+            "value": [0.0, 1.0, -1.0], "cover": [4.0, 3.0, 1.0]}
+    contributions, margins = treeshap.explained([(2.0, treeshap.leaves(tree))], np.array([[1.0], [2.0], [3.0]]))
+    assert margins.tolist() == [2.0, -2.0, 2.0] and contributions.ravel().tolist() == [1.0, -3.0, 1.0]
 
 
 def test_boosted_model_contributions_sum_to_margin(spark):
@@ -86,5 +94,6 @@ def test_boosted_model_contributions_sum_to_margin(spark):
     for r in out.limit(50).collect():
         assert abs(r["base"] + sum(r["contributions"]) - r["margin"]) < 1e-9
         assert abs(r["margin"] - r["raw"]) < 1e-6
-    summary = M.mean_abs_contributions(M.explain_scores(feats, trees, weights), ["a", "b"]).collect()
-    assert {r["feature"] for r in summary} == {"a", "b"}
+    summary = M.contribution_summary(M.explain_scores(feats, trees, weights), ["a", "b"]).orderBy("rank").collect()
+    assert {r.feature for r in summary} == {"a", "b"} and [r.rank for r in summary] == [1, 2]
+    assert abs(sum(r.mean_contribution for r in summary) - summary[0].margin_shift) < 1e-9
