@@ -120,13 +120,13 @@ def save_bundle(models: dict[str, PipelineModel], meta: dict, folder: str) -> No
     """Models under ``folder/<name>`` and their metadata as JSON."""
     for name, m in models.items():
         m.write().save(f"{folder}/{name}")
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.builder.getOrCreate()
     spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "meta string").coalesce(1) \
         .write.text(f"{folder}/_meta")
 
 
 def load_bundle(folder: str, names: list[str]) -> tuple[dict[str, PipelineModel], dict]:
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.builder.getOrCreate()
     meta = json.loads(spark.read.text(f"{folder}/_meta").collect()[0][0])
     return {n: PipelineModel.load(f"{folder}/{n}") for n in names}, meta
 
@@ -197,7 +197,7 @@ def tree_tables(gbt_model, folder: str) -> tuple[list[dict], list[float]]:
     """The fitted trees of a boosted model as node arrays, read back from the
     model's own saved Parquet data (bounded by trees x nodes, a fitted
     constant), with the tree weights."""
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.builder.getOrCreate()
     gbt_model.write().save(folder)
     nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
     # treesMetadata holds (tree id, tree metadata JSON, tree weight) as positional columns.

@@ -107,6 +107,6 @@ def next_visit_model_comparison(spark: SparkSession, root: str, trees: int = 100
         return name, kind, held.n, held.pos, *rates(*counts), roc_auc(scored).head()[0]
 
     with ThreadPool(6) as pool:  # small jobs of several fits share the cluster
-        out = pool.map(inheritable_thread_target(judged), tasks)
+        out = pool.map(inheritable_thread_target(spark)(judged), tasks)
     best = {name: max((r for r in out if r[0] == name and r[7] is not None), key=lambda r: r[7], default=None) for name in NEXT_VISIT}  # tasks are in order of the models' names
     return spark.createDataFrame([(*r, r is best[r[0]]) for r in out], COMPARISON)

@@ -339,7 +339,7 @@ def cross_validate_routed_ensemble(spark: SparkSession, root: str, trees: int =
         return accuracy, balanced, precision, recall, f1
 
     with ThreadPool(5) as pool:  # the folds' many small jobs share the cluster
-        out = pool.map(inheritable_thread_target(judged), range(5))
+        out = pool.map(inheritable_thread_target(spark)(judged), range(5))
     means = tuple(sum(r[i] for r in out) / 5 for i in range(5, 10))
     return spark.createDataFrame([*out, ("mean", None, None, None, None, *means)], ROUTED_FOLDS)
 

@@ -3,10 +3,14 @@ two ranked reports."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import rules
 from ..operators import evaluation as X, quality, reports as R, scoring as M
+from ..sources.landing import write_csv_report
+from ..sources.tables import dataset_root, new_version_id, publish
 from .history import history_features, next_outcome_labels
 from .inspections import cleaned
 from .linking import profiles, training
@@ -182,11 +186,26 @@ def error_analysis(spark: SparkSession, root: str) -> DataFrame:
     return X.error_analysis(h)
 
 
-def decision_report_rows(spark: SparkSession, root: str) -> DataFrame:
-    return R.decision_report(tiers(spark, root), training(spark, root), profiles(spark, root))
+def decision_report_rows(spark: SparkSession, root: str, inspector: str = "1", seed: int = 42, report_date: str | None = None) -> DataFrame:
+    """The inspector's decision report, written as a table and as one ordered CSV file."""
+    report = R.decision_report(tiers(spark, root), training(spark, root), profiles(spark, root))
+    date = report_date or _dt.date.today().strftime("%m-%d-%Y")
+    return _written(report, root, "decision_report", rules.DECISION_REPORT_NAME.format(inspector=inspector, date=date, seed=seed), "report_position")
+
+
+def _written(report: DataFrame, root: str, table: str, name: str, position: str) -> DataFrame:
+    base = dataset_root(report.sparkSession, root)
+    stored = publish(report, table, base)
+    write_csv_report(stored, f"{base}/reports/{new_version_id()}/{name}", [position])
+    return stored.orderBy(position)
+
+
+def risk_report_ranking(spark: SparkSession, root: str, inspector: str = "insp_a", tag: str = "2023_11", top_n: int = 50) -> DataFrame:
+    """The places most likely to fail, written as one ordered CSV file and as the run's scoring table, which a later run replaces."""
+    return _written(_risk_report(spark, root, top_n), root, f"risk_report_{inspector}_{tag}", rules.RISK_REPORT_NAME.format(inspector=inspector, tag=tag), "rank")
 
 
-def risk_report_ranking(spark: SparkSession, root: str, top_n: int = 50) -> DataFrame:
+def _risk_report(spark: SparkSession, root: str, top_n: int) -> DataFrame:
     prof = profiles(spark, root)
     hist = history_features(spark, root).join(prof.select("place_id"), "place_id", "left_semi")
     scored = hist.select("inspection_id", "place_id").join(routed(spark, root), "inspection_id")
@@ -194,13 +213,13 @@ def risk_report_ranking(spark: SparkSession, root: str, top_n: int = 50) -> Data
 
 
 def report_checks(spark: SparkSession, root: str, top_n: int = 50) -> DataFrame:
-    report = risk_report_ranking(spark, root, top_n)
+    report = _risk_report(spark, root, top_n)
     requested = profiles(spark, root).count()
     return quality.validate_report(report, top_n, requested)
 
 
 def report_diff(spark: SparkSession, root: str) -> DataFrame:
-    return quality.diff_reports(risk_report_ranking(spark, root, 15), risk_report_ranking(spark, root, 17))
+    return quality.diff_reports(_risk_report(spark, root, 15), _risk_report(spark, root, 17))
 
 
 # --- SQL statements of the metric and report results ----------------------------

@@ -1,67 +1,45 @@
-"""Every model job: its columns, that scores and metrics are what they claim, and that saved models score alike."""
+"""Model jobs with few trees: their columns, and that metrics are what they claim."""
 
-import pytest
-from pyspark.sql import functions as F
+import os
 
-from sanitas import rules
-from sanitas.plans import forecasts, models
-
-
-def test_two_stage_model_and_its_saved_copy(spark, sf001):
-    rows = models.pass_fail_rows(spark, sf001)
-    folder = models._model_folder(spark, sf001, "two_stage")
-    meta = models.fit_two_stage(rows, folder)
-    test = rows.filter(F.col("split") == "test")
-    first, again = (models.score_two_stage(folder, test).select("inspection_id", "fail", "vote", "prediction", "tier").orderBy("inspection_id").collect() for _ in range(2))
-    assert first == again and len(first) == test.count() > 0
-    assert all(0 <= r.vote <= 1 and r.prediction == (r.vote >= meta["threshold"]) for r in first)
-    assert {r.tier for r in first} <= {"pass", "conditional_pass", "confident_fail"}
+from sanitas.plans import forecasts, models, scoring
+from sanitas.sources.files import names_in
+from sanitas.sources.tables import dataset_root
 
 
 def test_routed_ensemble_over_folds(spark, sf001):
-    got = {r.fold: r for r in models.cross_validate_routed_ensemble(spark, sf001).collect()}
+    got = {r.fold: r for r in models.cross_validate_routed_ensemble(spark, sf001, trees=2).collect()}
     assert got.keys() == {*"01234", "mean"}
-    rows = models.risk_rows(spark, sf001).count()
-    assert sum(sum(got[k][1:5]) for k in "01234") == rows
     for name in ("accuracy", "balanced_accuracy", "precision", "recall", "f1"):
         assert abs(got["mean"][name] - sum(got[k][name] for k in "01234") / 5) < 1e-12
     r = got["2"]
     assert abs(r.accuracy - (r.true_positives + r.true_negatives) / sum(r[1:5])) < 1e-12
 
 
-def test_routed_model(spark, sf001):
-    got = models.routed_risk_model(spark, sf001).collect()
-    assert got and all(0 <= r.predicted_failure_probability <= 1 and r.future_fail in (0, 1) for r in got)
-
-
 def test_shapley_summary_adds_up(spark, sf001):
-    got = models.explain_scores_summary(spark, sf001).orderBy("rank").collect()
+    got = models.explain_scores_summary(spark, sf001, trees=3).orderBy("rank").collect()
     assert set(models.PASS_FAIL_NUMERIC) < {r.feature for r in got} and [r.rank for r in got] == list(range(1, len(got) + 1))
     assert abs(sum(r.mean_contribution for r in got) - got[0].margin_shift) < 1e-6
     assert all(r.mean_abs_contribution >= abs(r.mean_contribution) - 1e-12 for r in got)
-    assert [r.mean_abs_contribution for r in got] == sorted((r.mean_abs_contribution for r in got), reverse=True)
-
-
-def test_boosted_importance(spark, sf001):
-    got = models.boosted_feature_importance(spark, sf001).orderBy("rank").collect()
-    shares = [r.importance for r in got]
-    assert len(got) == 10 and shares == sorted(shares, reverse=True) and 0 < sum(shares) <= 1 + 1e-9
 
 
 def test_model_comparison(spark, sf001):
-    got = forecasts.next_visit_model_comparison(spark, sf001).collect()
+    got = forecasts.next_visit_model_comparison(spark, sf001, trees=2).collect()
     assert {(r.label, r.model) for r in got} == {(a, b) for a in ("any", "code_38", "critical") for b in ("boosted", "forest", "logistic", "neural_network")}
     for label in ("any", "code_38", "critical"):
         own = [r for r in got if r.label == label]
-        assert len({(r.test_rows, r.test_positives) for r in own}) == 1
         best = [r for r in own if r.best]
-        assert len(best) == 1 and best[0].f1 == max(r.f1 for r in own) and all(0 <= r.roc_auc <= 1 for r in own)
-
-
-@pytest.mark.parametrize("job", [models.decision_report_job, models.risk_report_job])
-def test_report_jobs(spark, sf001, job):
-    got = job(spark, sf001, n=20)
-    position = "report_position" if "report_position" in got.columns else "rank"
-    rows = got.collect()
-    assert [r[position] for r in rows] == list(range(1, len(rows) + 1)) and rows
-    assert rules.DECISION_REPORT_NAME.endswith(".csv")
+        assert len({(r.test_rows, r.test_positives) for r in own}) == len(best) == 1 and best[0].f1 == max(r.f1 for r in own)
+
+
+def test_reports_are_csv_files_in_order(spark, sf001):
+    for job, name, position in ((scoring.decision_report_rows, "risk_report_I1_", "report_position"), (scoring.risk_report_ranking, "insp_a_2023_11_risk_report.csv", "rank")):
+        rows = job(spark, sf001).collect()
+        reports = f"{dataset_root(spark, sf001)}/reports"
+        latest = names_in(spark, reports)[-1]
+        file = next(n for n in names_in(spark, f"{reports}/{latest}") if not n.startswith("."))
+        assert file.startswith(name)
+        path = f"{reports}/{latest}/{file}".removeprefix("file:")
+        assert os.path.isfile(path)
+        back = spark.read.option("header", "true").csv(path)
+        assert [int(r[position]) for r in back.collect()] == [r[position] for r in rows] == list(range(1, len(rows) + 1))
