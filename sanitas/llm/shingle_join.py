@@ -4,7 +4,9 @@ Shingles are ordered from rare to frequent.  Two sets that are similar enough th
 share one of their first shingles, and also a pair of slightly more of them.  Small
 sets are listed under such pairs, which few others have; large sets, which have
 too many pairs, are looked up in lists of single shingles.  The size that parts the two
-is where the estimated cost of both is least.  Every candidate pair is then compared in
+is where the estimated cost of both is least.  A shared shingle late in the order leaves
+little else to share, which limits how large a partner found there may be; most
+hopeless pairs are never formed.  Every candidate pair is then compared in
 full, except where its documents are known to be linked already.
 """
 
@@ -167,23 +169,32 @@ def boundary(sizes: dict[int, int], list_length: float) -> int:
     return min(range(1, MOST_LIGHT), key=cost)
 
 
-def keys(tokens: np.ndarray, frequent: np.ndarray, order: np.ndarray, light: int) -> tuple[np.ndarray, np.ndarray]:
+def largest_partner(size: int, common: np.ndarray) -> np.ndarray:
+    """How large a similar set can be that has at most ``common`` shingles in common with one of ``size``."""
+    return (100 + PERCENT) * common // PERCENT - size
+
+
+def keys(tokens: np.ndarray, frequent: np.ndarray, order: np.ndarray, light: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """What a set is listed under: keys that few sets can have, and keys made of frequent shingles alone.
 
-    ``frequent`` is sorted, and ``order`` has the places of its shingles from rare to frequent.
+    Each of the two is followed by the largest size of a similar set whose first common
+    shingles are those of the key.  ``frequent`` is sorted, and ``order`` has the places
+    of its shingles from rare to frequent.
     """
     at = np.searchsorted(frequent, tokens)
     known = frequent[np.minimum(at, len(frequent) - 1)] == tokens if len(frequent) else np.zeros(len(tokens), bool)
     rare = len(tokens) - int(known.sum())
     tokens = np.concatenate([tokens[~known], tokens[known][np.argsort(order[at[known]])]])
     found = tokens[: first_places(len(tokens), 1)] if len(tokens) > light * PERCENT / 100 or len(tokens) == 1 else tokens[:0]
-    few, many = found[:rare], found[rare:]
+    reach = largest_partner(len(tokens), len(tokens) - np.arange(len(found)))
+    lists = [found[:rare], reach[:rare], found[rare:], reach[rare:]]
     if 1 < len(tokens) <= light:
         places = np.array(list(combinations(range(first_places(len(tokens), 2)), 2)))
         pairs = tokens[places]
         pairs = mixed(mixed(pairs.min(axis=1)) + pairs.max(axis=1))
-        few, many = np.concatenate([few, pairs[places[:, 0] < rare]]), np.concatenate([many, pairs[places[:, 0] >= rare]])
-    return few.view(np.int64), many.view(np.int64)
+        reach, own = largest_partner(len(tokens), len(tokens) - places[:, 1] + 1), places[:, 0] < rare
+        lists = [np.concatenate(x) for x in zip(lists, [pairs[own], reach[own], pairs[~own], reach[~own]], strict=True)]
+    return lists[0].view(np.int64), lists[1], lists[2].view(np.int64), lists[3]
 
 
 def listed(docs: DataFrame, frequent: np.ndarray, order: np.ndarray, light: int) -> DataFrame:
@@ -196,16 +207,16 @@ def listed(docs: DataFrame, frequent: np.ndarray, order: np.ndarray, light: int)
             digests = [digest(s) for s in sets]
             lists = []
             for owned, name, tokens in zip(batch.column(0).is_valid().to_pylist(), digests, sets, strict=True):
-                lists.append((None, None) if not owned or name in seen or not len(tokens) else keys(tokens, frequent, order, light))
+                lists.append((None,) * 4 if not owned or name in seen or not len(tokens) else keys(tokens, frequent, order, light))
                 if owned and len(seen) < 1_000_000:  # a set that is listed twice does no harm
                     seen.add(name)
-            few, many = zip(*lists, strict=True)
-            outlines = [None if f is None else outline(s) for f, s in zip(few, sets, strict=True)]
-            columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.int64()), pa.array(outlines, pa.binary()), pa.array(few, pa.list_(pa.int64())), pa.array(many, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "set", "outline", "few", "many"])
+            outlines = [None if keyed[0] is None else outline(s) for keyed, s in zip(lists, sets, strict=True)]
+            columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.int64()), pa.array(outlines, pa.binary())]
+            columns += [pa.array(x, pa.list_(pa.int64())) for x in zip(*lists, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "set", "outline", "few", "few_reach", "many", "many_reach"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(run, "doc_id long, n_shingles long, set long, outline binary, few array<long>, many array<long>")
+    return rows.mapInArrow(run, "doc_id long, n_shingles long, set long, outline binary, few array<long>, few_reach array<long>, many array<long>, many_reach array<long>")
 
 
 def full_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -260,15 +271,22 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def candidate_lists(sets: DataFrame) -> DataFrame:
-    """Keys that several sets are listed under: key, set.
+    """Keys that several sets are listed under: key, set, size and reach, the largest size of a partner found there.
 
     Keys with a rare shingle have short lists, which one pass over sorted rows finds;
     lists under frequent shingles alone may be long and are found by counting first.
+    Sets for which no other of their list can be a partner by size are left out.
     """
-    few, many = (sets.where(F.size(c) > 0).select(F.explode(c).alias("key"), "set") for c in ("few", "many"))
-    short = few.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1").select("key", "set")
-    counts = many.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    return short.union(many.join(counts, "key").select("key", "set"))
+
+    def keyed(c: str) -> DataFrame:
+        rows = sets.where(F.size(c) > 0).select("set", F.col("n_shingles").cast("int").alias("size"), F.explode(F.arrays_zip(c, f"{c}_reach")).alias("at"))
+        return rows.select(F.col(f"at.{c}").alias("key"), "set", "size", F.col(f"at.{c}_reach").cast("int").alias("reach"))
+
+    few, many = keyed("few"), keyed("many")
+    ends = {"n": F.count("*"), "least": F.min("size"), "most": F.max("reach")}
+    short = few.withColumns({name: end.over(Window.partitionBy("key")) for name, end in ends.items()})
+    long = many.join(many.groupBy("key").agg(*[end.alias(name) for name, end in ends.items()]).where("n > 1"), "key")
+    return short.where("n > 1").unionByName(long).where("reach >= least and size <= most").select("key", "set", "size", "reach")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -293,23 +311,25 @@ def near_copies(docs: DataFrame) -> DataFrame:
     outlines = linkable.where("outline is not null").select("set", "outline", "n_shingles").dropDuplicates(["set"])
     links = None
     for turn in range(HUBS + 1):
-        # only lists whose sets aren't all linked yet can add to the groups
-        ends = lists.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min_by("set", F.xxhash64("set", F.lit(turn))).alias("hub")).where("low < high")
-        lists = stored(lists.join(ends, "key").select("key", "set", "root", "hub"))
+        # only lists whose sets aren't all linked yet can add to the groups; first the set with the widest reach is their hub, then any
+        rank = F.struct(F.col("reach") / F.col("size") if turn == 0 else F.lit(0.0), F.xxhash64("set", F.lit(turn)))
+        hub = F.max_by(F.struct("set", "size", "reach"), rank).alias("hub")
+        ends = lists.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), hub).where("low < high")
+        lists = stored(lists.join(ends, "key").select("key", "set", "size", "reach", "root", "hub"))
         if lists.isEmpty():
             break
         if turn < HUBS:  # one set of each list against the others
-            pairs = lists.where("set <> hub").select(F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b"))
+            pairs = lists.where("set <> hub.set and size <= hub.reach and hub.size <= reach").select(F.least("set", "hub.set").alias("a"), F.greatest("set", "hub.set").alias("b"))
         else:  # all that is left
-            left, right = (lists.select("key", F.col("set").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
-            pairs = left.join(right, "key").where("a < b and root_a <> root_b").select("a", "b")
+            left, right = (lists.select("key", F.col("set").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in ("root", "size", "reach")]) for c in "ab")
+            pairs = left.join(right, "key").where("a < b and root_a <> root_b and size_a <= reach_b and size_b <= reach_a").select("a", "b")
         pairs = stored(screened(pairs.distinct(), outlines))
         wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
         chosen = linkable.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(wanted, "set")
         new = compared(pairs, full_sets(docs, chosen))
         links = stored(new if links is None else links.union(new))
         roots = smallest_reachable(links)
-        lists = lists.select("key", "set").join(roots, lists["set"] == roots["id"], "left").select("key", "set", F.coalesce("root", "set").alias("root"))
+        lists = lists.drop("root", "hub").join(roots, lists["set"] == roots["id"], "left").withColumn("root", F.coalesce("root", "set")).drop("id")
     rows = found.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("set")).alias("set"))
     if links is not None:
         rows = rows.join(roots, rows["set"] == roots["id"], "left").select("doc_id", "n_shingles", F.coalesce("root", "set").alias("set"))
