@@ -99,9 +99,12 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     names = rows.select("row", "vec_id")
 
     def met(queries: DataFrame) -> DataFrame:
-        """Each block of queries beside each block of vectors, slice by slice."""
-        every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long")))
-        return data.withColumn("queries", every).join(in_blocks(queries, "queries", width), ["queries", "slice"])
+        """Each block of queries beside each block of vectors, slice by slice.
+
+        The queries, which are fewer, are copied to every block of vectors, so no task gets more than single blocks.
+        """
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+        return data.join(in_blocks(queries, "queries", width).withColumn("vectors", every), ["vectors", "slice"])
 
     def resolved(pairs: DataFrame, met_blocks: DataFrame) -> DataFrame:
         """Full scores of pairs of query and row."""
