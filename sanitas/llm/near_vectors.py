@@ -4,8 +4,9 @@ Random hyperplanes put vectors into blocks, whose best pairs start the graph.  I
 each round, every vector's neighbours are compared with one another, as neighbours of
 neighbours are likely to be near, and keep the best they meet.  A sample of vectors
 outside large groups, compared with all, tells what share of its links a vector has on
-average; below the wanted recall, more rounds follow.  If they don't reach it, or the
-sample has too few links to tell, all groups are compared exactly.  Lists that hold nothing but links are too short for all of them.
+average; below the wanted recall, more rounds follow.  The sample grows until it has enough
+links to tell.  If the rounds don't reach the recall, or links are so rare that such a sample
+would take in half of all vectors, all groups are compared exactly.  Lists that hold nothing but links are too short for all of them.
 Their vectors are therefore compared with those of other groups wherever the groups lie
 close enough for a link, and links are counted over the whole group, block by block.
 """
@@ -29,7 +30,7 @@ NEIGHBOURS, OFFERS = 8, 3
 TABLES, BLOCK = 4, 512
 #: Blocks whose places are compared at once.
 TILE = 4096
-#: Vectors compared with all others to measure recall, and how many of them must have links.
+#: Vectors compared with all others at once to measure recall, and how many must turn out to have links.
 AUDITED, TELLING = 4096, 100
 #: The recall wanted, and the rounds after which groups are compared exactly instead.
 RECALL, ROUNDS = 0.99, 6
@@ -102,14 +103,28 @@ def recall(members: DataFrame, least: float) -> float | None:
     """The share of its links that a vector's group holds, on average over a sample of members (root, node, unit).
 
     Every vector with links counts the same, and members of groups larger than a block are
-    left out, so that large groups don't hide what small ones miss.  It is None if too few
-    vectors of the sample have links to tell, unless the sample has all there are.
+    left out, so that large groups don't hide what small ones miss.  More vectors are drawn
+    until enough have links.  The result is None if, at the rate found, that would take half of all.
     """
     large = members.groupBy("root").count().where(F.col("count") > BLOCK)
     small = members.join(F.broadcast(large), "root", "left_anti")
-    sample = small.select("node", "root", "unit").orderBy(F.xxhash64("node"), "node").limit(AUDITED).toArrow().combine_chunks()
-    if not len(sample):
-        return 1.0
+    rest, n = small.select("node", "root", "unit", F.xxhash64("node").alias("place")), members.count()
+    audited, telling, shares = 0, 0, 0.0
+    while telling < TELLING:
+        if audited * TELLING > max(telling, 1) * n / 2 and audited:
+            return None
+        sample = rest.orderBy("place").limit(AUDITED).toArrow().combine_chunks()
+        if len(sample):
+            share, more = audit(sample, members, least)
+            audited, telling, shares = audited + len(sample), telling + more, shares + share
+            rest = rest.where(F.col("place") > sample["place"][-1].as_py())
+        if len(sample) < AUDITED:  # these were all
+            break
+    return shares / telling if telling else 1.0
+
+
+def audit(sample: pa.Table, members: DataFrame, least: float) -> tuple[float, int]:
+    """Over the vectors of ``sample`` that have links: the sum of the shares that their groups hold, and their number."""
     keys, own, vectors = sample["node"].to_numpy(), sample["root"].to_numpy(), stacked(sample["unit"].combine_chunks())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,10 +139,7 @@ def recall(members: DataFrame, least: float) -> float | None:
         yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (keys, links, held)], ["node", "links", "held"])
 
     found = members.select("node", "root", "unit").mapInArrow(run, "node long, links long, held long")
-    share, n = found.groupBy("node").agg((F.sum("held") / F.sum("links")).alias("share")).agg(F.avg("share"), F.count("*")).first()
-    if n < TELLING and len(sample) == AUDITED:
-        return None
-    return 1.0 if share is None else share
+    return tuple(found.groupBy("node").agg((F.sum("held") / F.sum("links")).alias("share")).agg(F.coalesce(F.sum("share"), F.lit(0.0)), F.count("*")).first())
 
 
 def in_blocks(members: DataFrame) -> DataFrame:

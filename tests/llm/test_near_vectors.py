@@ -78,3 +78,15 @@ def test_links_that_the_search_misses(spark, monkeypatch):
     rows = [(i, v) for i, (_, v) in enumerate(group_and_pairs())]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert sorted(map(tuple, near_duplicates(df).collect()), key=str) == brute_force(rows)
+
+
+def test_more_vectors_are_audited_where_links_are_rare(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "AUDITED", 64)
+    monkeypatch.setattr(near_vectors, "TELLING", 12)
+    units = np.random.default_rng(5).standard_normal((2000, 24))
+    units[1:160:2] = units[:160:2]  # 80 pairs of equal vectors
+    units = (units / np.linalg.norm(units, axis=1)[:, None]).tolist()
+    shape = "root long, node long, unit array<double>"
+    assert near_vectors.recall(spark.createDataFrame([(k // 2, k, u) for k, u in enumerate(units)], shape), 0.95) == 1
+    assert near_vectors.recall(spark.createDataFrame([(k, k, u) for k, u in enumerate(units)], shape), 0.95) == 0
+    assert near_vectors.recall(spark.createDataFrame([(k, k, u) for k, u in enumerate(units[160:])], shape), 0.95) is None
