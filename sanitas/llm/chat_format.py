@@ -44,6 +44,10 @@ def placed(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)])
 
 
+#: Output bytes whose places are computed at once; each takes some 24 bytes of memory meanwhile.
+INDEXED = 1 << 20
+
+
 def assembled(roles: pa.Array, texts: pa.Array, firsts: np.ndarray) -> tuple[pa.Array, list[np.ndarray]]:
     """One string for each run of turns that starts at ``firsts``, and where the learnt texts lie in it, in bytes."""
     learnt = pc.fill_null(pc.equal(roles, LEARNT), False).to_numpy(zero_copy_only=False)
@@ -66,7 +70,12 @@ def assembled(roles: pa.Array, texts: pa.Array, firsts: np.ndarray) -> tuple[pa.
     starts[:, 4], lengths[:, 4] = fixed[trailer], sizes[trailer]
     ends = placed(lengths.ravel())
     # each output byte comes from its segment's start plus its place within the segment
-    out = np.concatenate(source)[np.repeat(starts.ravel() - ends[:-1], lengths.ravel()) + np.arange(ends[-1])]
+    source, shifts, out = np.concatenate(source), starts.ravel() - ends[:-1], np.empty(ends[-1], np.uint8)
+    for a in range(0, len(out), INDEXED):
+        b = min(a + INDEXED, len(out))
+        i, j = np.searchsorted(ends, a, side="right") - 1, np.searchsorted(ends, b)
+        within = np.minimum(ends[i + 1 : j + 1], b) - np.maximum(ends[i:j], a)
+        out[a:b] = source[np.repeat(shifts[i:j], within) + np.arange(a, b)]
     turn_starts = np.append(ends[:-1:5], ends[-1])
     bounds = np.append(turn_starts[firsts], ends[-1])
     strings = pa.Array.from_buffers(pa.large_string(), len(firsts), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(out)])
@@ -110,7 +119,7 @@ def format_chats(turns: DataFrame, id_col: str = "conv_id") -> DataFrame:
         yield pa.RecordBatch.from_arrays([ids, strings.cast(pa.string()), pa.array(spans, pa.list_(pa.int64()))], ["id", "formatted", "loss_spans"])
 
     id_type = turns.schema[id_col].dataType.simpleString()
-    rows = turns.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("key"), "turn", "role", "text")
+    rows = turns.select(F.col(id_col).alias("id"), F.coalesce(F.concat(F.lit("="), F.col(id_col).cast("string")), F.lit("")).alias("key"), "turn", "role", "text")
     ordered = rows.repartition("id").sortWithinPartitions("id", "turn", "role", "text").select("id", "key", "role", "text")
     return ordered.mapInArrow(run, f"id {id_type}, formatted string, loss_spans array<long>").withColumnRenamed("id", id_col)
 

@@ -3,6 +3,10 @@
 import hashlib
 from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
+
+from sanitas.llm import chat_format
 from sanitas.llm.chat_format import chat_digests, format_chats, learnt_text, read_turns
 
 # Chat turns made up for this test: control strings, escapes, nulls, ties and repeats.
@@ -39,3 +43,18 @@ def test_round_trip(spark):
         learnt = "".join(t for role, t in turns if role == "assistant")
         assert (r.loss_chars, r.loss_sha256) == (len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
     assert format_chats(df.limit(0)).count() == 0
+
+
+def test_slices_change_nothing(monkeypatch):
+    turns = pa.array([r[2] for r in TURNS], pa.string()), pa.array([r[3] for r in TURNS], pa.string()), np.array([0, 2, 3])
+    strings, spans = chat_format.assembled(*turns)
+    for size in (1, 7, 64):
+        monkeypatch.setattr(chat_format, "INDEXED", size)
+        again, marks = chat_format.assembled(*turns)
+        assert again.equals(strings) and all(map(np.array_equal, marks, spans))
+
+
+def test_null_and_empty_ids_are_two_conversations(spark):
+    rows = [(None, 0, "user", "made up"), ("", 0, "user", "for the test"), ("", 1, "assistant", "ok")]
+    got = format_chats(spark.createDataFrame(rows, "conv_id string, turn int, role string, text string").coalesce(1)).collect()
+    assert {r.conv_id: read_turns(r.formatted) for r in got} == {None: [("user", "made up")], "": [("user", "for the test"), ("assistant", "ok")]}
