@@ -102,9 +102,10 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         """Each block of queries beside each block of vectors, slice by slice.
 
         The queries, which are fewer, are copied to every block of vectors, so no task gets more than single blocks.
+        All copies together are large, though their stored form is small: they are shuffled, never broadcast.
         """
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
-        return data.join(in_blocks(queries, "queries", width).withColumn("vectors", every), ["vectors", "slice"])
+        return data.join(in_blocks(queries, "queries", width).withColumn("vectors", every).hint("merge"), ["vectors", "slice"])
 
     def resolved(pairs: DataFrame, met_blocks: DataFrame) -> DataFrame:
         """Full scores of pairs of query and row."""

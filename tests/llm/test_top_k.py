@@ -33,3 +33,9 @@ def test_odd_vectors(spark):
     few = df.where("vec_id in (1, 2, 70)")
     assert sorted(map(tuple, search(few, F.lit(True)).collect()), key=str) == brute_force([r for r in rows if r[0] in (1, 2, 70)], lambda i: True)
     assert search(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_copies_of_queries_are_not_broadcast(spark, sf0001):
+    plan = nearest_vectors(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    met = [line for line in plan.splitlines() if "Join [vectors" in line and "slice" in line]
+    assert met and all("SortMergeJoin" in line for line in met)
