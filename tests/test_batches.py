@@ -37,6 +37,14 @@ def test_loading_a_batch_again_replaces_its_rows_only(spark, tmp_path):
     assert write_parts(first.limit(0), "none", str(tmp_path)).columns == ["x"]
 
 
+def test_many_parts_share_few_files(spark, tmp_path):
+    many = spark.range(500).select(F.col("id").alias(PART), F.col("id").alias("x"))
+    assert write_parts(many, "t", str(tmp_path)).count() == 500
+    assert len(glob.glob(f"{tmp_path}/t/parts/**/*.parquet", recursive=True)) < 100
+    again = spark.createDataFrame([(None, -1), (7, -7)], f"{PART} long, x long")
+    assert write_parts(again, "t", str(tmp_path)).agg(F.count("*"), F.sum("x")).head() == (500 + 1, sum(range(500)) - 7 - 7 - 1)
+
+
 def test_chunk_metrics_take_the_first_success_and_all_time(spark):
     at = [dt.datetime(2025, 1, 1, 0, m, tzinfo=dt.timezone.utc) for m in range(9)]
     rows = [
