@@ -93,7 +93,8 @@ def merge_pending(spark: SparkSession, raw_root: str, table_root: str) -> None:
     parts = [r[0] for r in records.select("_part").distinct().collect()]
     merged = _current_state(spark, table_root, parts).unionByName(records.drop("_part"))
     merged = cleaning.dedupe_inspections(merged).withColumn("_part", state_part(F.col("inspection_id")))
-    merged.write.partitionBy("_part").parquet(f"{base}/state/{commit}")
+    # A partition's rows come together first, or every task would leave a small file in every partition; large ones are cut again.
+    merged.hint("rebalance", F.col("_part")).write.partitionBy("_part").parquet(f"{base}/state/{commit}")
     landed.select("source_file", F.lit(commit).alias("commit")).distinct().write.mode("append").parquet(f"{base}/merged")
     entries = [(commit, p, f"{base}/state/{commit}/_part={p}") for p in parts] or [(commit, None, None)]
     spark.createDataFrame(entries, COMMITS).coalesce(1).write.mode("append").json(_log(table_root))

@@ -74,3 +74,16 @@ def test_accepted_events_outlive_their_checkpoint(spark, sf001, tmp_path):
         got = dedupe_stage_event_stream(spark, f"{tmp_path}/events", f"{tmp_path}/tables", f"{tmp_path}/{checkpoint}")
     assert got.count() == events.select("date", "event").distinct().count()
     assert got.join(events, ["date", "event"]).filter(events.ts < got.ts).count() == 0
+
+
+def test_a_merge_leaves_one_file_in_each_small_partition(spark, sf001, tmp_path):
+    files, land, commit, run, same = area(spark, sf001, tmp_path)
+    land(*files)
+    commit(*files)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # many tasks, as with much data
+    try:
+        assert same(run(), *files)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    folders = [p.parent for p in (tmp_path / "tables").glob("ingest_state/state/*/*/*.parquet")]
+    assert folders and len(folders) == len(set(folders))
