@@ -189,7 +189,9 @@ def next_visit_rows(spark: SparkSession, root: str) -> DataFrame:
     """Sequence rows per business name: lags, calendar features, ZIP fail rate
     (fitted on the row's own split's training part) and violation tier, with
     the three next-visit labels."""
-    base = full_cleaned(spark, root).filter(F.col("violation_codes").isNotNull())
+    # lags, labels and tiers read the visits many times: clean them once
+    base = cut_lineage(full_cleaned(spark, root).filter(F.col("violation_codes").isNotNull())
+                       .select("inspection_id", "dba_name", "inspection_date", "violation_codes", *rules.SEQUENCE_COLUMNS))
     lags = W.lag_features(base)
     cal = W.calendar_type_features(base)
     labels = (W.next_any_violation_label(base, drop_last=True)
@@ -216,28 +218,28 @@ def next_visit_violation_model(spark: SparkSession, root: str, category: str | N
                "violation_count_diff", "has_violation_7_lag1", "has_supervision_violation_lag1",
                "has_violation_38_lag1", "month", "is_complaint", "is_reinspection", "zip_num", "total_violations"]
     categorical = ["season", "facility_category_lag1", "risk_lag1", "inspection_type_lag1"]
-    results = []
-    for label in ["next_any_violation", "next_critical", "next_has_violation_38"]:
+
+    def judged(label: str) -> tuple:
         data = rows.filter(F.col(label).isNotNull()).withColumn(label, F.col(label).cast("double"))
-        for c in numeric:
-            data = data.withColumn(c, M.finite_or_zero(F.col(c)))
+        data = data.withColumns({c: M.finite_or_zero(F.col(c)) for c in numeric})
         split = T.stratified_split(data.select("inspection_id", label), label=label).select("inspection_id", "split")
         data = cut_lineage(data.join(split, "inspection_id"))
         rate = W.group_target_rate(data, F.col(label), "zip", fit_on=data.filter(F.col("split") == "train"),
                                    name="zip_rate").drop("inspection_count")
         data2 = data.join(rate, "zip", "left").withColumn("zip_rate", M.finite_or_zero(F.col("zip_rate")))
-        train = M.with_class_weights(data2.filter(F.col("split") == "train"), label)
+        train, n = M.in_few_partitions(M.with_class_weights(data2.filter(F.col("split") == "train"), label))
         if train.select(label).distinct().count() < 2:  # nothing to tell apart
-            results.append((label, data2.filter(F.col("split") == "test").count(), None, None))
-            continue
-        n = train.count()
+            return label, data2.filter(F.col("split") == "test").count(), None, None
         model = M.fit_pipeline(train, numeric + ["zip_rate"], categorical,
                                M.logistic(label, "weight", 1.0 / max(n, 1), 1000))
-        test = M.score(model, data2.filter(F.col("split") == "test"), "p")
+        train.unpersist()
+        test = cut_lineage(M.score(model, data2.filter(F.col("split") == "test"), "p").select(label, "p"))
         auc = roc_auc(test.select(F.col(label).cast("bigint").alias("fail"), F.col("p").alias("vote"))).collect()[0][0]
         acc_row = test.agg(F.count(F.lit(1)).alias("n"),
                            F.avg(((F.col("p") >= 0.5).cast("double") == F.col(label)).cast("double")).alias("a")).collect()[0]
-        results.append((label, int(acc_row["n"]), auc, acc_row["a"]))
+        return label, int(acc_row["n"]), auc, acc_row["a"]
+
+    results = M.side_by_side(judged, ["next_any_violation", "next_critical", "next_has_violation_38"])
     return spark.createDataFrame(results, "label string, test_rows bigint, roc_auc double, accuracy double")
 
 

@@ -20,3 +20,10 @@ def test_risk_rows_of_three_visits(spark):
     (row,) = models.risk_rows(visits).collect()  # the first visit has no history, the last no next visit
     assert (row.inspection_id, row.prior_failures, row.prior_total_violations, row.future_fail, row.zip_num) == ("2", 1.0, 1.0, 1, 0.0)
     assert all(row[c] == 1.0 for c in flags)
+
+
+def test_next_visit_rows_clean_the_records_once(spark, sf0001, monkeypatch):
+    stored, cut = [], models.cut_lineage
+    monkeypatch.setattr(models, "cut_lineage", lambda rows: stored.append(rows) or cut(rows))
+    assert "next_critical" in models.next_visit_rows(spark, sf0001).columns
+    assert [any("raw_inspections" in f for f in rows.inputFiles()) for rows in stored] == [True, False]
