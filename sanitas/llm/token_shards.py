@@ -136,8 +136,8 @@ class WaveletShard:
         for p in reversed(range(len(self.planes))):
             ones = np.concatenate([self.unpacked(p, k) for k in range(len(self.planes[p]["at"]))]).view(bool)
             zeros, back = self.planes[p]["zeros"], np.empty_like(rows)
-            back[~ones] = rows[:zeros]
-            back[ones] = rows[zeros:] | np.uint16(1 << (len(self.planes) - 1 - p))
+            back[np.flatnonzero(~ones)] = rows[:zeros]  # faster than masks where bits change often
+            back[np.flatnonzero(ones)] = rows[zeros:] | np.uint16(1 << (len(self.planes) - 1 - p))
             rows = back
         return self.symbols[rows]
 
@@ -147,8 +147,10 @@ class ChunkEncoder:
 
     No token of such a tokenizer spans the start of a run of white space, so pieces
     can be encoded apart.  Texts with other white space runs or special tokens are
-    given to the tokenizer whole.  A piece that is a word, with marks after it or not,
-    goes straight to the tokenizer's model, which the rules for parting text leave whole.
+    given to the tokenizer whole.  Single line ends part pieces too, so that words next
+    to them are remembered one by one.  A piece that is a word goes straight to the
+    tokenizer's model, as the rules for parting text leave it whole; marks after a word
+    are encoded apart from it.
     """
 
     def __init__(self, path: str):
@@ -160,27 +162,35 @@ class ChunkEncoder:
         #: Strings of texts that can't be parted at every space: runs of white space, other white space, special tokens.
         self.whole = ["  ", "\n ", *OTHER_SPACES, *special]
         self.letters = dict(enumerate(byte_alphabet()))
-        self.later = Memo(self.piece, 1_000_000)
+        self.later = Memo(lambda piece: self.piece(piece, " "), 900_000)
+        self.first = Memo(lambda piece: self.piece(piece, ""), 100_000)
         self.marks = Memo(self.direct)
+        self.line_end = self.direct("\n")
 
     def direct(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
 
-    def piece(self, piece: str) -> bytes:
-        """Ids of a piece that follows a space."""
+    def piece(self, piece: str, before: str) -> bytes:
+        """Ids of a piece that follows a space, which is then ``before``, or starts a line."""
         word = piece.rstrip(MARKS)
         if not word.isalpha():
-            return self.direct(" " + piece)
-        tokens = self.model.tokenize((" " + word).encode().decode("latin-1").translate(self.letters))
-        ids = b"".join([t.id.to_bytes(2, "little") for t in tokens])
-        return ids + self.marks[piece[len(word) :]] if len(piece) > len(word) else ids
+            return self.direct(before + piece)
+        if len(piece) > len(word):
+            return (self.later if before else self.first)[word] + self.marks[piece[len(word) :]]
+        tokens = self.model.tokenize((before + word).encode().decode("latin-1").translate(self.letters))
+        return b"".join([t.id.to_bytes(2, "little") for t in tokens])
+
+    def line(self, line: str) -> bytes:
+        first, *rest = line.split(" ")
+        return self.first[first] + b"".join(map(self.later.__getitem__, rest))
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 16-bit integers."""
         if any(s in text for s in self.whole):  # much faster than one pattern for all
             return self.direct(text)
-        first, *rest = text.split(" ")
-        return self.direct(first) + b"".join(map(self.later.__getitem__, rest))
+        if "\n\n" in text or " \n" in text:  # runs of white space stay in one piece
+            return self.line(text)
+        return self.line_end.join(map(self.line, text.split("\n")))
 
 
 @lru_cache(maxsize=1)

@@ -67,11 +67,19 @@ def test_wavelet_shard(tokens):
 def test_chunk_encoder_equals_library():
     path = tokenizer_file("byte_bpe_50k.json")
     own, lib = ChunkEncoder(path), Tokenizer.from_file(path)
-    texts = [*made_up_texts(3000), "a b  c", "a \nb", "a\n b", " a\n\nb ", "<|endoftext|>", "to the end. of, it's?! so\n\nthen", f"a {'x' * 500}"]
+    rng = random.Random(6)
+    lines = ["".join(rng.choices(["the", "ing", ".", "'s", "7", "é", " ", "\n"], k=12)) for _ in range(3000)]
+    texts = [*made_up_texts(3000), *lines, "a b  c", "a \nb", "a\n b", " a\n\nb ", "<|endoftext|>", "to the end. of, it's?! so\n\nthen", f"a {'x' * 500}"]
     for text in texts:
         assert np.frombuffer(own.encode(text), "<u2").tolist() == lib.encode(text, add_special_tokens=False).ids, text
 
 
+def test_chunk_encoder_remembers_words_at_line_ends_one_by_one():
+    own = ChunkEncoder(tokenizer_file("byte_bpe_50k.json"))
+    own.encode("to the end.\nThen on\nto more")
+    assert set(own.later) == {"the", "end", "end.", "on", "more"} and set(own.first) == {"to", "Then"}
+
+
 def test_shards_keep_every_document_in_order(spark, odd_docs):
     path, folder = tokenizer_file("byte_bpe_50k.json"), shared_folder(spark)
     write_token_shards(odd_docs, path, folder, shard_tokens=50)
