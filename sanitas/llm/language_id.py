@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .shared import in_slices, read_table
+from .shared import in_slices, limit_batches, read_table
 
 UNKNOWN = "und"
 NOT_LETTERS = regex.compile(r"\P{L}+")
@@ -102,6 +102,7 @@ def recognised(docs: DataFrame, samples: dict[str, bytes], text_col: str = "text
         for batch in in_slices(batches):
             yield batch.filter(pa.array([classifier.judge(t)[2] for t in batch.column(text_col).to_pylist()], pa.bool_()))
 
+    limit_batches(docs.sparkSession)
     return docs.mapInArrow(run, docs.schema)
 
 

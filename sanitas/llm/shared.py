@@ -34,6 +34,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def limit_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let the session send at most ``rows`` rows to a Python worker at once.
+
+    Whole texts and their shingles are large: batches of Spark's 10,000 rows take tens
+    of megabytes each, several times in every task.  A lower limit of the user stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .components import smallest_reachable
-from .shared import in_slices, mixed, read_table, stored
+from .shared import in_slices, limit_batches, mixed, read_table, stored
 
 WORDS, PERCENT = 5, 80
 #: Sizes up to which listing under pairs of shingles is considered.
@@ -119,6 +119,21 @@ def may_link(a: bytes, b: bytes, size_a: int, size_b: int) -> bool:
     return 100 * (size_a + size_b - different) >= PERCENT * (size_a + size_b + different)
 
 
+def often_met(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that three or more of the sets have or that are sampled, and how many sets have them.
+
+    Empties ``sets``: all shingles of a task are a large array, of which no more than two are held at a time.
+    """
+    tokens = np.concatenate(sets)
+    sets.clear()
+    tokens.sort()
+    told = tokens % SAMPLED == 0
+    told[:-2] |= tokens[2:] == tokens[:-2]
+    told[1:] &= tokens[1:] != tokens[:-1]
+    at = np.flatnonzero(told)
+    return tokens[at], np.searchsorted(tokens, tokens[at], "right") - at
+
+
 def corpus_counts(docs: DataFrame) -> DataFrame:
     """Counts over all documents: shingles that a task met three times or that are sampled (kind 0), and set sizes (kind 1)."""
 
@@ -128,23 +143,16 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
         def rows(kind: int, values: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(n), kind, np.int32)), pa.array(values.astype(np.int64)), pa.array(n)], ["kind", "value", "n"])
 
-        def counted() -> pa.RecordBatch:
-            tokens = np.sort(np.concatenate(sets))
-            at = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
-            n, tokens = np.diff(np.append(at, len(tokens))), tokens[at]
-            told = (n > 2) | (tokens % SAMPLED == 0)
-            return rows(0, tokens[told], n[told])
-
         for batch in in_slices(batches):
             for text in batch.column(0).to_pylist():
                 sets.append(shingles(text))
                 held += len(sets[-1])
                 sizes[min(len(sets[-1]), MOST_LIGHT)] += 1
             if held > 6_000_000:
-                yield counted()
-                sets, held = [], 0
+                yield rows(0, *often_met(sets))
+                held = 0
         if held:
-            yield counted()
+            yield rows(0, *often_met(sets))
         yield rows(1, np.arange(MOST_LIGHT), sizes[:-1])
 
     return docs.select("text").mapInArrow(run, "kind int, value long, n long").groupBy("kind", "value").agg(F.sum("n").alias("n"))
@@ -297,6 +305,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     rows without a doc_id have no component_id.  Equal sets are one node of the graph, so
     exact copies are never paired with each other.
     """
+    limit_batches(docs.sparkSession)
     counts = stored(corpus_counts(docs))
     sizes = {r.value: r.n for r in counts.where("kind = 1").collect()}
     sampled = counts.where(f"kind = 0 and n < {FREQUENT} and pmod(value, {SAMPLED}) = 0")

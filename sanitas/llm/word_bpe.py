@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .shared import Memo, in_slices, read_table, sized_slices, tokenizer_file
+from .shared import Memo, in_slices, limit_batches, read_table, sized_slices, tokenizer_file
 
 
 def byte_alphabet() -> list[str]:
@@ -116,12 +116,13 @@ def encode_words(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = loaded(path)
-        bpe.chunks.clear()  # what one task remembers isn't held on to by the next
         for batch in sized_slices(in_slices(batches)):
             ids = [bpe.encode(t or "") for t in batch.column(1).to_pylist()]
             decoded = [bpe.decode(i) for i in ids]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["id", "ids", "decoded"])
+        bpe.chunks.clear()  # what a task remembers isn't held on to by this worker's next steps
 
+    limit_batches(docs.sparkSession)
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = chosen.schema["id"].dataType.simpleString()
     return chosen.mapInArrow(run, f"id {kind}, ids binary, decoded string").withColumnRenamed("id", id_col)

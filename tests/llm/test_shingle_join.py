@@ -2,12 +2,14 @@
 
 import random
 import re
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from sanitas.llm.components import smallest_reachable
-from sanitas.llm.shingle_join import PIECE, listed, may_link, near_copies, near_copy_documents, outline, shingles
+from sanitas.llm.shingle_join import PIECE, listed, may_link, near_copies, near_copy_documents, often_met, outline, shingles
 
 
 def shingle_set(text):
@@ -33,6 +35,19 @@ def brute_force(docs):
     return {i: (len(s), find(i)) for i, s in sets}
 
 
+def test_counting_shingles_takes_twice_their_memory():
+    rng = np.random.default_rng(4)
+    sets = [np.unique(np.concatenate([rng.integers(0, 3000, 100, np.uint64), rng.integers(3000, 1 << 60, 900, np.uint64)])) for _ in range(1000)]
+    expected = {x: n for x, n in Counter(np.concatenate(sets).tolist()).items() if n > 2 or x % 1024 == 0}
+    size = sum(s.nbytes for s in sets)
+    tracemalloc.start()
+    values, n = often_met(sets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert dict(zip(values.tolist(), n.tolist(), strict=True)) == expected and not sets
+    assert peak < 2.5 * size  # the sets themselves were made before
+
+
 def test_components(spark):
     rng = random.Random(1)
     edges = [(k, k + 1) for k in range(500, 700)] + [(0, rng.randrange(1, 200)) for _ in range(150)] + [(900, 900), (-5, 901)]
@@ -87,3 +102,15 @@ def test_rows_without_an_id_hide_no_copies(spark):
     docs = spark.createDataFrame([(None, "a b c d e f g"), (4, "a b c d e f g"), (5, "a b c d e f g")], "doc_id long, text string").coalesce(1)
     rows = listed(docs, np.zeros(0, np.uint64), np.zeros(0, np.int64), 50).collect()
     assert [(r.doc_id, r.outline is not None, r.few is not None) for r in rows] == [(None, False, False), (4, True, True), (5, False, False)]
+
+
+def test_texts_go_to_python_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    try:
+        for limit, expected in (("10000", "1000"), ("0", "1000"), ("50", "50")):
+            spark.conf.set(name, limit)
+            near_copies(spark.createDataFrame([(1, "a b")], "doc_id long, text string"))
+            assert spark.conf.get(name) == expected
+    finally:
+        spark.conf.set(name, before)
