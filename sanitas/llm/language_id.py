@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .shared import in_slices, limit_batches, read_table
+from .shared import give_back, in_slices, limit_batches, read_table
 
 UNKNOWN = "und"
 NOT_LETTERS = regex.compile(r"\P{L}+")
@@ -81,6 +81,7 @@ def predict_language(docs: DataFrame, samples: dict[str, bytes], id_col: str = "
 
     There is one row for each input row, repeated or not; other columns are not read."""
 
+    @give_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = Classifier(samples)
         for batch in in_slices(batches):
@@ -97,6 +98,7 @@ def recognised(docs: DataFrame, samples: dict[str, bytes], text_col: str = "text
 
     Rows whose text is null, empty or without a letter are dropped."""
 
+    @give_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = Classifier(samples)
         for batch in in_slices(batches):

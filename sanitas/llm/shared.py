@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -45,6 +47,23 @@ def limit_batches(spark: SparkSession, rows: int = 1_000) -> None:
         spark.conf.set(name, rows)
 
 
+def give_back(run: Callable) -> Callable:
+    """``run`` for mapInArrow, which at its end returns the memory it took to the system.
+
+    Spark uses Python workers again for other steps.  Without this, each worker would keep
+    what its most demanding task took, besides what the present one needs.
+    """
+
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):  # only the GNU library has it
+            libc.malloc_trim(0)
+
+    return tidy
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .components import smallest_reachable
-from .shared import in_slices, limit_batches, mixed, read_table, stored
+from .shared import give_back, in_slices, limit_batches, mixed, read_table, stored
 
 WORDS, PERCENT = 5, 80
 #: Sizes up to which listing under pairs of shingles is considered.
@@ -137,6 +137,7 @@ def often_met(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def corpus_counts(docs: DataFrame) -> DataFrame:
     """Counts over all documents: shingles that a task met three times or that are sampled (kind 0), and set sizes (kind 1)."""
 
+    @give_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, sizes, held = [], np.zeros(MOST_LIGHT + 1, np.int64), 0
 
@@ -208,6 +209,7 @@ def keys(tokens: np.ndarray, frequent: np.ndarray, order: np.ndarray, light: int
 def listed(docs: DataFrame, frequent: np.ndarray, order: np.ndarray, light: int) -> DataFrame:
     """Each document's set: doc_id, n_shingles, ``set`` (a digest of it), and its outline and keys where a task first meets the set with a doc_id."""
 
+    @give_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in in_slices(batches):
@@ -238,6 +240,7 @@ def full_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     filled = np.zeros(FILTER_BITS // 32, np.uint32)
     filled[words["word"].to_numpy()] = words["bits"].to_numpy()
 
+    @give_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             at = batch.column(1).to_numpy()
@@ -251,6 +254,7 @@ def full_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 def screened(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs of sets (a, b) whose sizes and outlines let them be similar enough."""
 
+    @give_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [batch.column(k).to_pylist() for k in range(2, 6)]
@@ -265,6 +269,7 @@ def screened(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs of sets (a, b) that are similar enough, by all of their shingles."""
 
+    @give_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             linked = []

@@ -14,14 +14,13 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .shared import Memo, in_slices, limit_batches, read_table, sized_slices, tokenizer_file
+from .shared import Memo, give_back, in_slices, limit_batches, read_table, sized_slices, tokenizer_file
 
 
 def byte_alphabet() -> list[str]:
@@ -91,12 +90,6 @@ class WordBpe:
         return " ".join(map(self.strings.__getitem__, memoryview(ids).cast("I")))
 
 
-@lru_cache(maxsize=1)
-def loaded(path: str) -> WordBpe:
-    """The encoder of this Python worker, kept with its remembered words from task to task."""
-    return WordBpe(path)
-
-
 #: str.split() also parts words at these four, which are no white space in Unicode.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 UNICODE_SPACE = regex.compile(r"\s+")
@@ -114,13 +107,13 @@ def encode_words(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
     an empty string; other columns are not read.
     """
 
+    @give_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = loaded(path)
+        bpe = WordBpe(path)  # loads in a fraction of a second, and isn't held on to by this worker's next steps
         for batch in sized_slices(in_slices(batches)):
             ids = [bpe.encode(t or "") for t in batch.column(1).to_pylist()]
             decoded = [bpe.decode(i) for i in ids]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["id", "ids", "decoded"])
-        bpe.chunks.clear()  # what a task remembers isn't held on to by this worker's next steps
 
     limit_batches(docs.sparkSession)
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -1,11 +1,13 @@
 """Word BPE and token shards against the tokenizers library."""
 
+import gc
 import hashlib
 import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -39,6 +41,17 @@ def test_encode_words_of_odd_documents(odd_docs):
     assert encode_words(odd_docs.limit(0), path).count() == 0
 
 
+def test_workers_keep_no_encoder(spark, odd_docs):
+    encode_words(odd_docs, tokenizer_file("word_bpe_49k.json")).count()
+
+    def kept(batches):
+        for batch in batches:
+            n = sum(type(x).__name__ == "WordBpe" for x in gc.get_objects())
+            yield pa.RecordBatch.from_pydict({"n": [n] * batch.num_rows})
+
+    assert spark.range(0, 64, 1, 16).mapInArrow(kept, "n long").where("n > 0").count() == 0
+
+
 def test_encoded_documents(spark, sf0001):
     lib = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
