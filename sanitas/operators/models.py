@@ -101,12 +101,14 @@ def fit_neural_network(train: DataFrame, numeric: list[str], categorical: list[s
     return PipelineModel(stages=[*ready.stages, network.fit(ready.transform(train))])
 
 
-def in_few_partitions(train: DataFrame, rows: int = 50_000) -> tuple[DataFrame, int]:
+def in_few_partitions(train: DataFrame, rows: int = 50_000, most: int = 1_000_000) -> tuple[DataFrame, int]:
     """The training rows, kept in memory in partitions of about ``rows`` rows, and their number.
 
-    Trees take a job for every level, so near-empty partitions cost more than the fit itself."""
+    Trees take a job for every level, so near-empty partitions cost more than the fit itself.  Each partition
+    also sends statistics of all nodes, so there are no more partitions than cores until they hold ``most`` rows."""
     n = train.count()
-    return train.coalesce(n // rows + 1).persist(), n
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return train.coalesce(min(n // rows + 1, max(cores, n // most + 1))).persist(), n
 
 
 def fit_pipeline(train: DataFrame, numeric: list[str], categorical: list[str], estimator) -> PipelineModel:

@@ -55,3 +55,14 @@ def test_top_coefficients_are_ranked(spark):
     assert [t[0] for t in top] == [1, 2, 3]
     assert top[0][1] == "a"
     assert top[0][3] >= top[1][3] >= top[2][3]
+
+
+def test_training_partitions_grow_with_cores_not_rows(spark):
+    df, cores = spark.range(0, 1000, 1, 100), spark.sparkContext.defaultParallelism
+    parts = []
+    for rows, most in ((1000, 1000), (10, 1000), (10, 20)):
+        train, n = M.in_few_partitions(df, rows, most)
+        assert n == train.count() == 1000
+        parts.append(train.rdd.getNumPartitions())
+        train.unpersist()
+    assert parts == [2, min(cores, 100), max(51, min(cores, 100))]
